@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.functions.text import ascii_int
@@ -137,14 +137,34 @@ def classify_ranges(
     return expr.otherwise(F.lit(default))
 
 
-def classify_major(code: Column | str) -> Column:
-    """Major land-use category of a code text; NULL when unparsed or unmapped."""
-    return classify_ranges(use_code_value(code), MAJOR_RULES, None)
+def classify_major(value: Column | str) -> Column:
+    """Major land-use category of an integer use-code value; NULL when NULL or unmapped.
 
+    Takes the parsed value (``use_code_value``), computed once per row in a
+    column of its own, so the range chain compares a plain integer.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return classify_ranges(v, MAJOR_RULES, None)
+
+
+def classify_minor(value: Column | str) -> Column:
+    """Detailed land-use label of an integer use-code value; 'N/A' when NULL or unmapped."""
+    v = F.col(value) if isinstance(value, str) else value
+    return classify_ranges(v, MINOR_RULES, "N/A")
 
-def classify_minor(code: Column | str) -> Column:
-    """Detailed land-use label of a code text; 'N/A' when unparsed or unmapped."""
-    return classify_ranges(use_code_value(code), MINOR_RULES, "N/A")
+
+def with_categories(df: DataFrame, code: str, *, major: str | None = "major_category",
+                    minor: str | None = None) -> DataFrame:
+    """Add the major (and minor) category of the use-code text column ``code``.
+
+    The code is parsed once into a helper column that is dropped afterwards.
+    """
+    out = df.withColumn("_use_code_value", use_code_value(code))
+    if minor:
+        out = out.withColumn(minor, classify_minor("_use_code_value"))
+    if major:
+        out = out.withColumn(major, classify_major("_use_code_value"))
+    return out.drop("_use_code_value")
 
 
 def recode_category(category: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxlot.functions.landuse import classify_major, classify_minor, is_productive, recode_category
+from taxlot.functions.landuse import is_productive, recode_category, with_categories
 from taxlot.functions.text import composite_key, trimmed
 from taxlot.operators.relational import broadcast_if_small
 from taxlot.plans.reconcile import REVERIFIED_COLUMNS
@@ -46,12 +46,12 @@ def categorize(verified: DataFrame, clean: DataFrame, attrs: DataFrame, zip_code
     code = F.when(
         F.col("_puc").isNotNull() & (F.col("_puc") != F.col("property_use_code")), F.col("_puc")
     ).otherwise(F.col("property_use_code"))
-    refreshed = paired.withColumn("property_use_code", code).select(
-        *REVERIFIED_COLUMNS,
-        "legal_class",
-        F.coalesce("_a_city", "_r_city").alias("city"),
-        classify_minor("property_use_code").alias("minor_category"),
-        classify_major("property_use_code").alias("major_category"),
+    refreshed = with_categories(
+        paired.withColumn("property_use_code", code).select(
+            *REVERIFIED_COLUMNS, "legal_class", F.coalesce("_a_city", "_r_city").alias("city")
+        ),
+        "property_use_code",
+        minor="minor_category",
     )
     kept = refreshed.where(is_productive("major_category"))
     return kept.withColumn("major_category", recode_category("major_category")).select(*CATEGORIZED_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from taxlot.functions.money import implied_decimal
-from taxlot.functions.text import ascii_int
+from taxlot.functions.text import ascii_int, ledger_parcel_key
 
 RECORD_WIDTH = 550
 TAG_START, TAG_LENGTH = 12, 2
@@ -112,14 +112,25 @@ _KEY_FIELDS = (
     "tax_ext_parcel_book_map_item", "item_split", "tax_ext_rec_seq_num", "tax_ext_rec_type", "area_code",
 )
 
-# The fields each typed table reports; the layout's other fields stay inside ``record``.
-FIELDS_2M: tuple[str, ...] = (
-    *_KEY_FIELDS, "primary_net_assessed_value",
-    *[f"{x}_tax" for x in LEVIES_2M], *[f"{x}_rate" for x in LEVIES_2M], *AID_2M,
+# The fields each typed table reports, in layout order; the layout's other
+# fields stay inside ``record``.
+def _reported(layout: Sequence[tuple[str, int, str]], wanted: Sequence[str]) -> tuple[str, ...]:
+    names = [name for name, _, _ in layout]
+    missing = set(wanted) - set(names)
+    if missing:
+        raise ValueError(f"fields not in layout: {sorted(missing)}")
+    return tuple(n for n in names if n in set(wanted))
+
+
+FIELDS_2M: tuple[str, ...] = _reported(
+    LAYOUT_2M,
+    [*_KEY_FIELDS, "primary_net_assessed_value", *[f"{x}_tax" for x in LEVIES_2M],
+     *[f"{x}_rate" for x in LEVIES_2M], *AID_2M],
 )
-FIELDS_2P: tuple[str, ...] = (
-    *_KEY_FIELDS, "primary_net_assessed_value",
-    *[f"{x}_tax" for x in LEVIES_2P], *[f"{x}_rate" for x in LEVIES_2P], *AID_2P,
+FIELDS_2P: tuple[str, ...] = _reported(
+    LAYOUT_2P,
+    [*_KEY_FIELDS, "primary_net_assessed_value", *[f"{x}_tax" for x in LEVIES_2P],
+     *[f"{x}_rate" for x in LEVIES_2P], *AID_2P],
 )
 FIELDS_2S: tuple[str, ...] = tuple(name for name, _, _ in LAYOUT_2S)
 
@@ -332,8 +343,6 @@ def levy_rate_check(m2: DataFrame, tolerance: str = "1.00") -> DataFrame:
 
 def assessed_value_mismatch(clean: DataFrame, m2: DataFrame) -> DataFrame:
     """Parcels whose roll assessed value differs from the main bill's net assessed value."""
-    from taxlot.functions.text import ledger_parcel_key
-
     ledger = m2.select(
         ledger_parcel_key("tax_ext_parcel_book_map_item", "item_split").alias("parcel_no"),
         ascii_int("primary_net_assessed_value").alias("ledger_value"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from taxlot.functions.landuse import classify_major, classify_minor, use_code_value
+from taxlot.functions.landuse import classify_major, classify_minor, use_code_value, with_categories
 from taxlot.functions.text import (
     code_prefix,
     composite_key,
@@ -233,21 +233,15 @@ def pending_rows(clean: DataFrame, finished: DataFrame) -> DataFrame:
 def classify_use_codes(clean: DataFrame) -> DataFrame:
     """Each distinct property use code with its integer value and major category."""
     codes = clean.select("property_use_code").distinct()
-    return codes.select(
-        "property_use_code",
-        use_code_value("property_use_code").alias("use_code_value"),
-        classify_major("property_use_code").alias("major_category"),
-    )
+    valued = codes.select("property_use_code", use_code_value("property_use_code").alias("use_code_value"))
+    return valued.withColumn("major_category", classify_major("use_code_value"))
 
 
 def classify_minor_codes(clean: DataFrame) -> DataFrame:
     """Each distinct property use code with its integer value and detailed label."""
     codes = clean.select("property_use_code").distinct()
-    return codes.select(
-        "property_use_code",
-        use_code_value("property_use_code").alias("use_code_value"),
-        classify_minor("property_use_code").alias("minor_category"),
-    )
+    valued = codes.select("property_use_code", use_code_value("property_use_code").alias("use_code_value"))
+    return valued.withColumn("minor_category", classify_minor("use_code_value"))
 
 
 def use_code_refresh(clean: DataFrame, attrs: DataFrame) -> DataFrame:
@@ -255,11 +249,8 @@ def use_code_refresh(clean: DataFrame, attrs: DataFrame) -> DataFrame:
     roll = clean.select("parcel_no", F.col("property_use_code").alias("old_code")).distinct()
     new = attrs.where(F.col("PUC").isNotNull()).select("parcel_no", F.col("PUC").alias("new_code")).distinct()
     pairs = roll.join(new, "parcel_no").where(F.col("old_code") != F.col("new_code"))
-    return pairs.select(
-        "parcel_no",
-        "old_code",
-        "new_code",
-        classify_major("old_code").alias("old_major"),
-        classify_major("new_code").alias("new_major"),
+    with_old = with_categories(pairs, "old_code", major="old_major")
+    return with_categories(with_old, "new_code", major="new_major").select(
+        "parcel_no", "old_code", "new_code", "old_major", "new_major"
     )
 
