@@ -331,3 +331,63 @@ def audit_sample_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh random draw of up to 20 disputed parcels per ZIP."""
     seed = random.SystemRandom().randrange(1 << 62)
     return reports.audit_sample_by_zip(pipeline(spark, data_dir).verified(), seed)
+
+
+# -- streams ------------------------------------------------------------------
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from taxlot.streaming.jobs import read_stream
+
+    schema = tables.read_table(spark, data_dir, name).schema
+    return read_stream(spark, data_dir, f"{name}.parquet", schema)
+
+
+def stream_ledger_2m_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode main-bill records as ledger lines arrive, appending to the typed 2M table."""
+    from taxlot.streaming.jobs import run_to_end, start_ledger_2m_ingest
+
+    out = fresh_folder(spark, "stream_ledger_2m")
+    run_to_end(start_ledger_2m_ingest(_stream_of(spark, data_dir, tables.LEDGER_LINES), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_dedup_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged response once, as the lookup log streams in."""
+    from taxlot.streaming.jobs import run_to_end, start_dedup_log
+
+    out = fresh_folder(spark, "stream_dedup")
+    run_to_end(start_dedup_log(_stream_of(spark, data_dir, tables.FETCHED_PAGES), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_current_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's current amount, kept up to date as lookup responses stream in."""
+    from taxlot.streaming.jobs import run_to_end, start_current_amounts
+
+    out = fresh_folder(spark, "stream_current")
+    run_to_end(start_current_amounts(_stream_of(spark, data_dir, tables.FETCHED_PAGES), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table").drop("_bucket")
+
+
+def stream_fetch_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses and failures per run and hour, kept up to date as the log streams in."""
+    from taxlot.streaming.jobs import run_to_end, start_hourly_outcomes
+
+    out = fresh_folder(spark, "stream_hourly")
+    run_to_end(start_hourly_outcomes(_stream_of(spark, data_dir, tables.FETCHED_PAGES), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/table").drop("_bucket")
+
+
+# -- owners and models --------------------------------------------------------
+def owner_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels grouped into clusters linked by shared owner names or mailing addresses."""
+    from taxlot.plans.owners import owner_clusters as clusters
+
+    return clusters(pipeline(spark, data_dir).clean_roll(), fresh_folder(spark, "owner_clusters"))
+
+
+def impute_missing_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted tax for every roll parcel, learned from parcels with known amounts."""
+    from taxlot.plans.impute import impute
+
+    run = pipeline(spark, data_dir)
+    return impute(run.clean_roll(), run.backfilled())

@@ -10,17 +10,18 @@ absolute values, so replaying an upsert after a failure gives the same table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlot.workspace import committed, path_exists
+from taxlot.workspace import path_exists
 
 BUCKET = "_bucket"
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -31,22 +32,33 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def upsert_by_key(
-    spark: SparkSession, changes: DataFrame, table: str, key: str, *, buckets: int = 64
+    spark: SparkSession,
+    changes: DataFrame,
+    table: str,
+    key: str | Sequence[str],
+    *,
+    buckets: int = 64,
 ) -> DataFrame:
     """Insert or replace the rows of ``changes`` by ``key`` in ``table``; return the table.
 
-    ``changes`` must hold at most one row per key.
+    ``changes`` must hold at most one row per key. The changes are staged
+    first, so the merge reads them once and never reads the folders it is
+    about to replace.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = changes.columns
-    upd = changes.withColumn(BUCKET, bucket_of(key, buckets))
-    if committed(spark, table) or path_exists(spark, table):
+    base = table.rstrip("/")
+    staged_changes = f"{base}_changes_{uuid.uuid4().hex[:12]}"
+    changes.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").parquet(staged_changes)
+    upd = spark.read.parquet(staged_changes)
+    if path_exists(spark, table):
         existing = spark.read.parquet(table)
         touched = upd.select(BUCKET).distinct()
         kept = existing.join(F.broadcast(touched), BUCKET, "left_semi").join(
-            upd.select(key), key, "left_anti"
+            upd.select(*keys), keys, "left_anti"
         )
         merged = kept.select(*cols, BUCKET).unionByName(upd.select(*cols, BUCKET))
-        staging = f"{table.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+        staging = f"{base}_staging_{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").parquet(staging)
         (
             spark.read.parquet(staging)
@@ -59,4 +71,5 @@ def upsert_by_key(
         _delete_own(spark, staging)
     else:
         upd.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+    _delete_own(spark, staged_changes)
     return spark.read.parquet(table).select(*cols)
