@@ -123,18 +123,33 @@ def use_code_value(col: Column | str) -> Column:
     return ascii_int(col).try_cast("int")
 
 
+MAX_CODE = 9999
+_SEP = "\u001f"
+
+
+def label_table(rules: Sequence[tuple[int, int, str]], default: str | None, size: int = MAX_CODE + 1) -> list:
+    """The label of every code 0..size-1 under first-match-wins ``rules``."""
+    out = []
+    for code in range(size):
+        out.append(next((label for lo, hi, label in rules if lo <= code <= hi), default))
+    return out
+
+
 def classify_ranges(
     value: Column, rules: Sequence[tuple[int, int, str]], default: str | None = None
 ) -> Column:
     """The label of the first inclusive range holding ``value``, else ``default``.
 
-    Built as one ``CASE WHEN`` chain so it stays inside whole-stage codegen.
+    The rules are expanded once into a label per code 0..9999, which Spark
+    folds into one constant array, so classifying a row is a single indexed
+    lookup instead of a chain of range tests (and keeps generated code small).
     """
-    expr = None
-    for lo, hi, label in rules:
-        cond = value.between(lo, hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default))
+    table = label_table(rules, default)
+    # One delimited literal split into the array; '' stands for a NULL label.
+    labels = F.split(F.lit(_SEP.join("" if x is None else x for x in table)), _SEP)
+    in_range = value.between(0, len(table) - 1)
+    label = F.nullif(F.element_at(labels, (value + 1).cast("int")), F.lit(""))
+    return F.when(in_range, label).otherwise(F.lit(default).cast("string"))
 
 
 def classify_major(value: Column | str) -> Column:

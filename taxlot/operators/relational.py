@@ -63,17 +63,20 @@ def top_k_per_group(
     return ranked.drop("_salt", "_r")
 
 
-def count_and_distinct(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: its row count (``row_count``)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
 
-
-def keys_with_count(df: DataFrame, key: str, *, more_than: int = 1, exactly: int | None = None) -> DataFrame:
-    """Keys whose row count exceeds ``more_than`` (or equals ``exactly``), with ``rows``."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    if exactly is not None:
-        return counts.where(F.col("rows") == exactly)
-    return counts.where(F.col("rows") > more_than)
+    A file with a single row group is read by one task; CPU-heavy row-local
+    work after it (cutting and decoding records) would then run on one core.
+    Wide inputs (many files or row groups) are left as they are, so no
+    shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.functions.money import page_amount, page_failure
-from taxlot.operators.relational import latest_per_key
+from taxlot.operators.relational import latest_per_key, spread_if_narrow
 from taxlot.sources.files import materialize
 
 OUTCOME_COLUMNS = (
@@ -25,7 +25,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     carries a few small columns per response instead of whole pages.
     """
     amount = page_amount("body", "error")
-    rows = pages.select(
+    rows = spread_if_narrow(pages).select(
         "fetch_id", "run", "zip_batch", "parcel_no", "fetched_at", "http_status", "error", amount.alias("amount")
     ).withColumn("failure", page_failure("amount", "error"))
     return rows.dropDuplicates(["fetch_id"]).select(*OUTCOME_COLUMNS)
