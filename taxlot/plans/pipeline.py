@@ -57,12 +57,23 @@ class ParcelTaxRun:
     def raw(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The committed table ``name``, built and written first when missing."""
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        """The committed table ``name``, built and written first when missing.
+
+        ``partition_by`` writes one folder per value of that column, so
+        later filters on it read only the matching folders.
+        """
         path = self.path(name)
         if not committed(self.spark, path):
-            sink_parquet(build(), path)
-        return scan_parquet(self.spark, path)
+            df = build()
+            if partition_by:
+                df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+            else:
+                sink_parquet(df, path)
+        df = scan_parquet(self.spark, path)
+        if partition_by:
+            df = df.select(*[c for c in df.columns if c != partition_by], partition_by)
+        return df
 
     def lookup(self, run: str) -> Lookup:
         if self._lookups and run in self._lookups:
@@ -89,7 +100,9 @@ class ParcelTaxRun:
 
     def page_outcomes(self) -> DataFrame:
         """Each logged response once, with its amount; the source of the logged lookups."""
-        return self.stage("page_outcomes", lambda: fetch_log.page_outcomes(self.raw(tables.FETCHED_PAGES)))
+        return self.stage(
+            "page_outcomes", lambda: fetch_log.page_outcomes(self.raw(tables.FETCHED_PAGES)), partition_by="run"
+        ).select(*fetch_log.OUTCOME_COLUMNS)
 
     # -- collection ---------------------------------------------------------
     def finished_zips(self) -> DataFrame:
