@@ -13,12 +13,11 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from taxlot.plans import amounts, categorize, fetch_log, ledger, reconcile, reports, roll
+from taxlot.plans import categorize, fetch_log, ledger, reconcile, reports, roll
 from taxlot.plans.pipeline import ParcelTaxRun
 from taxlot.sources import tables
-from taxlot.sources.files import scan_csv, sink_parquet
+from taxlot.sources.files import scan_csv
 from taxlot.workspace import dataset_folder, fresh_folder
 
 
@@ -106,17 +105,17 @@ def cut_ledger_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_ledger_2m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed main-bill records."""
-    return ledger.decode(cut_ledger_records(spark, data_dir), "2M")
+    return pipeline(spark, data_dir).ledger_table("2M")
 
 
 def decode_ledger_2s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed special-district records."""
-    return ledger.decode(cut_ledger_records(spark, data_dir), "2S")
+    return pipeline(spark, data_dir).ledger_table("2S")
 
 
 def decode_ledger_2p(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed personal-property records."""
-    return ledger.decode(cut_ledger_records(spark, data_dir), "2P")
+    return pipeline(spark, data_dir).ledger_table("2P")
 
 
 def ingest_treasurer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

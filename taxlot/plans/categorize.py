@@ -9,15 +9,11 @@ from taxlot.functions.landuse import is_productive, recode_category, with_catego
 from taxlot.functions.text import composite_key, trimmed
 from taxlot.operators.relational import broadcast_if_small
 from taxlot.plans.reconcile import REVERIFIED_COLUMNS
-from taxlot.plans.roll import known_zip_list
+from taxlot.plans.roll import MAX_BROADCAST_ZIPS, known_zip_list
 
 CATEGORIZED_COLUMNS = (*REVERIFIED_COLUMNS, "legal_class", "city", "minor_category", "major_category")
 FINAL_COLUMNS = (*CATEGORIZED_COLUMNS, "TRACTCE")
 
-# A postal-code list is bounded by the number of ZIPs in a country (tens of
-# thousands); above this the semi join is left to a shuffle.
-MAX_BROADCAST_ZIPS = 100_000
-
 
 def parcel_attributes(shapes: DataFrame) -> DataFrame:
     """The parcel map's attributes per feature: parcel_no (= APN), PUC, City, ZipCode, as stored."""

@@ -149,6 +149,13 @@ def layout_positions(layout: Sequence[tuple[str, int, str]]) -> dict[str, tuple[
     return out
 
 
+def read_extract(spark, path: str) -> DataFrame:
+    """Read the treasurer's extract file(s) as text, one ``value`` row per line."""
+    from taxlot.sources.files import scan_text
+
+    return scan_text(spark, path)
+
+
 def cut_records(lines: DataFrame, col: str = "value", width: int = RECORD_WIDTH) -> DataFrame:
     """Cut each line into consecutive ``width``-character pieces, one row each.
 

@@ -26,9 +26,6 @@ from taxlot.sources.files import (
 )
 from taxlot.workspace import committed, path_exists
 
-LOOKUP_RUNS = ("collect", "backfill", "reverify")
-
-
 class ParcelTaxRun:
     """One pipeline run over the raw tables in ``data_dir``, writing under ``out``.
 

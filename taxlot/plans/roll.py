@@ -15,6 +15,7 @@ from taxlot.functions.text import (
     trimmed,
     zero_pad,
 )
+from taxlot.operators.relational import broadcast_if_small
 
 # The 79 roll columns of each assessor shard, in the county's order and spelling.
 ROLL_COLUMNS: tuple[str, ...] = (
@@ -49,13 +50,30 @@ CLEAN_ROLL_VIEW: tuple[str, ...] = (
 )
 
 PARCEL_RECORD_TYPE = 100
+
+# ZIP lists (the postal list, finished collection folders) are bounded by the
+# number of postal codes, tens of thousands; they are broadcast only after a
+# check against this limit and shuffled beyond it.
+MAX_BROADCAST_ZIPS = 100_000
 SQFT_PER_ACRE = 43560
 ACRES_SCALE = 1000
 
 
+def read_roll_shards(spark, paths: list[str]) -> DataFrame:
+    """Read the assessor's headered CSV shards, every column as text, and append them.
+
+    Shards are aligned on the 79 roll columns by name, so shards whose
+    columns come in another order, or carry extra columns, append correctly;
+    ``shard`` numbers them 1, 2, ... in the order given.
+    """
+    from taxlot.sources.files import scan_csv
+
+    return union_shards([scan_csv(spark, p).withColumn("shard", F.lit(i + 1)) for i, p in enumerate(paths)])
+
+
 def union_shards(shards: list[DataFrame]) -> DataFrame:
-    """Align shards on the 79 roll columns by name and append them, duplicates kept."""
-    aligned = [s.select(*ROLL_COLUMNS) for s in shards]
+    """Align shards on the 79 roll columns (and ``shard``) by name and append them, duplicates kept."""
+    aligned = [s.select(*ROLL_COLUMNS, *(["shard"] if "shard" in s.columns else [])) for s in shards]
     out = aligned[0]
     for s in aligned[1:]:
         out = out.unionByName(s)
@@ -180,7 +198,7 @@ def known_zip_list(zip_codes: DataFrame) -> DataFrame:
 
 def invalid_zips(clean: DataFrame, zip_codes: DataFrame) -> DataFrame:
     """Situs ZIPs that the postal list does not know, with the rows each loses."""
-    known = F.broadcast(known_zip_list(zip_codes))
+    known = broadcast_if_small(known_zip_list(zip_codes), MAX_BROADCAST_ZIPS)
     keyed = clean.select("situs_zip", trimmed("situs_zip").alias("_z"))
     unknown = keyed.join(known, keyed["_z"] == known["zip"], "left_anti")
     return unknown.groupBy("situs_zip").agg(F.count(F.lit(1)).alias("rows"))
@@ -192,9 +210,9 @@ def zip_city_mismatch(clean: DataFrame, zip_codes: DataFrame) -> DataFrame:
     roll = clean.where(F.col("situs_city").isNotNull()).select(
         trimmed("situs_zip").alias("zip"), normalize_name("situs_city").alias("roll_city")
     )
-    in_list = roll.join(F.broadcast(listed.select("zip").distinct()), "zip", "left_semi")
+    in_list = roll.join(broadcast_if_small(listed.select("zip").distinct(), MAX_BROADCAST_ZIPS), "zip", "left_semi")
     matched = in_list.join(
-        F.broadcast(listed.distinct()),
+        broadcast_if_small(listed.distinct(), MAX_BROADCAST_ZIPS),
         (in_list["zip"] == listed["zip"]) & (in_list["roll_city"] == listed["list_city"]),
         "left_anti",
     )
@@ -216,7 +234,8 @@ def zip_work_plan(clean: DataFrame, finished: DataFrame) -> DataFrame:
     """Parcel rows per ZIP, largest first, and whether the ZIP is already finished."""
     counts = clean.groupBy("situs_zip").agg(F.count(F.lit(1)).alias("parcel_rows"))
     done = finished_zip_values(finished).select(F.col("situs_zip").alias("_done"), F.lit(True).alias("finished"))
-    flagged = counts.join(F.broadcast(done), counts["situs_zip"].eqNullSafe(done["_done"]), "left").select(
+    done = broadcast_if_small(done, MAX_BROADCAST_ZIPS)
+    flagged = counts.join(done, counts["situs_zip"].eqNullSafe(done["_done"]), "left").select(
         "situs_zip", "parcel_rows", F.coalesce("finished", F.lit(False)).alias("finished")
     )
     w = Window.orderBy(F.col("parcel_rows").desc(), F.col("situs_zip").asc_nulls_last())
@@ -226,7 +245,7 @@ def zip_work_plan(clean: DataFrame, finished: DataFrame) -> DataFrame:
 def pending_rows(clean: DataFrame, finished: DataFrame) -> DataFrame:
     """Clean-roll rows whose situs ZIP (NULL included) is not finished."""
     done = finished_zip_values(finished)
-    d = F.broadcast(done.select(F.col("situs_zip").alias("_done")))
+    d = broadcast_if_small(done.select(F.col("situs_zip").alias("_done")), MAX_BROADCAST_ZIPS)
     return clean.join(d, clean["situs_zip"].eqNullSafe(d["_done"]), "left_anti")
 
 

@@ -71,3 +71,37 @@ def test_only_lookups_and_sources_use_python_workers(spark, data_root):
         assert "Python" not in plan and "ArrowEval" not in plan, name
     keys = spark.createDataFrame([("1",)], "parcel_no string")
     assert "MapInPandas" in fetch_pages(keys, lambda k: k)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_roll_read_from_csv_shards_equals_the_appended_table(spark, data_root):
+    from compare import rows_of_spark
+
+    from taxlot.plans import roll
+    from taxlot.sources.files import sink_csv
+    from taxlot.sources.tables import read_table
+
+    rows = read_table(spark, f"{data_root}/odd", "roll_rows")
+    folder = tempfile.mkdtemp(prefix="taxlot-shards-", dir="/tmp")
+    paths = []
+    for shard in (1, 2, 3):
+        part = rows.where(f"shard = {shard}").drop("shard")
+        cols = list(reversed(part.columns)) if shard == 2 else part.columns
+        sink_csv(part.select(*cols), f"{folder}/shard{shard}")
+        paths.append(f"{folder}/shard{shard}")
+    from_csv = roll.clean_roll(roll.read_roll_shards(spark, paths))
+    assert rows_of_spark(from_csv) == rows_of_spark(roll.clean_roll(rows))
+
+
+def test_ledger_read_from_a_text_file_equals_the_line_table(spark, data_root):
+    from compare import rows_of_spark
+
+    from taxlot.plans import ledger
+    from taxlot.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "ledger_lines")
+    path = tempfile.mkdtemp(prefix="taxlot-extract-", dir="/tmp") + "/extract.dat"
+    with open(path, "w", encoding="utf-8") as fh:
+        for r in lines.collect():
+            fh.write(r["value"] + "\n")
+    from_text = ledger.cut_records(ledger.read_extract(spark, path))
+    assert rows_of_spark(from_text) == rows_of_spark(ledger.cut_records(lines))
