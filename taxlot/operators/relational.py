@@ -93,9 +93,3 @@ def null_safe_anti_join(df: DataFrame, other: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` (NULL included) does not occur in ``other[col]``."""
     o = other.select(F.col(col).alias("_other")).distinct()
     return df.join(o, df[col].eqNullSafe(o["_other"]), "left_anti")
-
-
-def null_safe_semi_join(df: DataFrame, other: DataFrame, col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` (NULL included) occurs in ``other[col]``."""
-    o = other.select(F.col(col).alias("_other")).distinct()
-    return df.join(o, df[col].eqNullSafe(o["_other"]), "left_semi")

@@ -242,13 +242,6 @@ def zip_work_plan(clean: DataFrame, finished: DataFrame) -> DataFrame:
     return flagged.select("situs_zip", "parcel_rows", "finished", F.row_number().over(w).alias("position"))
 
 
-def pending_rows(clean: DataFrame, finished: DataFrame) -> DataFrame:
-    """Clean-roll rows whose situs ZIP (NULL included) is not finished."""
-    done = finished_zip_values(finished)
-    d = broadcast_if_small(done.select(F.col("situs_zip").alias("_done")), MAX_BROADCAST_ZIPS)
-    return clean.join(d, clean["situs_zip"].eqNullSafe(d["_done"]), "left_anti")
-
-
 def classify_use_codes(clean: DataFrame) -> DataFrame:
     """Each distinct property use code with its integer value and major category."""
     codes = clean.select("property_use_code").distinct()
