@@ -13,6 +13,7 @@ from taxlot.functions.landuse import (
 from taxlot.functions.money import (
     AMOUNT_PATTERN,
     implied_decimal,
+    is_amount_text,
     outside_tolerance,
     page_amount,
     page_failure,
@@ -41,6 +42,7 @@ __all__ = [
     "code_prefix",
     "composite_key",
     "implied_decimal",
+    "is_amount_text",
     "is_productive",
     "ledger_parcel_key",
     "normalize_name",

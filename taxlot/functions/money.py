@@ -46,6 +46,13 @@ def page_failure(amount: Column | str, error: Column | str) -> Column:
     return F.when(a.isNull(), F.coalesce(e, F.lit("no amount")))
 
 
+def is_amount_text(col: Column | str) -> Column:
+    """True for unsigned digits with an optional fraction ('12', '12.50'); False for NULL,
+    signs, commas, exponents, '.5' and '5.'. For amounts that arrive as text."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), F.lit(False))
+
+
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double; NULL when either is NULL or den is 0."""
     n = F.col(num) if isinstance(num, str) else num

@@ -109,3 +109,8 @@ def test_exclude_and_recode(spark):
 def test_normalize_name(spark):
     got = _one(spark, text.normalize_name("x"), ["  acme  holdings llc ", "Ñandú  Co", None, "A B"])
     assert got == ["ACME HOLDINGS LLC", "ÑANDÚ CO", None, "A B"]
+
+
+def test_amount_text_validity(spark):
+    values = ["12", "12.50", "-1", "1,200.00", ".5", "5.", "1e3", None, " 12"]
+    assert _one(spark, money.is_amount_text("x"), values) == [True, True, False, False, False, False, False, False, False]
