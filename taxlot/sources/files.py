@@ -89,14 +89,14 @@ def sink_partitions(df: DataFrame, root: str, by: str, folder_col: str = "result
 
     The value is copied into the folder column, so the files keep ``by``
     itself exactly (leading zeros, blanks, NULL). Folders of values not in
-    ``df`` stay as they are (dynamic partition overwrite). Rows of one value
-    are spread over a few writer tasks by a hash of the whole row, so a
-    value holding a large share of rows does not land in one task.
+    ``df`` stay as they are (dynamic partition overwrite). Rows are
+    rebalanced by folder before writing: adaptive execution keeps a folder's
+    rows in few files but splits a value holding a large share of rows over
+    several writer tasks and merges small ones.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
     out = df.withColumn(folder_col, F.col(by))
     (
-        out.repartition(F.col(folder_col), spread)
+        out.hint("rebalance", folder_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(folder_col)

@@ -62,7 +62,7 @@ def upsert_by_key(
         merged.write.mode("overwrite").parquet(staging)
         (
             spark.read.parquet(staging)
-            .repartition(BUCKET)
+            .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -70,6 +70,6 @@ def upsert_by_key(
         )
         _delete_own(spark, staging)
     else:
-        upd.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+        upd.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
     _delete_own(spark, staged_changes)
     return spark.read.parquet(table).select(*cols)
