@@ -3,9 +3,10 @@
 Two nodes are linked when they share a key (an owner name, an address).
 Instead of emitting every pair of nodes that share a key, which grows with
 the square of a key's size, the graph keeps one edge per (node, key) and
-propagates the smallest node id through keys until no label changes. Each
-round is a pair of partially aggregated group-bys and joins, and its labels
-are written out before the next round, so lineage stays one round long.
+propagates the smallest node id through keys until no label changes, with
+pointer jumping (a node takes its label's label). Each round is a few
+partially aggregated group-bys and joins, and its labels are written out
+before the next round, so lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -31,12 +32,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, folder: str, max_ro
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("component").alias("key_component"))
         offered = e.join(key_min, "key").groupBy("node").agg(F.min("key_component").alias("offer"))
         joined = labels.join(offered, "node", "left")
-        smaller = F.col("offer").isNotNull() & (F.col("offer") < F.col("component"))
-        updated = joined.select(
+        proposed = F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component")))
+        moved = joined.select("node", F.col("component").alias("_before"), proposed.alias("component"))
+        # Pointer jumping: a node's label is itself a node of the same
+        # component, whose own label may already be smaller; take it, so long
+        # chains converge in about log(length) rounds instead of length.
+        hop = labels.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        jumped = moved.join(hop, "component", "left").select(
             "node",
-            F.when(smaller, F.col("offer")).otherwise(F.col("component")).alias("component"),
-            smaller.alias("_changed"),
+            F.least(F.col("component"), F.coalesce(F.col("_hop"), F.col("component"))).alias("component"),
+            "_before",
         )
+        updated = jumped.select("node", "component", (F.col("component") < F.col("_before")).alias("_changed"))
         step = materialize(updated, f"{folder}/round={k}")
         labels = step.select("node", "component")
         if step.where(F.col("_changed")).limit(1).count() == 0:

@@ -129,3 +129,21 @@ def test_settling_rounds_persist_each_round(spark, data_root):
     rounds = sorted(d for d in os.listdir(folder) if d.startswith("round="))
     assert len(rounds) >= max(r["rounds"] for r in out) + 1
     assert all(r["settled"] == (r["amount"] is not None) for r in out)
+
+
+def test_components_of_a_long_chain(spark):
+    from taxlot.operators.graph import connected_components
+
+    # A chain n0 - k0 - n1 - k1 - ... plus a separate pair and a lone node.
+    n = 200
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)] + [("x1",), ("x2",), ("z",)], "node string")
+    edges = [(f"n{i:04d}", f"k{i}") for i in range(n - 1)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
+    edges += [("x1", "kx"), ("x2", "kx")]
+    folder = tempfile.mkdtemp(prefix="taxlot-cc-", dir="/tmp")
+    got = {r["node"]: r["component"] for r in connected_components(
+        nodes, spark.createDataFrame(edges, "node string, key string"), folder).collect()}
+    assert all(got[f"n{i:04d}"] == "n0000" for i in range(n))
+    assert got["x1"] == got["x2"] == "x1" and got["z"] == "z"
+    import os
+
+    assert len([d for d in os.listdir(folder) if d.startswith("round=")]) < 40
