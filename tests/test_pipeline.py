@@ -125,3 +125,15 @@ def test_collected_folders_read_back_with_declared_types(spark):
     sink_partitions(rows, root, "situs_zip")
     back = scan_partitioned(spark, root, amounts.COLLECTED_SCHEMA)
     assert sorted((r["parcel_no"], r["situs_zip"]) for r in back.collect()) == [("a", "00123"), ("b", "N/A"), ("c", None)]
+
+
+def test_exported_final_table_reads_back_as_its_text(spark, odd):
+    import taxlot.jobs as jobs
+
+    final = jobs.pipeline(spark, odd).final()
+    exported = jobs.export_final_csv(spark, odd)
+    assert exported.columns == final.columns
+    as_text = final.select(*[F.col(c).cast("string").alias(c) for c in final.columns])
+    assert rows_of_spark(exported) == rows_of_spark(as_text)
+    assert exported.where(F.col("minor_category") == "Office ").count() == final.where(
+        F.col("minor_category") == "Office ").count()
