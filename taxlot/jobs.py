@@ -284,34 +284,42 @@ def productive_parcel_tax_per_acre(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def tax_per_acre_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels, total tax, acreage and tax per acre of each census tract."""
     return reports.tax_per_acre_by(pipeline(spark, data_dir).final(), "TRACTCE")
 
 
 def tax_per_acre_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels, total tax, acreage and tax per acre of each situs ZIP."""
     return reports.tax_per_acre_by(pipeline(spark, data_dir).final(), "situs_zip")
 
 
 def tax_per_acre_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels, total tax, acreage and tax per acre of each city, case and spacing ignored."""
     return reports.tax_per_acre_by_city(pipeline(spark, data_dir).final())
 
 
 def major_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels, total tax, acreage and tax per acre of each major land-use category."""
     return reports.tax_per_acre_by(pipeline(spark, data_dir).final(), "major_category")
 
 
 def top_parcels_by_tax_per_acre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten parcels with the highest tax per acre in each city."""
     return reports.top_parcels_by_tax_per_acre(pipeline(spark, data_dir).final())
 
 
 def category_tax_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each city's total tax paid by each major land-use category."""
     return reports.category_tax_share_by_city(pipeline(spark, data_dir).final())
 
 
 def vacant_land_share_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each tract's parcel acreage that is vacant land."""
     return reports.vacant_land_share_by_tract(pipeline(spark, data_dir).final())
 
 
 def assessed_value_per_acre_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessed value per acre of each tract, from the clean roll and the unambiguous crosswalk."""
     run = pipeline(spark, data_dir)
     return reports.assessed_value_per_acre_by_tract(
         run.clean_roll(), categorize.clean_crosswalk(run.raw(tables.TRACT_CROSSWALK))
@@ -319,10 +327,12 @@ def assessed_value_per_acre_by_tract(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_tax_per_acre_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of tax per acre per major category."""
     return reports.approx_tax_per_acre_quantiles(pipeline(spark, data_dir).final())
 
 
 def discrepancy_rate_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, first and final disputes and the final dispute rate per situs ZIP."""
     return reports.discrepancy_rate_by_zip(pipeline(spark, data_dir).verified())
 
 
