@@ -177,6 +177,7 @@ def owner_holdings(clean: DataFrame) -> DataFrame:
 def top_owners(holdings: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` owners with the most parcels, ties by owner name."""
     top = holdings.orderBy(F.col("parcels").desc(), F.col("owner").asc()).limit(n)
+    # Ranks only the n rows the limit keeps (a per-partition top-n, then a merge).
     w = Window.orderBy(F.col("parcels").desc(), F.col("owner").asc())
     return top.select(
         F.row_number().over(w).alias("rank"), "owner", "parcels", "total_acres"
@@ -238,6 +239,7 @@ def zip_work_plan(clean: DataFrame, finished: DataFrame) -> DataFrame:
     flagged = counts.join(done, counts["situs_zip"].eqNullSafe(done["_done"]), "left").select(
         "situs_zip", "parcel_rows", F.coalesce("finished", F.lit(False)).alias("finished")
     )
+    # One row per ZIP (bounded by the number of postal codes) reaches this ranking.
     w = Window.orderBy(F.col("parcel_rows").desc(), F.col("situs_zip").asc_nulls_last())
     return flagged.select("situs_zip", "parcel_rows", "finished", F.row_number().over(w).alias("position"))
 
