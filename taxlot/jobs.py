@@ -234,6 +234,12 @@ def reconcile_missing_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline(spark, data_dir).reconciled(missing_as_zero=True)
 
 
+def split_key_reconcile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels whose net ledger tax or flag changes when ledger keys include the split letter."""
+    run = pipeline(spark, data_dir)
+    return reconcile.split_key_changes(run.backfilled(), run.ledger_table("2M"), run.ledger_table("2S"))
+
+
 def reverify_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disputed amounts looked up again, overlaid and flagged again."""
     return pipeline(spark, data_dir).verified()

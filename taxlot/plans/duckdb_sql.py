@@ -631,6 +631,21 @@ SELECT * FROM collected WHERE situs_zip IS NOT NULL AND situs_zip NOT IN
     )
     s["reconcile_missing_as_zero"] = w("SELECT * FROM reconciled", ["reconciled"], {"reconciled": _reconciled(True)})
     s["reverify_discrepancies"] = w("SELECT * FROM verified", ["verified"])
+    split_net = " + ".join([f"tm.{x}_tax" for x in _LEVIES] + ["ts.spec_dist_tax"])
+    split_aid = " + ".join([f"tm.{a}" for a in _AIDS] + ["ts.spec_dist_state_aid"])
+    s["split_key_reconcile_changes"] = w(f"""
+, base AS (SELECT coalesce(tm.k, ts.k) AS k, CAST(({split_net}) - ({split_aid}) AS DECIMAL(38,4)) AS t
+           FROM totals_m tm FULL JOIN totals_s ts ON tm.k = ts.k),
+full_m AS ({_totals_m(_KEY9)}), full_s AS ({_totals_s(_KEY9)}),
+full_k AS (SELECT coalesce(tm.k, ts.k) AS k, CAST(({split_net}) - ({split_aid}) AS DECIMAL(38,4)) AS t
+           FROM full_m tm FULL JOIN full_s ts ON tm.k = ts.k)
+SELECT r.parcel_no, r.tax_2023, b.t AS treasurer_tax_base_key, f.t AS treasurer_tax_full_key,
+  {_flag('b.t', 'r.tax_2023')} AS verified_base_key, {_flag('f.t', 'r.tax_2023')} AS verified_full_key
+FROM (SELECT DISTINCT parcel_no, tax_2023 FROM backfilled) r
+LEFT JOIN base b ON r.parcel_no = b.k
+LEFT JOIN full_k f ON r.parcel_no = f.k
+WHERE b.t IS DISTINCT FROM f.t
+""", ["backfilled", "totals_m", "totals_s"])
     s["categorize_parcels"] = w("SELECT * FROM categorized", ["categorized"])
     s["assign_census_tracts"] = w("SELECT * FROM final", ["final"])
     s["parcel_tax_full_run"] = s["assign_census_tracts"]

@@ -155,3 +155,35 @@ def reverify(
         F.col("treasurer_verified").alias("treasurer_verified_first"),
     )
     return out.select(*REVERIFIED_COLUMNS), disputed
+
+
+def split_key_changes(amounts: DataFrame, m2: DataFrame, s2: DataFrame, pct: int = TOLERANCE_PCT) -> DataFrame:
+    """Parcels whose net ledger tax or flag changes when ledger keys include the split letter.
+
+    Keyed by the 8-character book-map-item, a split parcel's bills are summed
+    into its base parcel and the split itself finds none; keyed with the
+    split letter, each finds its own. One row per distinct (parcel_no,
+    tax_2023) where the two net taxes differ (NULL-safe).
+    """
+    rows = amounts.select("parcel_no", "tax_2023").distinct()
+
+    def net(split: bool, suffix: str) -> DataFrame:
+        t = ledger_totals(m2, s2, split=split)
+        return t.select(
+            F.col("ledger_key").alias(f"_k{suffix}"),
+            net_tax_columns()[2].alias(f"treasurer_tax_{suffix}"),
+        )
+
+    base, full = net(False, "base_key"), net(True, "full_key")
+    joined = rows.join(base, rows["parcel_no"] == base["_kbase_key"], "left").join(
+        full, rows["parcel_no"] == full["_kfull_key"], "left"
+    )
+    changed = joined.where(~F.col("treasurer_tax_base_key").eqNullSafe(F.col("treasurer_tax_full_key")))
+    return changed.select(
+        "parcel_no",
+        "tax_2023",
+        "treasurer_tax_base_key",
+        "treasurer_tax_full_key",
+        verified_flag("treasurer_tax_base_key", "tax_2023", pct).alias("verified_base_key"),
+        verified_flag("treasurer_tax_full_key", "tax_2023", pct).alias("verified_full_key"),
+    )
