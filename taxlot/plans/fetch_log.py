@@ -109,26 +109,36 @@ class ResponseLog:
         return keys.join(latest, "parcel_no")
 
 
-def settle_by_rounds(parcels: DataFrame, outcomes: DataFrame, folder: str, max_rounds: int | None = None) -> DataFrame:
+def settle_by_rounds(
+    parcels: DataFrame, outcomes: DataFrame, folder: str, round_limit: int = 32
+) -> DataFrame:
     """Retry parcels round after round until each has an amount or no responses remain.
 
     Round k consumes the next response, in (fetched_at, fetch_id) order, of
     every parcel still without an amount. Each round's state is written to
     ``folder`` before the next starts, so a lost executor costs at most one
     round and lineage never grows with the number of rounds.
+
+    The number of rounds is the largest number of responses of any parcel.
+    After ``round_limit`` rounds, parcels still open are finished exactly in
+    one step: their first remaining response with an amount and the count of
+    remaining responses up to it (all of them without one), both partially
+    aggregated per parcel, so a parcel holding a large share of the log costs
+    no extra rounds. The result does not depend on ``round_limit``.
     """
     state = parcels.select("parcel_no").distinct().select(
         "parcel_no",
         F.lit(None).cast("decimal(18,2)").alias("amount"),
         F.lit(0).alias("rounds"),
-        F.lit(None).cast("timestamp").alias("_at"),
-        F.lit(None).cast("bigint").alias("_id"),
     )
     responses = outcomes.select("parcel_no", "fetched_at", "fetch_id", "amount")
     state = materialize(state, f"{folder}/round=0/state")
     pending = materialize(responses.join(state.select("parcel_no"), "parcel_no", "left_semi"), f"{folder}/round=0/pending")
     k = 0
-    while max_rounds is None or k < max_rounds:
+    while True:
+        if k == round_limit:
+            state = _finish_open_parcels(state, pending, f"{folder}/rest")
+            break
         k += 1
         nxt = (
             pending.groupBy("parcel_no")
@@ -150,8 +160,6 @@ def settle_by_rounds(parcels: DataFrame, outcomes: DataFrame, folder: str, max_r
                 "parcel_no",
                 F.when(moved, F.col("_namount")).otherwise(F.col("amount")).alias("amount"),
                 (F.col("rounds") + F.when(moved, 1).otherwise(0)).alias("rounds"),
-                F.when(moved, F.col("_nat")).otherwise(F.col("_at")).alias("_at"),
-                F.when(moved, F.col("_nid")).otherwise(F.col("_id")).alias("_id"),
             ),
             f"{folder}/round={k}/state",
         )
@@ -161,3 +169,28 @@ def settle_by_rounds(parcels: DataFrame, outcomes: DataFrame, folder: str, max_r
         )
         pending = materialize(rest.select(*responses.columns), f"{folder}/round={k}/pending")
     return state.select("parcel_no", "amount", "rounds", F.col("amount").isNotNull().alias("settled"))
+
+
+def _finish_open_parcels(state: DataFrame, pending: DataFrame, path: str) -> DataFrame:
+    """Settle the parcels with pending responses in one step, exactly as further rounds would."""
+    first = pending.groupBy("parcel_no").agg(
+        F.min(F.when(F.col("amount").isNotNull(), F.struct("fetched_at", "fetch_id", "amount"))).alias("_first")
+    )
+    counted = (
+        pending.join(first, "parcel_no")
+        .where(
+            F.col("_first").isNull()
+            | (F.struct("fetched_at", "fetch_id") <= F.struct(F.col("_first.fetched_at"), F.col("_first.fetch_id")))
+        )
+        .groupBy("parcel_no")
+        .agg(F.count(F.lit(1)).alias("_more"), F.first(F.col("_first.amount")).alias("_amount"))
+    )
+    joined = state.join(counted, "parcel_no", "left")
+    return materialize(
+        joined.select(
+            "parcel_no",
+            F.when(F.col("_more").isNotNull(), F.col("_amount")).otherwise(F.col("amount")).alias("amount"),
+            (F.col("rounds") + F.coalesce(F.col("_more"), F.lit(0))).cast("int").alias("rounds"),
+        ),
+        path,
+    )

@@ -147,3 +147,17 @@ def test_components_of_a_long_chain(spark):
     import os
 
     assert len([d for d in os.listdir(folder) if d.startswith("round=")]) < 40
+
+
+def test_settling_is_the_same_whatever_the_round_limit(spark, sf001):
+    from compare import rows_of_spark
+
+    from taxlot.plans import fetch_log
+
+    run = jobs.pipeline(spark, sf001)
+    results = []
+    for limit in (0, 1, 2, 32):
+        folder = tempfile.mkdtemp(prefix="taxlot-limit-", dir="/tmp")
+        results.append(rows_of_spark(fetch_log.settle_by_rounds(
+            run.clean_roll().select("parcel_no"), run.page_outcomes(), folder, round_limit=limit)))
+    assert all(r == results[0] for r in results)
