@@ -15,7 +15,7 @@ from taxlot.functions.text import (
     trimmed,
     zero_pad,
 )
-from taxlot.operators.relational import broadcast_if_small
+from taxlot.operators.relational import broadcast_if_small, spread_if_narrow
 
 # The 79 roll columns of each assessor shard, in the county's order and spelling.
 ROLL_COLUMNS: tuple[str, ...] = (
@@ -94,7 +94,7 @@ def clean_roll(rows: DataFrame) -> DataFrame:
     ``parcel_no`` and ``acres_clean``; repeated rows stay. All of it is
     row-local, so the plan is one scan, one filter and one projection.
     """
-    kept = rows.where(is_parcel_record()).where(F.col("PROPERTY_USE_CODE").isNotNull())
+    kept = spread_if_narrow(rows).where(is_parcel_record()).where(F.col("PROPERTY_USE_CODE").isNotNull())
     book = zero_pad("BOOK", 3)
     map_ = zero_pad("MAP", 2)
     item = pad_if_numeric("ITEM", 3)
