@@ -429,216 +429,213 @@ def _any_null(cols: list[str]) -> str:
     return "(" + " OR ".join(f"{c} IS NULL" for c in cols) + ")"
 
 
-def _statements() -> dict[str, str]:
-    w = with_steps
-    s: dict[str, str] = {}
-    s["ingest_assessor_roll"] = w(f"SELECT {_CLEAN_VIEW} FROM clean_roll", ["clean_roll"])
-    s["quarantine_roll_rows"] = f"""
+INGEST_ASSESSOR_ROLL_SQL = with_steps(f"SELECT {_CLEAN_VIEW} FROM clean_roll", ["clean_roll"])
+QUARANTINE_ROLL_ROWS_SQL = f"""
 SELECT CASE WHEN NOT {_IS_PARCEL} THEN 'record_type' ELSE 'missing_use_code' END AS reason,
   shard, RECORD_TYPE, BOOK, MAP, ITEM, PROPERTY_USE_CODE, OWNERS_NAME
 FROM roll_rows WHERE NOT {_IS_PARCEL} OR PROPERTY_USE_CODE IS NULL
 """
-    s["duplicate_roll_rows"] = f"""
+DUPLICATE_ROLL_ROWS_SQL = f"""
 SELECT BOOK, MAP, ITEM, RECORD_TYPE, count(*) AS copies, count(DISTINCT shard) AS shards
 FROM roll_rows GROUP BY {_roll_columns()} HAVING count(*) > 1
 """
-    s["conflicting_roll_records"] = w(f"""
+CONFLICTING_ROLL_RECORDS_SQL = with_steps(f"""
 SELECT parcel_no, count(*) AS versions, CAST(sum(n) AS BIGINT) AS row_count, count(DISTINCT owners_name) AS owners
 FROM (SELECT {_CLEAN_VIEW}, count(*) AS n FROM clean_roll WHERE parcel_no IS NOT NULL GROUP BY ALL)
 GROUP BY parcel_no HAVING count(*) >= 2
 """, ["clean_roll"])
-    holdings = f"""
+_HOLDINGS = f"""
 SELECT owner, count(DISTINCT parcel_no) AS parcels, sum(acres_clean) AS total_acres
 FROM (SELECT {_norm('owners_name')} AS owner, parcel_no, acres_clean
-      FROM (SELECT DISTINCT {_CLEAN_VIEW} FROM clean_roll))
+  FROM (SELECT DISTINCT {_CLEAN_VIEW} FROM clean_roll))
 WHERE owner IS NOT NULL GROUP BY owner
 """
-    s["owner_holdings"] = w(holdings, ["clean_roll"])
-    s["top_owners_by_parcels"] = w(f"""
+OWNER_HOLDINGS_SQL = with_steps(_HOLDINGS, ["clean_roll"])
+TOP_OWNERS_BY_PARCELS_SQL = with_steps(f"""
 SELECT CAST(row_number() OVER (ORDER BY parcels DESC, owner ASC) AS INTEGER) AS rank, owner, parcels, total_acres
-FROM ({holdings}) QUALIFY rank <= 100
+FROM ({_HOLDINGS}) QUALIFY rank <= 100
 """, ["clean_roll"])
-    s["invalid_zip_report"] = w("""
+INVALID_ZIP_REPORT_SQL = with_steps("""
 SELECT situs_zip, count(*) AS rows FROM clean_roll
 WHERE situs_zip IS NULL OR trim(situs_zip) NOT IN (SELECT trim(zip) FROM zip_codes)
 GROUP BY situs_zip
 """, ["clean_roll"])
-    s["zip_city_mismatch"] = w(f"""
+ZIP_CITY_MISMATCH_SQL = with_steps(f"""
 SELECT zip, roll_city, count(*) AS rows FROM (
   SELECT trim(situs_zip) AS zip, {_norm('situs_city')} AS roll_city FROM clean_roll WHERE situs_city IS NOT NULL) r
 WHERE zip IN (SELECT trim(zip) FROM zip_codes)
   AND NOT EXISTS (SELECT 1 FROM zip_codes z WHERE trim(z.zip) = r.zip AND {_norm('z.city')} = r.roll_city)
 GROUP BY zip, roll_city
 """, ["clean_roll"])
-    s["zip_work_plan"] = w(f"""
+ZIP_WORK_PLAN_SQL = with_steps(f"""
 SELECT situs_zip, parcel_rows, finished,
   CAST(row_number() OVER (ORDER BY parcel_rows DESC, situs_zip ASC NULLS LAST) AS INTEGER) AS position
 FROM (SELECT c.situs_zip, count(*) AS parcel_rows,
-        bool_or(f.situs_zip IS NOT NULL OR (c.situs_zip IS NULL AND f.is_null)) AS finished
-      FROM clean_roll c LEFT JOIN (SELECT situs_zip, situs_zip IS NULL AS is_null FROM ({_FINISHED})) f
-        ON c.situs_zip IS NOT DISTINCT FROM f.situs_zip
-      GROUP BY c.situs_zip)
+    bool_or(f.situs_zip IS NOT NULL OR (c.situs_zip IS NULL AND f.is_null)) AS finished
+  FROM clean_roll c LEFT JOIN (SELECT situs_zip, situs_zip IS NULL AS is_null FROM ({_FINISHED})) f
+    ON c.situs_zip IS NOT DISTINCT FROM f.situs_zip
+  GROUP BY c.situs_zip)
 """, ["clean_roll"])
-    s["classify_major_use_codes"] = w(f"""
+CLASSIFY_MAJOR_USE_CODES_SQL = with_steps(f"""
 SELECT property_use_code,
   CASE WHEN regexp_full_match(trim(property_use_code), '[0-9]+') THEN try_cast(trim(property_use_code) AS INTEGER) END
-    AS use_code_value,
+AS use_code_value,
   {major_case('property_use_code')} AS major_category
 FROM (SELECT DISTINCT property_use_code FROM clean_roll)
 """, ["clean_roll"])
-    s["use_code_refresh_report"] = w(f"""
+USE_CODE_REFRESH_REPORT_SQL = with_steps(f"""
 SELECT parcel_no, old_code, new_code, {major_case('old_code')} AS old_major, {major_case('new_code')} AS new_major
 FROM (SELECT DISTINCT c.parcel_no, c.property_use_code AS old_code, a.PUC AS new_code
-      FROM clean_roll c JOIN attrs a ON c.parcel_no = a.parcel_no
-      WHERE a.PUC IS NOT NULL AND a.PUC <> c.property_use_code)
+  FROM clean_roll c JOIN attrs a ON c.parcel_no = a.parcel_no
+  WHERE a.PUC IS NOT NULL AND a.PUC <> c.property_use_code)
 """, ["clean_roll", "attrs"])
-    s["cut_ledger_records"] = w("SELECT * FROM ledger_records", ["ledger_records"])
-    s["decode_ledger_2m"] = w("SELECT * FROM ledger_2m", ["ledger_2m"])
-    s["decode_ledger_2s"] = w("SELECT * FROM ledger_2s", ["ledger_2s"])
-    s["decode_ledger_2p"] = w("SELECT * FROM ledger_2p", ["ledger_2p"])
-    s["ingest_treasurer_ledger"] = w("""
+CUT_LEDGER_RECORDS_SQL = with_steps("SELECT * FROM ledger_records", ["ledger_records"])
+DECODE_LEDGER_2M_SQL = with_steps("SELECT * FROM ledger_2m", ["ledger_2m"])
+DECODE_LEDGER_2S_SQL = with_steps("SELECT * FROM ledger_2s", ["ledger_2s"])
+DECODE_LEDGER_2P_SQL = with_steps("SELECT * FROM ledger_2p", ["ledger_2p"])
+INGEST_TREASURER_LEDGER_SQL = with_steps("""
 SELECT record, substring(record, 12, 2) AS tax_ext_rec_type, substring(record, 1, 8) AS tax_ext_parcel_book_map_item,
   substring(record, 9, 1) AS item_split, substring(record, 10, 2) AS tax_ext_rec_seq_num,
   substring(record, 14, 6) AS area_code
 FROM ledger_records WHERE rec_type IN ('2M', '2S', '2P')
 """, ["ledger_records"])
-    s["ledger_quality_report"] = w(f"""
+LEDGER_QUALITY_REPORT_SQL = with_steps(f"""
 SELECT r.rec_type, count(*) AS pieces,
   count(*) FILTER (WHERE regexp_full_match(r.record, ' +')) AS blank_pieces,
   count(*) FILTER (WHERE coalesce(m.bad, s.bad, p.bad, FALSE)) AS bad_amount_pieces
 FROM (SELECT row_number() OVER () AS id, * FROM ledger_records) r
 LEFT JOIN (SELECT id, {_any_null(_DECIMALS_2M)} AS bad FROM (
   SELECT id, {_runs([(90, 10, "dec2", [f"{x}_tax" for x in _LEVIES[:5]]),
-                     (150, 10, "dec2", [f"{x}_tax" for x in _LEVIES[5:]]),
-                     (288, 6, "dec4", ["state_rate", "county_rate", "school_rate", "jr_college_rate", "city_rate"]),
-                     (325, 6, "dec4", [f"{x}_rate" for x in _LEVIES[5:]]),
-                     (461, 10, "dec4", [_AIDS[0]]), (471, 9, "dec4", _AIDS[1:])])}
+                 (150, 10, "dec2", [f"{x}_tax" for x in _LEVIES[5:]]),
+                 (288, 6, "dec4", ["state_rate", "county_rate", "school_rate", "jr_college_rate", "city_rate"]),
+                 (325, 6, "dec4", [f"{x}_rate" for x in _LEVIES[5:]]),
+                 (461, 10, "dec4", [_AIDS[0]]), (471, 9, "dec4", _AIDS[1:])])}
   FROM (SELECT row_number() OVER () AS id, * FROM ledger_records) WHERE rec_type = '2M')) m ON m.id = r.id
 LEFT JOIN (SELECT id, {_any_null(_DECIMALS_2S)} AS bad FROM (
   SELECT id, {_runs([(122, 10, "dec2", ["spec_dist_tax", "spec_dist_half_tax", "spec_dist_state_aid"]),
-                     (152, 9, "dec2", ["fund_x_eaf"]), (272, 8, "dec4", ["spec_dist_tax_rate"])])}
+                 (152, 9, "dec2", ["fund_x_eaf"]), (272, 8, "dec4", ["spec_dist_tax_rate"])])}
   FROM (SELECT row_number() OVER () AS id, * FROM ledger_records) WHERE rec_type = '2S')) s ON s.id = r.id
 LEFT JOIN (SELECT id, {_any_null(_DECIMALS_2P)} AS bad FROM (
   SELECT id, {_runs([(90, 10, "dec2", [f"{x}_tax" for x in _LEVIES_2P[:5]]),
-                     (160, 10, "dec2", [f"{x}_tax" for x in _LEVIES_2P[5:]]),
-                     (288, 6, "dec4", ["state_rate", "county_rate", "school_rate", "jr_college_rate", "city_rate"]),
-                     (331, 6, "dec4", [f"{x}_rate" for x in _LEVIES_2P[5:]]),
-                     (451, 10, "dec4", _AIDS)])}
+                 (160, 10, "dec2", [f"{x}_tax" for x in _LEVIES_2P[5:]]),
+                 (288, 6, "dec4", ["state_rate", "county_rate", "school_rate", "jr_college_rate", "city_rate"]),
+                 (331, 6, "dec4", [f"{x}_rate" for x in _LEVIES_2P[5:]]),
+                 (451, 10, "dec4", _AIDS)])}
   FROM (SELECT row_number() OVER () AS id, * FROM ledger_records) WHERE rec_type = '2P')) p ON p.id = r.id
 GROUP BY r.rec_type
 """, ["ledger_records"])
-    s["levy_totals_by_area_code"] = w(f"""
+LEVY_TOTALS_BY_AREA_CODE_SQL = with_steps(f"""
 SELECT area_code, count(*) AS records, count(DISTINCT tax_ext_parcel_book_map_item) AS parcels,
   CAST(sum(CASE WHEN {_levy_any()} THEN {_levy_sum()} END) AS DECIMAL(38,2)) AS levy_total,
   CAST(sum(CASE WHEN {" OR ".join(a + " IS NOT NULL" for a in _AIDS)}
-           THEN {" + ".join(f"coalesce({a}, 0)" for a in _AIDS)} END) AS DECIMAL(38,4)) AS aid_total
+       THEN {" + ".join(f"coalesce({a}, 0)" for a in _AIDS)} END) AS DECIMAL(38,4)) AS aid_total
 FROM ledger_2m GROUP BY area_code
 """, ["ledger_2m"])
-    s["effective_rate_by_area_code"] = w(f"""
+EFFECTIVE_RATE_BY_AREA_CODE_SQL = with_steps(f"""
 SELECT area_code, count(*) AS records, CAST(sum(v) AS DECIMAL(38,0)) AS assessed_total,
   CAST(sum(levy) AS DECIMAL(38,2)) AS levy_total, CAST(sum(levy) AS DOUBLE) * 100 / CAST(sum(v) AS DOUBLE) AS rate_per_100
 FROM (SELECT area_code, CAST(primary_net_assessed_value AS DECIMAL(38,0)) AS v, {_levy_sum()} AS levy FROM ledger_2m
-      WHERE regexp_full_match(primary_net_assessed_value, '[0-9]+')
-        AND CAST(primary_net_assessed_value AS DECIMAL(38,0)) > 0
-        AND {" AND ".join(f"{x}_tax IS NOT NULL" for x in _LEVIES)})
+  WHERE regexp_full_match(primary_net_assessed_value, '[0-9]+')
+    AND CAST(primary_net_assessed_value AS DECIMAL(38,0)) > 0
+    AND {" AND ".join(f"{x}_tax IS NOT NULL" for x in _LEVIES)})
 GROUP BY area_code
 """, ["ledger_2m"])
-    unions = " UNION ALL ".join(
-        f"SELECT tax_ext_parcel_book_map_item, item_split, tax_ext_rec_seq_num, area_code, '{x}' AS levy, "
-        f"{x}_tax AS stated, {x}_rate AS rate, v FROM base"
-        for x in _LEVIES
-    )
-    s["ledger_levy_rate_check"] = w(f"""
+_UNIONS = " UNION ALL ".join(
+    f"SELECT tax_ext_parcel_book_map_item, item_split, tax_ext_rec_seq_num, area_code, '{x}' AS levy, "
+    f"{x}_tax AS stated, {x}_rate AS rate, v FROM base"
+    for x in _LEVIES
+)
+LEDGER_LEVY_RATE_CHECK_SQL = with_steps(f"""
 , base AS (SELECT *, CASE WHEN regexp_full_match(primary_net_assessed_value, '[0-9]+')
-                          THEN CAST(primary_net_assessed_value AS DECIMAL(20,0)) END AS v FROM ledger_2m),
-levies AS ({unions})
+                      THEN CAST(primary_net_assessed_value AS DECIMAL(20,0)) END AS v FROM ledger_2m),
+levies AS ({_UNIONS})
 SELECT tax_ext_parcel_book_map_item, item_split, tax_ext_rec_seq_num, area_code, levy, stated, expected,
   CAST(stated - expected AS DECIMAL(38,2)) AS difference
 FROM (SELECT *, CAST(floor(v * rate) / 100 AS DECIMAL(38,2)) AS expected FROM levies
-      WHERE stated IS NOT NULL AND rate IS NOT NULL AND v IS NOT NULL)
+  WHERE stated IS NOT NULL AND rate IS NOT NULL AND v IS NOT NULL)
 WHERE abs(stated - expected) > 1.00
 """, ["ledger_2m"])
-    s["ledger_net_tax_by_key"] = w(f"""
+LEDGER_NET_TAX_BY_KEY_SQL = with_steps(f"""
 SELECT tm.k AS tax_ext_parcel_book_map_item, tm.records_2m, coalesce(ts.records_2s, 0) AS records_2s, {_net(False)}
 FROM totals_m tm LEFT JOIN totals_s ts ON tm.k = ts.k
 """, ["totals_m", "totals_s"])
-    s["assessed_value_mismatch"] = w(f"""
+ASSESSED_VALUE_MISMATCH_SQL = with_steps(f"""
 SELECT parcel_no, roll_value, ledger_value, ledger_value - roll_value AS difference FROM (
   SELECT DISTINCT c.parcel_no, {_ascii_int('c.lpv_assessed_value')} AS roll_value,
-    {_ascii_int('m.primary_net_assessed_value')} AS ledger_value
+{_ascii_int('m.primary_net_assessed_value')} AS ledger_value
   FROM clean_roll c JOIN ledger_2m m ON c.parcel_no = m.tax_ext_parcel_book_map_item || replace(m.item_split, ' ', ''))
 WHERE roll_value IS NOT NULL AND ledger_value IS NOT NULL AND roll_value <> ledger_value
 """, ["clean_roll", "ledger_2m"])
-    s["parcel_source_coverage"] = w("""
+PARCEL_SOURCE_COVERAGE_SQL = with_steps("""
 SELECT parcel_no, bool_or(src = 0) AS in_roll, bool_or(src = 1) AS in_ledger, bool_or(src = 2) AS in_map,
   bool_or(src = 3) AS in_crosswalk
 FROM (SELECT parcel_no, 0 AS src FROM clean_roll
-      UNION ALL SELECT tax_ext_parcel_book_map_item || replace(item_split, ' ', ''), 1 FROM ledger_2m
-      UNION ALL SELECT APN, 2 FROM parcel_shapes UNION ALL SELECT apn, 3 FROM tract_crosswalk)
+  UNION ALL SELECT tax_ext_parcel_book_map_item || replace(item_split, ' ', ''), 1 FROM ledger_2m
+  UNION ALL SELECT APN, 2 FROM parcel_shapes UNION ALL SELECT apn, 3 FROM tract_crosswalk)
 WHERE parcel_no IS NOT NULL GROUP BY parcel_no
 """, ["clean_roll", "ledger_2m"])
-    s["extract_page_amounts"] = w(
-        "SELECT fetch_id, run, parcel_no, fetched_at, http_status, amount, failure FROM outcomes", ["outcomes"]
-    )
-    current = """
+EXTRACT_PAGE_AMOUNTS_SQL = with_steps(
+    "SELECT fetch_id, run, parcel_no, fetched_at, http_status, amount, failure FROM outcomes", ["outcomes"]
+)
+_CURRENT = """
 SELECT parcel_no, arg_max(amount, (fetched_at, fetch_id)) FILTER (WHERE amount IS NOT NULL) AS amount,
   arg_max(run, (fetched_at, fetch_id)) FILTER (WHERE amount IS NOT NULL) AS amount_run,
   max(fetched_at) FILTER (WHERE amount IS NOT NULL) AS amount_fetched_at,
   count(DISTINCT fetch_id) AS responses, arg_max({'f': failure}, (fetched_at, fetch_id)).f AS last_failure
 FROM outcomes GROUP BY parcel_no
 """
-    s["current_amount_per_parcel"] = w(current, ["outcomes"])
-    s["stream_current_amounts"] = s["current_amount_per_parcel"]
-    s["fetch_run_summary"] = w("""
+CURRENT_AMOUNT_PER_PARCEL_SQL = with_steps(_CURRENT, ["outcomes"])
+STREAM_CURRENT_AMOUNTS_SQL = CURRENT_AMOUNT_PER_PARCEL_SQL
+FETCH_RUN_SUMMARY_SQL = with_steps("""
 SELECT run, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(DISTINCT fetch_id) AS responses,
   count(DISTINCT parcel_no) AS parcels, count(amount) AS with_amount, count(error) AS with_error,
   count(*) FILTER (WHERE amount IS NULL AND error IS NULL) AS without_amount
 FROM outcomes GROUP BY ALL
 """, ["outcomes"])
-    s["stream_dedup_fetch_log"] = "SELECT DISTINCT * FROM fetched_pages"
-    s["stream_fetch_outcomes_hourly"] = w("""
+STREAM_DEDUP_FETCH_LOG_SQL = "SELECT DISTINCT * FROM fetched_pages"
+STREAM_FETCH_OUTCOMES_HOURLY_SQL = with_steps("""
 SELECT run, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
   time_bucket(INTERVAL 1 HOUR, fetched_at) + INTERVAL 1 HOUR AS window_end,
   count(DISTINCT fetch_id) AS responses, count(DISTINCT fetch_id) FILTER (WHERE amount IS NULL) AS failures
 FROM outcomes GROUP BY ALL
 """, ["outcomes"])
-    s["stream_ledger_2m_ingest"] = s["decode_ledger_2m"]
-    s["backfill_until_settled"] = w("""
+STREAM_LEDGER_2M_INGEST_SQL = DECODE_LEDGER_2M_SQL
+BACKFILL_UNTIL_SETTLED_SQL = with_steps("""
 , firsts AS (SELECT parcel_no, min((fetched_at, fetch_id)) FILTER (WHERE amount IS NOT NULL) AS first_key,
-                    count(*) AS n FROM outcomes GROUP BY parcel_no)
+                count(*) AS n FROM outcomes GROUP BY parcel_no)
 SELECT p.parcel_no, f.amount,
   CAST(coalesce(CASE WHEN f.amount IS NOT NULL THEN f.k ELSE c.n END, 0) AS INTEGER) AS rounds,
   f.amount IS NOT NULL AS settled
 FROM (SELECT DISTINCT parcel_no FROM clean_roll) p
 LEFT JOIN firsts c ON p.parcel_no = c.parcel_no
 LEFT JOIN (SELECT o.parcel_no, arg_min(o.amount, (o.fetched_at, o.fetch_id)) FILTER (WHERE o.amount IS NOT NULL) AS amount,
-             count(*) FILTER (WHERE (o.fetched_at, o.fetch_id) <= fi.first_key) AS k
-           FROM outcomes o JOIN firsts fi ON o.parcel_no = fi.parcel_no GROUP BY o.parcel_no) f
+         count(*) FILTER (WHERE (o.fetched_at, o.fetch_id) <= fi.first_key) AS k
+       FROM outcomes o JOIN firsts fi ON o.parcel_no = fi.parcel_no GROUP BY o.parcel_no) f
   ON p.parcel_no = f.parcel_no
 """, ["clean_roll", "outcomes"])
-    s["ingest_parcel_attributes"] = w("SELECT * FROM attrs", ["attrs"])
-    s["collect_tax_amounts"] = w(f"""
+INGEST_PARCEL_ATTRIBUTES_SQL = with_steps("SELECT * FROM attrs", ["attrs"])
+COLLECT_TAX_AMOUNTS_SQL = with_steps(f"""
 SELECT * FROM collected WHERE situs_zip IS NULL AND NOT EXISTS (SELECT 1 FROM ({_FINISHED}) f WHERE f.situs_zip IS NULL)
 UNION ALL
 SELECT * FROM collected WHERE situs_zip IS NOT NULL AND situs_zip NOT IN
   (SELECT situs_zip FROM ({_FINISHED}) WHERE situs_zip IS NOT NULL)
 """, ["collected"])
-    s["consolidate_tax_amounts"] = w("SELECT * FROM consolidated", ["consolidated"])
-    s["backfill_tax_amounts"] = w("SELECT * FROM backfilled", ["backfilled"])
-    s["reconcile_ledger_taxes"] = w("SELECT * FROM reconciled", ["reconciled"])
-    s["reconcile_by_full_key"] = w(
-        "SELECT * FROM reconciled", ["reconciled"], {"totals_m": _totals_m(_KEY9), "totals_s": _totals_s(_KEY9)}
-    )
-    s["reconcile_missing_as_zero"] = w("SELECT * FROM reconciled", ["reconciled"], {"reconciled": _reconciled(True)})
-    s["reverify_discrepancies"] = w("SELECT * FROM verified", ["verified"])
-    split_net = " + ".join([f"tm.{x}_tax" for x in _LEVIES] + ["ts.spec_dist_tax"])
-    split_aid = " + ".join([f"tm.{a}" for a in _AIDS] + ["ts.spec_dist_state_aid"])
-    s["split_key_reconcile_changes"] = w(f"""
-, base AS (SELECT coalesce(tm.k, ts.k) AS k, CAST(({split_net}) - ({split_aid}) AS DECIMAL(38,4)) AS t
-           FROM totals_m tm FULL JOIN totals_s ts ON tm.k = ts.k),
+CONSOLIDATE_TAX_AMOUNTS_SQL = with_steps("SELECT * FROM consolidated", ["consolidated"])
+BACKFILL_TAX_AMOUNTS_SQL = with_steps("SELECT * FROM backfilled", ["backfilled"])
+RECONCILE_LEDGER_TAXES_SQL = with_steps("SELECT * FROM reconciled", ["reconciled"])
+RECONCILE_BY_FULL_KEY_SQL = with_steps(
+    "SELECT * FROM reconciled", ["reconciled"], {"totals_m": _totals_m(_KEY9), "totals_s": _totals_s(_KEY9)}
+)
+RECONCILE_MISSING_AS_ZERO_SQL = with_steps("SELECT * FROM reconciled", ["reconciled"], {"reconciled": _reconciled(True)})
+REVERIFY_DISCREPANCIES_SQL = with_steps("SELECT * FROM verified", ["verified"])
+_SPLIT_NET = " + ".join([f"tm.{x}_tax" for x in _LEVIES] + ["ts.spec_dist_tax"])
+_SPLIT_AID = " + ".join([f"tm.{a}" for a in _AIDS] + ["ts.spec_dist_state_aid"])
+SPLIT_KEY_RECONCILE_CHANGES_SQL = with_steps(f"""
+, base AS (SELECT coalesce(tm.k, ts.k) AS k, CAST(({_SPLIT_NET}) - ({_SPLIT_AID}) AS DECIMAL(38,4)) AS t
+       FROM totals_m tm FULL JOIN totals_s ts ON tm.k = ts.k),
 full_m AS ({_totals_m(_KEY9)}), full_s AS ({_totals_s(_KEY9)}),
-full_k AS (SELECT coalesce(tm.k, ts.k) AS k, CAST(({split_net}) - ({split_aid}) AS DECIMAL(38,4)) AS t
-           FROM full_m tm FULL JOIN full_s ts ON tm.k = ts.k)
+full_k AS (SELECT coalesce(tm.k, ts.k) AS k, CAST(({_SPLIT_NET}) - ({_SPLIT_AID}) AS DECIMAL(38,4)) AS t
+       FROM full_m tm FULL JOIN full_s ts ON tm.k = ts.k)
 SELECT r.parcel_no, r.tax_2023, b.t AS treasurer_tax_base_key, f.t AS treasurer_tax_full_key,
   {_flag('b.t', 'r.tax_2023')} AS verified_base_key, {_flag('f.t', 'r.tax_2023')} AS verified_full_key
 FROM (SELECT DISTINCT parcel_no, tax_2023 FROM backfilled) r
@@ -646,70 +643,126 @@ LEFT JOIN base b ON r.parcel_no = b.k
 LEFT JOIN full_k f ON r.parcel_no = f.k
 WHERE b.t IS DISTINCT FROM f.t
 """, ["backfilled", "totals_m", "totals_s"])
-    s["categorize_parcels"] = w("SELECT * FROM categorized", ["categorized"])
-    s["assign_census_tracts"] = w("SELECT * FROM final", ["final"])
-    s["parcel_tax_full_run"] = s["assign_census_tracts"]
-    s["assign_tracts_by_distinct_tract"] = w("SELECT * FROM final", ["final"], {"final": FINAL_DISTINCT_TRACTS})
-    s["crosswalk_ambiguous_parcels"] = """
+CATEGORIZE_PARCELS_SQL = with_steps("SELECT * FROM categorized", ["categorized"])
+ASSIGN_CENSUS_TRACTS_SQL = with_steps("SELECT * FROM final", ["final"])
+PARCEL_TAX_FULL_RUN_SQL = ASSIGN_CENSUS_TRACTS_SQL
+ASSIGN_TRACTS_BY_DISTINCT_TRACT_SQL = with_steps("SELECT * FROM final", ["final"], {"final": FINAL_DISTINCT_TRACTS})
+CROSSWALK_AMBIGUOUS_PARCELS_SQL = """
 SELECT apn, count(*) AS crosswalk_rows, count(DISTINCT TRACTCE) AS distinct_tracts
 FROM tract_crosswalk GROUP BY apn HAVING count(*) > 1
 """
-    s["clean_tract_crosswalk"] = """
+CLEAN_TRACT_CROSSWALK_SQL = """
 SELECT apn AS parcel_no, min(TRACTCE) AS TRACTCE FROM tract_crosswalk GROUP BY apn HAVING count(*) = 1
 """
-    s["productive_parcel_tax_per_acre"] = w(f"""
+PRODUCTIVE_PARCEL_TAX_PER_ACRE_SQL = with_steps(f"""
 SELECT parcel_no, situs_zip, CASE WHEN m = 'TBD' THEN 'Other' ELSE m END AS major_category, tax_2023, acres_clean,
   tax_per_acre
 FROM (SELECT *, {major_case('property_use_code')} AS m FROM consolidated)
 WHERE m IS NOT NULL AND m NOT IN ('Government', 'Agricultural')
 """, ["consolidated"])
-    s["tax_per_acre_by_tract"] = w(_by_group("TRACTCE", "TRACTCE"), ["final"])
-    s["tax_per_acre_by_zip"] = w(_by_group("situs_zip", "situs_zip"), ["final"])
-    s["tax_per_acre_by_city"] = w(_by_group(_norm("city"), "city"), ["final"])
-    s["major_category_summary"] = w(_by_group("major_category", "major_category"), ["final"])
-    s["top_parcels_by_tax_per_acre"] = w(f"""
+TAX_PER_ACRE_BY_TRACT_SQL = with_steps(_by_group("TRACTCE", "TRACTCE"), ["final"])
+TAX_PER_ACRE_BY_ZIP_SQL = with_steps(_by_group("situs_zip", "situs_zip"), ["final"])
+TAX_PER_ACRE_BY_CITY_SQL = with_steps(_by_group(_norm("city"), "city"), ["final"])
+MAJOR_CATEGORY_SUMMARY_SQL = with_steps(_by_group("major_category", "major_category"), ["final"])
+TOP_PARCELS_BY_TAX_PER_ACRE_SQL = with_steps(f"""
 SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY tax_per_acre DESC, parcel_no ASC) AS INTEGER) AS rank,
   parcel_no, tax_per_acre
 FROM (SELECT {_norm('city')} AS city, parcel_no, max(tax_per_acre) AS tax_per_acre FROM final
-      WHERE city IS NOT NULL AND tax_per_acre IS NOT NULL GROUP BY ALL)
+  WHERE city IS NOT NULL AND tax_per_acre IS NOT NULL GROUP BY ALL)
 QUALIFY rank <= 10
 """, ["final"])
-    s["category_tax_share_by_city"] = w(f"""
+CATEGORY_TAX_SHARE_BY_CITY_SQL = with_steps(f"""
 SELECT city, major_category, category_tax, city_tax,
   CASE WHEN city_tax <> 0 THEN CAST(category_tax AS DOUBLE) / CAST(city_tax AS DOUBLE) END AS share
 FROM (SELECT *, CAST(sum(category_tax) OVER (PARTITION BY city) AS DECIMAL(38,2)) AS city_tax FROM (
   SELECT city, major_category, CAST(sum(tax_2023) AS DECIMAL(38,2)) AS category_tax FROM (
-    SELECT DISTINCT parcel_no, {_norm('city')} AS city, major_category, tax_2023 FROM final
-    WHERE city IS NOT NULL AND major_category IS NOT NULL AND tax_2023 IS NOT NULL)
+SELECT DISTINCT parcel_no, {_norm('city')} AS city, major_category, tax_2023 FROM final
+WHERE city IS NOT NULL AND major_category IS NOT NULL AND tax_2023 IS NOT NULL)
   GROUP BY ALL))
 """, ["final"])
-    s["vacant_land_share_by_tract"] = w("""
+VACANT_LAND_SHARE_BY_TRACT_SQL = with_steps("""
 SELECT TRACTCE, sum(acres_clean) AS total_acres,
   coalesce(sum(acres_clean) FILTER (WHERE major_category = 'Vacant'), 0) AS vacant_acres,
   coalesce(sum(acres_clean) FILTER (WHERE major_category = 'Vacant'), 0) / sum(acres_clean) AS vacant_share
 FROM (SELECT DISTINCT parcel_no, TRACTCE, major_category, acres_clean FROM final
-      WHERE TRACTCE IS NOT NULL AND acres_clean > 0)
+  WHERE TRACTCE IS NOT NULL AND acres_clean > 0)
 GROUP BY TRACTCE
 """, ["final"])
-    s["assessed_value_per_acre_by_tract"] = w(f"""
+ASSESSED_VALUE_PER_ACRE_BY_TRACT_SQL = with_steps(f"""
 SELECT TRACTCE, count(DISTINCT parcel_no) AS parcels, CAST(sum(value) AS BIGINT) AS assessed_total,
   sum(acres_clean) AS total_acres, CAST(sum(value) AS DOUBLE) / sum(acres_clean) AS value_per_acre
 FROM (SELECT DISTINCT c.parcel_no, t.TRACTCE, {_ascii_int('c.lpv_assessed_value')} AS value, c.acres_clean
-      FROM clean_roll c JOIN (SELECT apn, min(TRACTCE) AS TRACTCE FROM tract_crosswalk GROUP BY apn
-                              HAVING count(*) = 1) t ON c.parcel_no = t.apn)
+  FROM clean_roll c JOIN (SELECT apn, min(TRACTCE) AS TRACTCE FROM tract_crosswalk GROUP BY apn
+                          HAVING count(*) = 1) t ON c.parcel_no = t.apn)
 WHERE value IS NOT NULL AND acres_clean > 0
 GROUP BY TRACTCE
 """, ["clean_roll"])
-    s["discrepancy_rate_by_zip"] = w("""
+DISCREPANCY_RATE_BY_ZIP_SQL = with_steps("""
 SELECT situs_zip, count(*) AS rows, count(*) FILTER (WHERE treasurer_verified_first = 'N') AS flagged_first,
   count(*) FILTER (WHERE treasurer_verified = 'N') AS flagged_final,
   CAST(count(*) FILTER (WHERE treasurer_verified = 'N') AS DOUBLE) / count(*) AS final_rate
 FROM verified GROUP BY situs_zip
 """, ["verified"])
-    return s
 
 
-JOB_SQL: dict[str, str] = _statements()
+JOB_SQL: dict[str, str] = {
+    "ingest_assessor_roll": INGEST_ASSESSOR_ROLL_SQL,
+    "quarantine_roll_rows": QUARANTINE_ROLL_ROWS_SQL,
+    "duplicate_roll_rows": DUPLICATE_ROLL_ROWS_SQL,
+    "conflicting_roll_records": CONFLICTING_ROLL_RECORDS_SQL,
+    "owner_holdings": OWNER_HOLDINGS_SQL,
+    "top_owners_by_parcels": TOP_OWNERS_BY_PARCELS_SQL,
+    "invalid_zip_report": INVALID_ZIP_REPORT_SQL,
+    "zip_city_mismatch": ZIP_CITY_MISMATCH_SQL,
+    "zip_work_plan": ZIP_WORK_PLAN_SQL,
+    "classify_major_use_codes": CLASSIFY_MAJOR_USE_CODES_SQL,
+    "use_code_refresh_report": USE_CODE_REFRESH_REPORT_SQL,
+    "cut_ledger_records": CUT_LEDGER_RECORDS_SQL,
+    "decode_ledger_2m": DECODE_LEDGER_2M_SQL,
+    "decode_ledger_2s": DECODE_LEDGER_2S_SQL,
+    "decode_ledger_2p": DECODE_LEDGER_2P_SQL,
+    "ingest_treasurer_ledger": INGEST_TREASURER_LEDGER_SQL,
+    "ledger_quality_report": LEDGER_QUALITY_REPORT_SQL,
+    "levy_totals_by_area_code": LEVY_TOTALS_BY_AREA_CODE_SQL,
+    "effective_rate_by_area_code": EFFECTIVE_RATE_BY_AREA_CODE_SQL,
+    "ledger_levy_rate_check": LEDGER_LEVY_RATE_CHECK_SQL,
+    "ledger_net_tax_by_key": LEDGER_NET_TAX_BY_KEY_SQL,
+    "assessed_value_mismatch": ASSESSED_VALUE_MISMATCH_SQL,
+    "parcel_source_coverage": PARCEL_SOURCE_COVERAGE_SQL,
+    "extract_page_amounts": EXTRACT_PAGE_AMOUNTS_SQL,
+    "current_amount_per_parcel": CURRENT_AMOUNT_PER_PARCEL_SQL,
+    "stream_current_amounts": STREAM_CURRENT_AMOUNTS_SQL,
+    "fetch_run_summary": FETCH_RUN_SUMMARY_SQL,
+    "stream_dedup_fetch_log": STREAM_DEDUP_FETCH_LOG_SQL,
+    "stream_fetch_outcomes_hourly": STREAM_FETCH_OUTCOMES_HOURLY_SQL,
+    "stream_ledger_2m_ingest": STREAM_LEDGER_2M_INGEST_SQL,
+    "backfill_until_settled": BACKFILL_UNTIL_SETTLED_SQL,
+    "ingest_parcel_attributes": INGEST_PARCEL_ATTRIBUTES_SQL,
+    "collect_tax_amounts": COLLECT_TAX_AMOUNTS_SQL,
+    "consolidate_tax_amounts": CONSOLIDATE_TAX_AMOUNTS_SQL,
+    "backfill_tax_amounts": BACKFILL_TAX_AMOUNTS_SQL,
+    "reconcile_ledger_taxes": RECONCILE_LEDGER_TAXES_SQL,
+    "reconcile_by_full_key": RECONCILE_BY_FULL_KEY_SQL,
+    "reconcile_missing_as_zero": RECONCILE_MISSING_AS_ZERO_SQL,
+    "reverify_discrepancies": REVERIFY_DISCREPANCIES_SQL,
+    "split_key_reconcile_changes": SPLIT_KEY_RECONCILE_CHANGES_SQL,
+    "categorize_parcels": CATEGORIZE_PARCELS_SQL,
+    "assign_census_tracts": ASSIGN_CENSUS_TRACTS_SQL,
+    "parcel_tax_full_run": PARCEL_TAX_FULL_RUN_SQL,
+    "assign_tracts_by_distinct_tract": ASSIGN_TRACTS_BY_DISTINCT_TRACT_SQL,
+    "crosswalk_ambiguous_parcels": CROSSWALK_AMBIGUOUS_PARCELS_SQL,
+    "clean_tract_crosswalk": CLEAN_TRACT_CROSSWALK_SQL,
+    "productive_parcel_tax_per_acre": PRODUCTIVE_PARCEL_TAX_PER_ACRE_SQL,
+    "tax_per_acre_by_tract": TAX_PER_ACRE_BY_TRACT_SQL,
+    "tax_per_acre_by_zip": TAX_PER_ACRE_BY_ZIP_SQL,
+    "tax_per_acre_by_city": TAX_PER_ACRE_BY_CITY_SQL,
+    "major_category_summary": MAJOR_CATEGORY_SUMMARY_SQL,
+    "top_parcels_by_tax_per_acre": TOP_PARCELS_BY_TAX_PER_ACRE_SQL,
+    "category_tax_share_by_city": CATEGORY_TAX_SHARE_BY_CITY_SQL,
+    "vacant_land_share_by_tract": VACANT_LAND_SHARE_BY_TRACT_SQL,
+    "assessed_value_per_acre_by_tract": ASSESSED_VALUE_PER_ACRE_BY_TRACT_SQL,
+    "discrepancy_rate_by_zip": DISCREPANCY_RATE_BY_ZIP_SQL,
+}
 
 
 def statement(name: str) -> str:
