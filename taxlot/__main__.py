@@ -28,6 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run every stage and write each stage's table under --out")
     run.add_argument("--data", required=True, help="folder with the raw tables")
     run.add_argument("--out", required=True, help="shared folder for the stage tables; a rerun resumes there")
+    run.add_argument("--roll-shards", nargs="+", help="the assessor's CSV shards instead of the roll table")
+    run.add_argument("--ledger-extract", help="the treasurer's fixed-width text file instead of the ledger table")
+    run.add_argument("--parcel-dbf", help="the parcel map's .dbf attribute table instead of the attribute table")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--data", required=True)
@@ -45,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         from taxlot.plans.pipeline import ParcelTaxRun
 
-        final = ParcelTaxRun(spark, args.data, args.out).run_all()
+        final = ParcelTaxRun(
+            spark, args.data, args.out,
+            roll_shards=args.roll_shards, ledger_extract=args.ledger_extract, parcel_dbf=args.parcel_dbf,
+        ).run_all()
         print(f"final table: {args.out}/final ({final.count()} rows), CSV export: {args.out}/final_csv")
     else:
         import taxlot.jobs as jobs

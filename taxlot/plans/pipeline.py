@@ -32,6 +32,10 @@ class ParcelTaxRun:
     ``lookups`` maps a lookup run ('collect', 'backfill', 'reverify') to a
     lookup callable; by default each is answered from the logged responses
     of that run in the ``fetched_pages`` table.
+
+    Raw files may replace their tables: ``roll_shards`` (the assessor's CSV
+    shards), ``ledger_extract`` (the treasurer's fixed-width text file) and
+    ``parcel_dbf`` (the parcel map's .dbf attribute table).
     """
 
     def __init__(
@@ -41,17 +45,32 @@ class ParcelTaxRun:
         out: str,
         *,
         lookups: dict[str, Lookup] | None = None,
+        roll_shards: list[str] | None = None,
+        ledger_extract: str | None = None,
+        parcel_dbf: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.out = out.rstrip("/")
         self._lookups = lookups
+        self.roll_shards = roll_shards
+        self.ledger_extract = ledger_extract
+        self.parcel_dbf = parcel_dbf
 
     # -- plumbing -----------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
     def raw(self, name: str) -> DataFrame:
+        """A raw input: from its raw files when given, else its table in ``data_dir``."""
+        if name == tables.ROLL_ROWS and self.roll_shards:
+            return roll.read_roll_shards(self.spark, self.roll_shards)
+        if name == tables.LEDGER_LINES and self.ledger_extract:
+            return ledger.read_extract(self.spark, self.ledger_extract)
+        if name == tables.PARCEL_SHAPES and self.parcel_dbf:
+            from taxlot.sources.dbf import read_dbf
+
+            return read_dbf(self.spark, self.parcel_dbf, ["APN", "PUC", "City", "ZipCode"])
         return tables.read_table(self.spark, self.data_dir, name)
 
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:

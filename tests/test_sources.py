@@ -105,3 +105,30 @@ def test_ledger_read_from_a_text_file_equals_the_line_table(spark, data_root):
             fh.write(r["value"] + "\n")
     from_text = ledger.cut_records(ledger.read_extract(spark, path))
     assert rows_of_spark(from_text) == rows_of_spark(ledger.cut_records(lines))
+
+
+def test_pipeline_from_raw_files_equals_the_table_run(spark, data_root):
+    from compare import rows_of_spark
+
+    from taxlot.plans.pipeline import ParcelTaxRun
+    from taxlot.sources.files import sink_csv
+    from taxlot.sources.tables import read_table
+
+    data = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="taxlot-raw-", dir="/tmp")
+    roll_rows = read_table(spark, data, "roll_rows")
+    shards = []
+    for shard in (1, 2, 3):
+        sink_csv(roll_rows.where(f"shard = {shard}").drop("shard"), f"{folder}/roll{shard}")
+        shards.append(f"{folder}/roll{shard}")
+    with open(f"{folder}/extract.dat", "w", encoding="utf-8") as fh:
+        for r in read_table(spark, data, "ledger_lines").collect():
+            fh.write(r["value"] + "\n")
+    shapes = read_table(spark, data, "parcel_shapes").collect()
+    fields = [("OBJECTID", "N", 10), ("APN", "C", 12), ("PUC", "C", 6), ("City", "C", 40), ("ZipCode", "C", 10)]
+    _write_dbf(f"{folder}/parcels.dbf", fields,
+               [(r["OBJECTID"], r["APN"], r["PUC"], r["City"], r["ZipCode"]) for r in shapes])
+    from_files = ParcelTaxRun(spark, data, f"{folder}/out", roll_shards=shards,
+                              ledger_extract=f"{folder}/extract.dat", parcel_dbf=f"{folder}/parcels.dbf").run_all()
+    from_tables = ParcelTaxRun(spark, data, tempfile.mkdtemp(prefix="taxlot-tables-", dir="/tmp")).run_all()
+    assert rows_of_spark(from_files) == rows_of_spark(from_tables)
