@@ -9,6 +9,7 @@ folder is committed, and a restart collects only unfinished ZIPs.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,16 @@ from taxlot.sources.files import (
 )
 from taxlot.workspace import committed, path_exists
 
+_STAGE_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _stage_lock(path: str) -> threading.Lock:
+    """One lock per stage table, so concurrent jobs in this process build a stage once."""
+    with _LOCKS_GUARD:
+        return _STAGE_LOCKS.setdefault(path, threading.Lock())
+
+
 class ParcelTaxRun:
     """One pipeline run over the raw tables in ``data_dir``, writing under ``out``.
 
@@ -80,12 +91,13 @@ class ParcelTaxRun:
         later filters on it read only the matching folders.
         """
         path = self.path(name)
-        if not committed(self.spark, path):
-            df = build()
-            if partition_by:
-                df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-            else:
-                sink_parquet(df, path)
+        with _stage_lock(path):
+            if not committed(self.spark, path):
+                df = build()
+                if partition_by:
+                    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+                else:
+                    sink_parquet(df, path)
         df = scan_parquet(self.spark, path)
         if partition_by:
             df = df.select(*[c for c in df.columns if c != partition_by], partition_by)
@@ -137,14 +149,15 @@ class ParcelTaxRun:
         then the ZIPs are recorded as finished.
         """
         clean = self.clean_roll()
-        done = self.finished_zips()
-        if already_finished is not None:
-            done = done.unionByName(already_finished.select("situs_zip"))
-        pending = null_safe_anti_join(clean, done, "situs_zip")
-        if pending.limit(1).count() > 0:
-            rows = amounts.collect(pending, self.lookup("collect"), self.path("collect_lookups"))
-            sink_partitions(rows, self.path("collected"), "situs_zip")
-            pending.select("situs_zip").distinct().write.mode("append").parquet(self.path("collected_progress"))
+        with _stage_lock(self.path("collected")):
+            done = self.finished_zips()
+            if already_finished is not None:
+                done = done.unionByName(already_finished.select("situs_zip"))
+            pending = null_safe_anti_join(clean, done, "situs_zip")
+            if pending.limit(1).count() > 0:
+                rows = amounts.collect(pending, self.lookup("collect"), self.path("collect_lookups"))
+                sink_partitions(rows, self.path("collected"), "situs_zip")
+                pending.select("situs_zip").distinct().write.mode("append").parquet(self.path("collected_progress"))
         return self.collected()
 
     def collected(self) -> DataFrame:
@@ -212,8 +225,10 @@ class ParcelTaxRun:
     def final_csv(self) -> str:
         """Write the final table as one headered CSV file and return its folder."""
         path = self.path("final_csv")
-        if not committed(self.spark, path):
-            sink_csv(self.final(), path)
+        final = self.final()
+        with _stage_lock(path):
+            if not committed(self.spark, path):
+                sink_csv(final, path)
         return path
 
     def run_all(self) -> DataFrame:

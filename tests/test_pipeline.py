@@ -137,3 +137,27 @@ def test_exported_final_table_reads_back_as_its_text(spark, odd):
     assert rows_of_spark(exported) == rows_of_spark(as_text)
     assert exported.where(F.col("minor_category") == "Office ").count() == final.where(
         F.col("minor_category") == "Office ").count()
+
+
+def test_concurrent_jobs_build_each_stage_once(spark, data_root):
+    import threading
+
+    from taxlot.plans.pipeline import ParcelTaxRun
+
+    out = _folder("taxlot-concurrent-")
+    data = f"{data_root}/sf0.001"
+    results, errors = {}, []
+
+    def run(i):
+        try:
+            results[i] = rows_of_spark(ParcelTaxRun(spark, data, out).final())
+        except Exception as exc:
+            errors.append(repr(exc))
+
+    threads = [threading.Thread(target=run, args=(i,)) for i in range(4)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    assert not errors
+    assert len({tuple(sorted(r.items(), key=repr)) for r in results.values()}) == 1
