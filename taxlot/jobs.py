@@ -388,7 +388,8 @@ def stream_fetch_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFram
     from taxlot.streaming.jobs import run_to_end, start_hourly_outcomes
 
     out = fresh_folder(spark, "stream_hourly")
-    run_to_end(start_hourly_outcomes(_stream_of(spark, data_dir, tables.FETCHED_PAGES), f"{out}/table", f"{out}/checkpoint"))
+    pages = _stream_of(spark, data_dir, tables.FETCHED_PAGES)
+    run_to_end(start_hourly_outcomes(pages, f"{out}/table", f"{out}/checkpoint", finished=f"{out}/finished_windows"))
     return spark.read.parquet(f"{out}/table").drop("_bucket")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from taxlot.plans import fetch_log, ledger
 from taxlot.sources.upsert import upsert_by_key
+from taxlot.workspace import path_exists
 
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
@@ -106,16 +107,49 @@ def hourly_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_outcomes(pages: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+def append_finished_windows(spark: SparkSession, counts: DataFrame, finished: str, allowance: str) -> None:
+    """Append, once each, the windows that end more than ``allowance`` before the newest window.
+
+    ``counts`` is the current count table. Windows already in ``finished``
+    are skipped, so a replayed batch appends nothing twice.
+    """
+    newest = counts.agg(F.max("window_end").alias("m")).first()["m"]
+    if newest is None:
+        return
+    cutoff = F.lit(newest) - F.expr(f"INTERVAL {allowance}")
+    done = counts.where(F.col("window_end") <= cutoff)
+    if path_exists(spark, finished):
+        done = done.join(spark.read.parquet(finished).select("run", "window_start"), ["run", "window_start"], "left_anti")
+    done.write.mode("append").parquet(finished)
+
+
+def start_hourly_outcomes(
+    pages: DataFrame,
+    table: str,
+    checkpoint: str,
+    *,
+    finished: str | None = None,
+    allowance: str = "30 days",
+    available_now: bool = True,
+) -> StreamingQuery:
     """Keep per-run hourly response and failure counts in ``table`` as responses arrive.
 
     A late response updates the count of its own hour, however late it is;
-    changed windows are upserted by (run, window_start).
+    changed windows are upserted by (run, window_start), so ``table`` is
+    exact. With ``finished``, windows ending more than ``allowance`` before
+    the newest window are also appended once to that append-only table.
     """
     counts = hourly_outcomes(fetch_log.page_outcomes(pages))
+    keys = ["run", "window_start"]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        current = upsert_by_key(batch.sparkSession, batch, table, keys)
+        if finished:
+            append_finished_windows(batch.sparkSession, current, finished, allowance)
+
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_upserting(table, ["run", "window_start"]))
+        .foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -79,3 +79,22 @@ def test_hourly_stream_counts_late_rows_in_their_own_window(spark, data_root):
     got = _run_in_two_halves(spark, flat, pages.schema, streams.start_hourly_outcomes)
     expected = streams.hourly_outcomes(fetch_log.page_outcomes(pages))
     assert rows_of_spark(got.select(*expected.columns)) == rows_of_spark(expected)
+
+
+def test_finished_windows_are_appended_once_with_final_counts(spark, data_root):
+    pages = read_table(spark, f"{data_root}/sf0.001", "fetched_pages")
+    flat = _flatten(_arrivals(pages, 4), "finished")
+    out = tempfile.mkdtemp(prefix="taxlot-finished-", dir="/tmp")
+    finished = f"{out}/finished"
+
+    def start(stream, table, checkpoint, available_now=True):
+        return streams.start_hourly_outcomes(stream, table, checkpoint, finished=finished,
+                                             allowance="30 days", available_now=available_now)
+
+    exact = _run_in_two_halves(spark, flat, pages.schema, start)
+    appended = spark.read.parquet(finished).drop("_bucket")
+    keys = [(r["run"], r["window_start"]) for r in appended.collect()]
+    assert keys and len(keys) == len(set(keys))
+    newest = exact.agg(F.max("window_end")).first()[0]
+    expected = exact.where(F.col("window_end") <= F.lit(newest) - F.expr("INTERVAL 30 days"))
+    assert rows_of_spark(appended.select(*expected.columns)) == rows_of_spark(expected)
