@@ -178,9 +178,12 @@ def current_amount_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current amount per parcel across all runs, upserted into the current-amount table."""
     from taxlot.sources.upsert import upsert_by_key
 
-    outcomes = pipeline(spark, data_dir).page_outcomes()
-    table = fresh_folder(spark, "current_amounts")
-    return upsert_by_key(spark, fetch_log.current_amounts(outcomes), table, "parcel_no")
+    from taxlot.plans.pipeline import stage_lock
+
+    run = pipeline(spark, data_dir)
+    table = run.path("current_amounts")
+    with stage_lock(table):
+        return upsert_by_key(spark, fetch_log.current_amounts(run.page_outcomes()), table, "parcel_no")
 
 
 def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ _STAGE_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
 
-def _stage_lock(path: str) -> threading.Lock:
+def stage_lock(path: str) -> threading.Lock:
     """One lock per stage table, so concurrent jobs in this process build a stage once."""
     with _LOCKS_GUARD:
         return _STAGE_LOCKS.setdefault(path, threading.Lock())
@@ -91,7 +91,7 @@ class ParcelTaxRun:
         later filters on it read only the matching folders.
         """
         path = self.path(name)
-        with _stage_lock(path):
+        with stage_lock(path):
             if not committed(self.spark, path):
                 df = build()
                 if partition_by:
@@ -149,7 +149,7 @@ class ParcelTaxRun:
         then the ZIPs are recorded as finished.
         """
         clean = self.clean_roll()
-        with _stage_lock(self.path("collected")):
+        with stage_lock(self.path("collected")):
             done = self.finished_zips()
             if already_finished is not None:
                 done = done.unionByName(already_finished.select("situs_zip"))
@@ -226,7 +226,7 @@ class ParcelTaxRun:
         """Write the final table as one headered CSV file and return its folder."""
         path = self.path("final_csv")
         final = self.final()
-        with _stage_lock(path):
+        with stage_lock(path):
             if not committed(self.spark, path):
                 sink_csv(final, path)
         return path

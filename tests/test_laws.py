@@ -76,3 +76,10 @@ def test_every_coverage_row_has_a_source(spark, odd):
     rows = jobs.parcel_source_coverage(spark, odd).collect()
     assert all(r["in_roll"] or r["in_ledger"] or r["in_map"] or r["in_crosswalk"] for r in rows)
     assert Counter(r["parcel_no"] for r in rows).most_common(1)[0][1] == 1
+
+
+def test_current_amount_table_is_upserted_in_place(spark, odd):
+    first = rows_of_spark(jobs.current_amount_per_parcel(spark, odd))
+    again = jobs.current_amount_per_parcel(spark, odd)
+    assert rows_of_spark(again) == first
+    assert again.count() == again.select("parcel_no").distinct().count()
