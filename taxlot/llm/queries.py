@@ -6,17 +6,20 @@ table and returns one row per document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlot.llm.decontamination import find_contained
 from taxlot.llm.line_dedup import drop_common_lines
 from taxlot.llm.mixing import mix_sources
+from taxlot.llm.personal_data import find_personal_data
+from taxlot.llm.quality_model import score_quality
 from taxlot.llm.quality_rules import apply_quality_rules
 from taxlot.llm.sentence_dedup import drop_repeated_passages
 from taxlot.llm.similarity_join import group_similar
 from taxlot.llm.substring_dedup import drop_repeated_bytes
-from taxlot.llm.tables import read
+from taxlot.llm.tables import read, written
+from taxlot.llm.warc import read_archives, resolved_payloads, write_archives
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +83,35 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_spans").alias("n_spans"),
         F.sha2("_kept", 256).alias("kept_sha256"),
     )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload size, digest and record type of every page, as read back from its archive."""
+    archives = write_archives(read(spark, data_dir, "pages"))
+    ends = written(read_archives(archives, content=False).where("last"), "archive-records")
+    return resolved_payloads(ends).select(
+        F.col("record").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, for a third of all ids."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels."""
+    labels = read(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return score_quality(read(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of personal data in every document."""
+    return find_personal_data(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"
+    )
