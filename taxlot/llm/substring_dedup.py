@@ -26,6 +26,7 @@ from taxlot.llm.tables import attach, written
 from taxlot.llm.text import or_empty, row_keys
 
 BLOCK = 4_000_000
+NAMED_BYTES = 500_000
 HOT_BUCKET = 20_000
 _BYTE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -129,18 +130,20 @@ def _pieces(length: int, q: int):
 
 
 def _full_names(pieces: pa.Array, length: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of all strings of full length in the pieces, with piece and place."""
-    column = pieces.cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    names, size = gram_names(data, q), q
-    while size < length:
-        names, size = refine(names, size), size * 2
-    counts = np.diff(offsets) - length + 1
-    piece = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return names[offsets[piece] + place], piece, place
+    """Names of all strings of full length in the pieces, with piece and place.
+
+    Pieces are named a few at a time, as naming takes many times their bytes.
+    """
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for first, data, offsets in slices(pieces, NAMED_BYTES):
+        names, size = gram_names(data, q), q
+        while size < length:
+            names, size = refine(names, size), size * 2
+        counts = np.diff(offsets) - length + 1
+        piece = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        place = (np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+        parts.append((names[offsets[piece] + place], piece + np.int32(first), place))
+    return tuple(np.concatenate(p) for p in zip(*parts))
 
 
 def _spans(table: pa.Table, repeated: np.ndarray, piece: np.ndarray, place: np.ndarray, length: int) -> pa.RecordBatch:
