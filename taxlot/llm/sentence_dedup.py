@@ -15,7 +15,7 @@ from taxlot.llm.tables import attach, written
 from taxlot.llm.text import SPACE_RUN, SPACES, bind, lower_ascii, or_empty, row_keys
 
 # A sentence ends with its white space after . ! or ?, or at a line's end.
-SENTENCE_END = r"(?<=[.!?][\x20\x09-\x0D])(?![\x20\x09-\x0D])|(?<=\n)(?![\x20\x09-\x0D])"
+SENTENCE_END = r"(?<=[.!?][\x20\x09-\x0D]{1,4})(?![\x20\x09-\x0D])|(?<=\n)(?![\x20\x09-\x0D])"
 
 
 def _spans(sentences: Column, run: int, min_words: int) -> Column:
