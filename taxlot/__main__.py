@@ -1,7 +1,7 @@
 """Command line: run the full pipeline, or one job, over an input folder.
 
-    spark-submit -m taxlot run  --data /data/county/2023 --out /shared/taxlot/2023
-    spark-submit -m taxlot job  tax_per_acre_by_tract --data /data/county/2023 --save /shared/reports/by_tract
+    python -m taxlot run  --data /data/county/2023 --out /shared/taxlot/2023
+    python -m taxlot job  tax_per_acre_by_tract --data /data/county/2023 --save /shared/reports/by_tract
     python -m taxlot list
 """
 

@@ -18,7 +18,8 @@ from taxlot.plans import categorize, fetch_log, ledger, reconcile, reports, roll
 from taxlot.plans.pipeline import ParcelTaxRun
 from taxlot.sources import tables
 from taxlot.sources.files import scan_csv
-from taxlot.workspace import dataset_folder, fresh_folder
+from taxlot.sources.upsert import read_newest
+from taxlot.workspace import dataset_folder, finish_run, fresh_folder, unfinished_run
 
 
 def pipeline(spark: SparkSession, data_dir: str) -> ParcelTaxRun:
@@ -207,9 +208,11 @@ def ingest_parcel_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_tax_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect amounts for every ZIP not already finished, one folder per ZIP."""
-    run = ParcelTaxRun(spark, data_dir, fresh_folder(spark, "collect"))
-    finished = roll.finished_zip_values(run.raw(tables.FINISHED_ZIPS))
-    return run.collect(already_finished=finished)
+    out = unfinished_run(spark, "collect", data_dir)
+    run = ParcelTaxRun(spark, data_dir, out)
+    rows = run.collect(already_finished=roll.finished_zip_values(run.raw(tables.FINISHED_ZIPS)))
+    finish_run(spark, out)
+    return rows
 
 
 def consolidate_tax_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +275,11 @@ def export_final_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcel_tax_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stage from the raw tables to the final table, in a fresh folder."""
-    return ParcelTaxRun(spark, data_dir, fresh_folder(spark, "full_run")).run_all()
+    """Every stage from the raw tables to the final table; a stopped run goes on at its first missing stage."""
+    out = unfinished_run(spark, "full_run", data_dir)
+    final = ParcelTaxRun(spark, data_dir, out).run_all()
+    finish_run(spark, out)
+    return final
 
 
 def crosswalk_ambiguous_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,16 +361,16 @@ def audit_sample_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     from taxlot.streaming.jobs import read_stream
 
-    schema = tables.read_table(spark, data_dir, name).schema
-    return read_stream(spark, data_dir, f"{name}.parquet", schema)
+    return read_stream(spark, tables.table_path(data_dir, name), tables.read_table(spark, data_dir, name).schema)
 
 
 def stream_ledger_2m_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode main-bill records as ledger lines arrive, appending to the typed 2M table."""
     from taxlot.streaming.jobs import run_to_end, start_ledger_2m_ingest
 
-    out = fresh_folder(spark, "stream_ledger_2m")
+    out = unfinished_run(spark, "stream_ledger_2m", data_dir)
     run_to_end(start_ledger_2m_ingest(_stream_of(spark, data_dir, tables.LEDGER_LINES), f"{out}/table", f"{out}/checkpoint"))
+    finish_run(spark, out)
     return spark.read.parquet(f"{out}/table")
 
 
@@ -372,8 +378,9 @@ def stream_dedup_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged response once, as the lookup log streams in."""
     from taxlot.streaming.jobs import run_to_end, start_dedup_log
 
-    out = fresh_folder(spark, "stream_dedup")
+    out = unfinished_run(spark, "stream_dedup", data_dir)
     run_to_end(start_dedup_log(_stream_of(spark, data_dir, tables.FETCHED_PAGES), f"{out}/table", f"{out}/checkpoint"))
+    finish_run(spark, out)
     return spark.read.parquet(f"{out}/table")
 
 
@@ -381,19 +388,21 @@ def stream_current_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's current amount, kept up to date as lookup responses stream in."""
     from taxlot.streaming.jobs import run_to_end, start_current_amounts
 
-    out = fresh_folder(spark, "stream_current")
+    out = unfinished_run(spark, "stream_current", data_dir)
     run_to_end(start_current_amounts(_stream_of(spark, data_dir, tables.FETCHED_PAGES), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table").drop("_bucket")
+    finish_run(spark, out)
+    return read_newest(spark, f"{out}/table", "parcel_no")
 
 
 def stream_fetch_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses and failures per run and hour, kept up to date as the log streams in."""
     from taxlot.streaming.jobs import run_to_end, start_hourly_outcomes
 
-    out = fresh_folder(spark, "stream_hourly")
+    out = unfinished_run(spark, "stream_hourly", data_dir)
     pages = _stream_of(spark, data_dir, tables.FETCHED_PAGES)
-    run_to_end(start_hourly_outcomes(pages, f"{out}/table", f"{out}/checkpoint", finished=f"{out}/finished_windows"))
-    return spark.read.parquet(f"{out}/table").drop("_bucket")
+    run_to_end(start_hourly_outcomes(pages, f"{out}/table", f"{out}/checkpoint"))
+    finish_run(spark, out)
+    return read_newest(spark, f"{out}/table", ["run", "window_start"])
 
 
 # -- owners and models --------------------------------------------------------

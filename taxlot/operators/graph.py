@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from taxlot.sources.files import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, folder: str, max_rounds: int | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column (distinct ids); ``edges`` has ``node``
     and ``key``. Returns ``node`` and ``component``. Nodes without edges
-    are their own component.
+    are their own component. Keys of a single node link nothing and are left out.
     """
-    e = materialize(edges.select("node", "key").distinct(), f"{folder}/edges")
+    pairs = edges.select("node", "key").distinct()
+    linking = pairs.groupBy("key").count().where(F.col("count") > 1).select("key")
+    e = materialize(pairs.join(linking, "key").select("node", "key"), f"{folder}/edges")
     labels = materialize(nodes.select("node", F.col("node").alias("component")).distinct(), f"{folder}/round=0")
     k = 0
-    while max_rounds is None or k < max_rounds:
+    while True:
         k += 1
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("component").alias("key_component"))
         offered = e.join(key_min, "key").groupBy("node").agg(F.min("key_component").alias("offer"))

@@ -59,22 +59,6 @@ def top_k_per_group(
     return ranked.drop("_salt", "_r")
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than cores.
-
-    A file with a single row group is read by one task; CPU-heavy row-local
-    work after it (cutting and decoding records) would then run on one core.
-    Wide inputs (many files or row groups) are left as they are, so no
-    shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
 

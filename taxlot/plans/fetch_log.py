@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.functions.money import page_amount, page_failure
-from taxlot.operators.relational import latest_per_key, spread_if_narrow
+from taxlot.operators.relational import latest_per_key
 from taxlot.sources.files import materialize
 
 OUTCOME_COLUMNS = (
@@ -25,7 +25,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     carries a few small columns per response instead of whole pages.
     """
     amount = page_amount("body", "error")
-    rows = spread_if_narrow(pages).select(
+    rows = pages.select(
         "fetch_id", "run", "zip_batch", "parcel_no", "fetched_at", "http_status", "error", amount.alias("amount")
     ).withColumn("failure", page_failure("amount", "error"))
     return rows.dropDuplicates(["fetch_id"]).select(*OUTCOME_COLUMNS)
@@ -109,88 +109,35 @@ class ResponseLog:
         return keys.join(latest, "parcel_no")
 
 
-def settle_by_rounds(
-    parcels: DataFrame, outcomes: DataFrame, folder: str, round_limit: int = 32
-) -> DataFrame:
+def settle_by_rounds(parcels: DataFrame, outcomes: DataFrame, folder: str) -> DataFrame:
     """Retry parcels round after round until each has an amount or no responses remain.
 
     Round k consumes the next response, in (fetched_at, fetch_id) order, of
-    every parcel still without an amount. Each round's state is written to
-    ``folder`` before the next starts, so a lost executor costs at most one
-    round and lineage never grows with the number of rounds.
-
-    The number of rounds is the largest number of responses of any parcel.
-    After ``round_limit`` rounds, parcels still open are finished exactly in
-    one step: their first remaining response with an amount and the count of
-    remaining responses up to it (all of them without one), both partially
-    aggregated per parcel, so a parcel holding a large share of the log costs
-    no extra rounds. The result does not depend on ``round_limit``.
+    every parcel still without an amount, and writes what it consumed before
+    the next round starts. Only open parcels are carried on; a parcel's result
+    is the last response that it consumed.
     """
-    state = parcels.select("parcel_no").distinct().select(
-        "parcel_no",
-        F.lit(None).cast("decimal(18,2)").alias("amount"),
-        F.lit(0).alias("rounds"),
-    )
-    responses = outcomes.select("parcel_no", "fetched_at", "fetch_id", "amount")
-    state = materialize(state, f"{folder}/round=0/state")
-    pending = materialize(responses.join(state.select("parcel_no"), "parcel_no", "left_semi"), f"{folder}/round=0/pending")
+    keys = parcels.select("parcel_no").distinct()
+    columns = ("parcel_no", "fetched_at", "fetch_id", "amount")
+    pending = materialize(outcomes.select(*columns).join(keys, "parcel_no", "left_semi"), f"{folder}/pending/0")
     k = 0
     while True:
-        if k == round_limit:
-            state = _finish_open_parcels(state, pending, f"{folder}/rest")
-            break
         k += 1
-        nxt = (
-            pending.groupBy("parcel_no")
-            .agg(F.min(F.struct("fetched_at", "fetch_id", "amount")).alias("_n"))
-            .select(
-                "parcel_no",
-                F.col("_n.fetched_at").alias("_nat"),
-                F.col("_n.fetch_id").alias("_nid"),
-                F.col("_n.amount").alias("_namount"),
-            )
-        )
-        advanced = materialize(nxt, f"{folder}/round={k}/consumed")
-        if advanced.limit(1).count() == 0:
+        place = F.struct("fetched_at", "fetch_id", "amount")
+        taken = pending.groupBy("parcel_no").agg(F.min(place).alias("_n")).select("parcel_no", "_n.*")
+        consumed = materialize(taken, f"{folder}/consumed/round={k}")
+        if consumed.isEmpty():
             break
-        joined = state.join(advanced, "parcel_no", "left")
-        moved = F.col("_nid").isNotNull()
-        state = materialize(
-            joined.select(
-                "parcel_no",
-                F.when(moved, F.col("_namount")).otherwise(F.col("amount")).alias("amount"),
-                (F.col("rounds") + F.when(moved, 1).otherwise(0)).alias("rounds"),
-            ),
-            f"{folder}/round={k}/state",
-        )
-        open_ = advanced.where(F.col("_namount").isNull())
-        rest = pending.join(open_, "parcel_no").where(
-            F.struct("fetched_at", "fetch_id") > F.struct(F.col("_nat").alias("fetched_at"), F.col("_nid").alias("fetch_id"))
+        after = consumed.where(F.col("amount").isNull()).select(
+            "parcel_no", F.struct("fetched_at", "fetch_id").alias("_last")
         )
-        pending = materialize(rest.select(*responses.columns), f"{folder}/round={k}/pending")
-    return state.select("parcel_no", "amount", "rounds", F.col("amount").isNotNull().alias("settled"))
-
-
-def _finish_open_parcels(state: DataFrame, pending: DataFrame, path: str) -> DataFrame:
-    """Settle the parcels with pending responses in one step, exactly as further rounds would."""
-    first = pending.groupBy("parcel_no").agg(
-        F.min(F.when(F.col("amount").isNotNull(), F.struct("fetched_at", "fetch_id", "amount"))).alias("_first")
-    )
-    counted = (
-        pending.join(first, "parcel_no")
-        .where(
-            F.col("_first").isNull()
-            | (F.struct("fetched_at", "fetch_id") <= F.struct(F.col("_first.fetched_at"), F.col("_first.fetch_id")))
-        )
-        .groupBy("parcel_no")
-        .agg(F.count(F.lit(1)).alias("_more"), F.first(F.col("_first.amount")).alias("_amount"))
-    )
-    joined = state.join(counted, "parcel_no", "left")
-    return materialize(
-        joined.select(
-            "parcel_no",
-            F.when(F.col("_more").isNotNull(), F.col("_amount")).otherwise(F.col("amount")).alias("amount"),
-            (F.col("rounds") + F.coalesce(F.col("_more"), F.lit(0))).cast("int").alias("rounds"),
-        ),
-        path,
+        rest = pending.join(after, "parcel_no").where(F.struct("fetched_at", "fetch_id") > F.col("_last"))
+        pending = materialize(rest.select(*columns), f"{folder}/pending/{k}")
+    rounds = keys.sparkSession.read.parquet(f"{folder}/consumed")
+    last = rounds.groupBy("parcel_no").agg(F.max(F.struct("round", "amount")).alias("_l"))
+    return keys.join(last, "parcel_no", "left").select(
+        "parcel_no",
+        F.col("_l.amount").alias("amount"),
+        F.coalesce(F.col("_l.round"), F.lit(0)).cast("int").alias("rounds"),
+        F.col("_l.amount").isNotNull().alias("settled"),
     )

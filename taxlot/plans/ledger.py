@@ -17,7 +17,6 @@ from pyspark.sql.types import DecimalType
 
 from taxlot.functions.money import implied_decimal
 from taxlot.functions.text import ascii_int, ledger_parcel_key
-from taxlot.operators.relational import spread_if_narrow
 
 RECORD_WIDTH = 550
 TAG_START, TAG_LENGTH = 12, 2
@@ -164,7 +163,7 @@ def cut_records(lines: DataFrame, col: str = "value", width: int = RECORD_WIDTH)
     ``record``, ``rec_type`` (characters 12-13) and ``record_length``.
     Everything is a built-in expression, so it runs inside codegen.
     """
-    cleaned = spread_if_narrow(lines.select(F.regexp_replace(F.col(col), "[\\r\\n]", "").alias("_v")))
+    cleaned = lines.select(F.regexp_replace(F.col(col), "[\\r\\n]", "").alias("_v"))
     v = F.col("_v")
     n = F.ceil(F.length(v) / F.lit(width)).cast("int")
     starts = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))

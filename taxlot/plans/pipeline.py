@@ -25,7 +25,7 @@ from taxlot.sources.files import (
     sink_parquet,
     sink_partitions,
 )
-from taxlot.workspace import committed, path_exists
+from taxlot.workspace import committed
 
 _STAGE_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
@@ -136,7 +136,7 @@ class ParcelTaxRun:
     def finished_zips(self) -> DataFrame:
         """ZIPs (``situs_zip``, NULL included) whose collected folder is committed."""
         path = self.path("collected_progress")
-        if path_exists(self.spark, path):
+        if committed(self.spark, path):
             return scan_parquet(self.spark, path).select("situs_zip")
         return self.spark.createDataFrame([], "situs_zip string")
 
@@ -162,7 +162,8 @@ class ParcelTaxRun:
 
     def collected(self) -> DataFrame:
         """All collected folders read back as one table (folder column dropped)."""
-        if not path_exists(self.spark, self.path("collected")):
+        # Progress is recorded only after the folders it names are complete.
+        if not committed(self.spark, self.path("collected_progress")):
             return self.spark.createDataFrame([], COLLECTED_SCHEMA)
         return scan_partitioned(self.spark, self.path("collected"), COLLECTED_SCHEMA)
 

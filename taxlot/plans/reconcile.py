@@ -124,9 +124,9 @@ def reverify(
     """
     disputed_rows = verified.where(F.col("treasurer_verified") == "N")
     found = look_up_once(disputed_rows, lookup, lookups_path)
-    disputed = disputed_rows.select("parcel_no").distinct().join(found, "parcel_no", "left")
+    disputed = disputed_rows.join(found, "parcel_no", "left")
     joined = verified.join(
-        disputed.select(
+        found.select(
             "parcel_no",
             F.col("amount").alias("_new"),
             F.col("failure").alias("_failure"),

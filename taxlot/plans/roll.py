@@ -15,7 +15,7 @@ from taxlot.functions.text import (
     trimmed,
     zero_pad,
 )
-from taxlot.operators.relational import broadcast_if_small, spread_if_narrow
+from taxlot.operators.relational import broadcast_if_small
 
 # The 79 roll columns of each assessor shard, in the county's order and spelling.
 ROLL_COLUMNS: tuple[str, ...] = (
@@ -57,6 +57,7 @@ PARCEL_RECORD_TYPE = 100
 MAX_BROADCAST_ZIPS = 100_000
 SQFT_PER_ACRE = 43560
 ACRES_SCALE = 1000
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def read_roll_shards(spark, paths: list[str]) -> DataFrame:
@@ -66,9 +67,9 @@ def read_roll_shards(spark, paths: list[str]) -> DataFrame:
     columns come in another order, or carry extra columns, append correctly;
     ``shard`` numbers them 1, 2, ... in the order given.
     """
-    from taxlot.sources.files import scan_csv
+    from taxlot.sources.files import scan_raw_csv
 
-    return union_shards([scan_csv(spark, p).withColumn("shard", F.lit(i + 1)) for i, p in enumerate(paths)])
+    return union_shards([scan_raw_csv(spark, p).withColumn("shard", F.lit(i + 1)) for i, p in enumerate(paths)])
 
 
 def union_shards(shards: list[DataFrame]) -> DataFrame:
@@ -80,6 +81,11 @@ def union_shards(shards: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_digest(columns) -> Column:
+    """SHA-256 of a row's values, in which NULL equals NULL and nothing else."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def is_parcel_record(record_type: str = "RECORD_TYPE") -> Column:
     """RECORD_TYPE read as a decimal number equals 100 ('100', '0100'); NULL and text are not."""
     return F.coalesce(
@@ -94,7 +100,7 @@ def clean_roll(rows: DataFrame) -> DataFrame:
     ``parcel_no`` and ``acres_clean``; repeated rows stay. All of it is
     row-local, so the plan is one scan, one filter and one projection.
     """
-    kept = spread_if_narrow(rows).where(is_parcel_record()).where(F.col("PROPERTY_USE_CODE").isNotNull())
+    kept = rows.where(is_parcel_record()).where(F.col("PROPERTY_USE_CODE").isNotNull())
     book = zero_pad("BOOK", 3)
     map_ = zero_pad("MAP", 2)
     item = pad_if_numeric("ITEM", 3)
@@ -107,7 +113,8 @@ def clean_roll(rows: DataFrame) -> DataFrame:
         "SITUS_ZIP": code_prefix("SITUS_ZIP", 5),
     }
     cols = [changed.get(c, F.col(c)).alias(c.lower()) for c in ROLL_COLUMNS]
-    acres = F.col("ACRES").try_cast("double") / F.lit(float(SQFT_PER_ACRE)) / F.lit(float(ACRES_SCALE))
+    # Spark also reads 12D, NaN and Infinity as doubles; those are no acreage.
+    acres = F.when(F.col("ACRES").rlike(NUMBER), F.col("ACRES").try_cast("double")) / F.lit(float(SQFT_PER_ACRE)) / F.lit(float(ACRES_SCALE))
     return kept.select(
         *cols,
         code_prefix(code, 2).alias("property_use_code_major"),
@@ -138,11 +145,11 @@ def quarantine(rows: DataFrame) -> DataFrame:
 def duplicate_records(rows: DataFrame) -> DataFrame:
     """Roll records delivered more than once (all 79 columns equal, shard ignored).
 
-    Grouping on all columns treats NULL as equal to NULL. Rows are hashed to
-    the group and partially aggregated, so copies never gather in one task
-    beyond one row per distinct record.
+    Rows are grouped by a digest of all columns, in which NULL equals NULL, so
+    only the digest and the reported columns are shuffled.
     """
-    g = rows.groupBy(*ROLL_COLUMNS).agg(
+    shown = ("BOOK", "MAP", "ITEM", "RECORD_TYPE")
+    g = rows.select(row_digest(ROLL_COLUMNS).alias("_row"), *shown, "shard").groupBy("_row", *shown).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("shard").alias("shards")
     )
     return g.where(F.col("copies") > 1).select("BOOK", "MAP", "ITEM", "RECORD_TYPE", "copies", "shards")
@@ -151,8 +158,8 @@ def duplicate_records(rows: DataFrame) -> DataFrame:
 def conflicting_records(clean: DataFrame) -> DataFrame:
     """Parcels listed with at least two distinct rows, with row and owner counts."""
     cols = list(CLEAN_ROLL_VIEW)
-    keyed = clean.where(F.col("parcel_no").isNotNull()).select(*cols)
-    per_version = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    keyed = clean.where(F.col("parcel_no").isNotNull()).select(row_digest(cols).alias("_row"), "parcel_no", "owners_name")
+    per_version = keyed.groupBy("_row", "parcel_no", "owners_name").agg(F.count(F.lit(1)).alias("n"))
     per_parcel = per_version.groupBy("parcel_no").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("n").alias("row_count"),
@@ -165,10 +172,10 @@ def conflicting_records(clean: DataFrame) -> DataFrame:
 
 def owner_holdings(clean: DataFrame) -> DataFrame:
     """Parcels and acreage per owner; case and spacing never split an owner."""
-    dedup = clean_roll_view(clean).distinct()
-    owned = dedup.select(normalize_name("owners_name").alias("owner"), "parcel_no", "acres_clean").where(
+    owner = normalize_name("owners_name").alias("owner")
+    owned = clean.select(row_digest(CLEAN_ROLL_VIEW).alias("_row"), owner, "parcel_no", "acres_clean").where(
         F.col("owner").isNotNull()
-    )
+    ).distinct()
     return owned.groupBy("owner").agg(
         F.count_distinct("parcel_no").alias("parcels"), F.sum("acres_clean").alias("total_acres")
     )
@@ -184,11 +191,15 @@ def top_owners(holdings: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def approx_distinct_owners(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct owners per situs ZIP (HyperLogLog++, ~1% standard error)."""
+def approx_distinct_owners(clean: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct owners per situs ZIP.
+
+    The sketch counts exactly while an area has few owners and stays within
+    about 1% beyond.
+    """
     owner = normalize_name("owners_name")
     return clean.groupBy("situs_zip").agg(
-        F.approx_count_distinct(owner, rsd).cast("double").alias("owners_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(owner, log2_size)), F.lit(0)).cast("double").alias("owners_estimate")
     )
 
 

@@ -50,6 +50,16 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     return reader.csv(path)
 
 
+def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered CSV as delivered, every column as text, tolerating odd lines.
+
+    Short lines are filled up with NULL and long ones cut, so totals and junk
+    lines reach the filters that drop them. A record is one line, so large
+    files are read in parallel.
+    """
+    return spark.read.options(**_CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "multiLine": "false"}).csv(path)
+
+
 def sink_csv(df: DataFrame, path: str, *, single_file: bool = True) -> None:
     """Write headered CSV that reads back without loss, replacing ``path``.
 

@@ -1,34 +1,47 @@
-"""Keyed upserts into a Parquet table without a table format.
+"""Keyed upserts into a Parquet table that only ever grows.
 
-The table is split into hash buckets of its key (``_bucket=N`` folders). An
-upsert rewrites only the buckets that hold changed keys: the bucket's other
-rows are kept, the changed rows replace theirs, and the result replaces just
-those bucket folders (dynamic partition overwrite). Changed rows carry
-absolute values, so replaying an upsert after a failure gives the same table.
+Every upsert writes its rows as a version of their own
+(``version=<number>`` folders); readers take each key's newest version. An
+upsert therefore costs as much as its changes, and a crash can only leave an
+uncommitted version behind, which readers ignore and a replay replaces.
+``compact`` writes all newest rows as one base version, which later readers
+start from; older folders stay until their owner removes them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlot.workspace import path_exists
+from taxlot.workspace import child_names, committed
 
-BUCKET = "_bucket"
+VERSION = "_version"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Committed versions to read, oldest first: the newest base and what came after it."""
+    found = []
+    for name in child_names(spark, table):
+        kind, _, number = name.partition("=")
+        if kind in ("base", "version") and committed(spark, f"{table}/{name}"):
+            found.append((int(number), kind, f"{table}/{name}"))
+    base = max((n for n, kind, _ in found if kind == "base"), default=None)
+    return sorted((n, path) for n, kind, path in found if base is None or (n, kind) == (base, "base") or n > base)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this module created in this run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def read_newest(spark: SparkSession, table: str, key: str | Sequence[str]) -> DataFrame | None:
+    """The newest row of every key, or None before the first committed upsert."""
+    keys = [key] if isinstance(key, str) else list(key)
+    parts = [spark.read.parquet(path).withColumn(VERSION, F.lit(n)) for n, path in _versions(spark, table)]
+    if not parts:
+        return None
+    rows = reduce(DataFrame.unionByName, parts)
+    values = [c for c in rows.columns if c not in (*keys, VERSION)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*[c for c in rows.columns if c != VERSION])
 
 
 def upsert_by_key(
@@ -36,40 +49,21 @@ def upsert_by_key(
     changes: DataFrame,
     table: str,
     key: str | Sequence[str],
-    *,
-    buckets: int = 64,
+    version: int | None = None,
 ) -> DataFrame:
-    """Insert or replace the rows of ``changes`` by ``key`` in ``table``; return the table.
+    """Insert or replace the rows of ``changes`` by ``key`` in ``table``; return the newest rows.
 
-    ``changes`` must hold at most one row per key. The changes are staged
-    first, so the merge reads them once and never reads the folders it is
-    about to replace.
+    ``changes`` holds at most one row per key. A stream passes its batch number
+    as ``version``, so a replayed batch replaces only what it wrote before.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    cols = changes.columns
-    base = table.rstrip("/")
-    staged_changes = f"{base}_changes_{uuid.uuid4().hex[:12]}"
-    changes.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").parquet(staged_changes)
-    upd = spark.read.parquet(staged_changes)
-    if path_exists(spark, table):
-        existing = spark.read.parquet(table)
-        touched = upd.select(BUCKET).distinct()
-        kept = existing.join(F.broadcast(touched), BUCKET, "left_semi").join(
-            upd.select(*keys), keys, "left_anti"
-        )
-        merged = kept.select(*cols, BUCKET).unionByName(upd.select(*cols, BUCKET))
-        staging = f"{base}_staging_{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .hint("rebalance", BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(table)
-        )
-        _delete_own(spark, staging)
-    else:
-        upd.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
-    _delete_own(spark, staged_changes)
-    return spark.read.parquet(table).select(*cols)
+    if version is None:
+        version = max((n for n, _ in _versions(spark, table)), default=-1) + 1
+    changes.write.mode("overwrite").parquet(f"{table}/version={version}")
+    return read_newest(spark, table, key)
+
+
+def compact(spark: SparkSession, table: str, key: str | Sequence[str]) -> None:
+    """Write the newest rows as a base version that replaces all earlier ones for readers."""
+    versions = _versions(spark, table)
+    if len(versions) > 1:
+        read_newest(spark, table, key).write.mode("overwrite").parquet(f"{table}/base={versions[-1][0]}")

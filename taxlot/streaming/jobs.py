@@ -20,17 +20,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from taxlot.plans import fetch_log, ledger
-from taxlot.sources.upsert import upsert_by_key
-from taxlot.workspace import path_exists
+from taxlot.sources.upsert import read_newest, upsert_by_key
+from taxlot.workspace import is_folder
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
-                files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 200) -> DataFrame:
+    """A stream of the Parquet table at ``path``, a folder of part files or a single file.
+
+    ``files_per_batch`` bounds each micro-batch, so a backlog is worked off in
+    steps that fit the cluster.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # Spark streams folders only: watch the parent for this one name.
+    parent, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
 def ledger_2m_stream(lines: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def start_dedup_log(pages: DataFrame, table: str, checkpoint: str, *, available_
 
 def _upserting(table: str, keys: list[str]):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, table, keys)
+        upsert_by_key(batch.sparkSession, batch, table, keys, version=batch_id)
 
     return upsert
 
@@ -107,49 +112,27 @@ def hourly_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def append_finished_windows(spark: SparkSession, counts: DataFrame, finished: str, allowance: str) -> None:
-    """Append, once each, the windows that end more than ``allowance`` before the newest window.
+def finished_windows(spark: SparkSession, table: str, allowance: str = "30 days") -> DataFrame:
+    """The windows that end more than ``allowance`` before the newest one, with their newest counts.
 
-    ``counts`` is the current count table. Windows already in ``finished``
-    are skipped, so a replayed batch appends nothing twice.
+    A row that arrives even later appends a new version of its window, so it is
+    counted here too.
     """
-    newest = counts.agg(F.max("window_end").alias("m")).first()["m"]
-    if newest is None:
-        return
-    cutoff = F.lit(newest) - F.expr(f"INTERVAL {allowance}")
-    done = counts.where(F.col("window_end") <= cutoff)
-    if path_exists(spark, finished):
-        done = done.join(spark.read.parquet(finished).select("run", "window_start"), ["run", "window_start"], "left_anti")
-    done.write.mode("append").parquet(finished)
-
-
-def start_hourly_outcomes(
-    pages: DataFrame,
-    table: str,
-    checkpoint: str,
-    *,
-    finished: str | None = None,
-    allowance: str = "30 days",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep per-run hourly response and failure counts in ``table`` as responses arrive.
+    counts = read_newest(spark, table, ["run", "window_start"])
+    newest = counts.agg((F.max("window_end") - F.expr(f"INTERVAL {allowance}")).alias("_until"))
+    return counts.join(F.broadcast(newest), F.col("window_end") <= F.col("_until")).drop("_until")
 
-    A late response updates the count of its own hour, however late it is;
-    changed windows are upserted by (run, window_start), so ``table`` is
-    exact. With ``finished``, windows ending more than ``allowance`` before
-    the newest window are also appended once to that append-only table.
-    """
-    counts = hourly_outcomes(fetch_log.page_outcomes(pages))
-    keys = ["run", "window_start"]
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        current = upsert_by_key(batch.sparkSession, batch, table, keys)
-        if finished:
-            append_finished_windows(batch.sparkSession, current, finished, allowance)
+def start_hourly_outcomes(pages: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Keep per-run hourly response and failure counts in ``table`` as responses arrive.
 
+    A late response updates the count of its own hour, however late it is:
+    each batch appends a new version of the windows it changed.
+    """
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
+        hourly_outcomes(fetch_log.page_outcomes(pages))
+        .writeStream.outputMode("update")
+        .foreachBatch(_upserting(table, ["run", "window_start"]))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from taxlot.sources.tables import RAW_TABLES
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -51,11 +53,43 @@ def session_folder(spark: SparkSession, *parts: str) -> str:
 def dataset_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder where pipeline stages over ``data_dir`` are materialised.
 
-    One folder per input folder and application, so reports over the same
-    inputs reuse the stage tables instead of recomputing the pipeline.
+    One folder per state of the inputs and application: reports over the same
+    inputs reuse the stage tables, and changed inputs get new ones.
+    """
+    return session_folder(spark, "datasets", fingerprint(spark, data_dir))
+
+
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the input folder's path and its raw tables' files, sizes and modification times."""
+    fs, root = _file_system(spark, data_dir.rstrip("/"))
+    state = [data_dir.rstrip("/")]
+    for name in RAW_TABLES:
+        table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
+        if fs.exists(table):
+            files = fs.listFiles(table, True)
+            while files.hasNext():
+                f = files.next()
+                state.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(state)).encode()).hexdigest()[:12]
+
+
+def unfinished_run(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of the last run of ``job`` over these inputs that did not finish, or a new one.
+
+    It lies under the shared folder, whatever the application, so a run that
+    was stopped goes on where it left off. ``finish_run`` marks it as done.
     """
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return session_folder(spark, "datasets", digest)
+    root = f"{shared_root(spark)}/taxlot/jobs/{job}-{fingerprint(spark, data_dir)}"
+    k = 0
+    while path_exists(spark, f"{root}/{k}/_FINISHED"):
+        k += 1
+    return f"{root}/{k}"
+
+
+def finish_run(spark: SparkSession, folder: str) -> None:
+    """Mark a run as finished, so the next one starts afresh."""
+    fs, path = _file_system(spark, f"{folder}/_FINISHED")
+    fs.create(path, True).close()
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -65,10 +99,25 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system Spark uses."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder; none if it does not exist."""
+    fs, p = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def committed(spark: SparkSession, path: str) -> bool:

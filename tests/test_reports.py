@@ -126,7 +126,7 @@ def test_settling_rounds_persist_each_round(spark, data_root):
     run = jobs.pipeline(spark, f"{data_root}/sf0.001")
     folder = tempfile.mkdtemp(prefix="taxlot-rounds-", dir="/tmp")
     out = fetch_log.settle_by_rounds(run.clean_roll().select("parcel_no"), run.page_outcomes(), folder).collect()
-    rounds = sorted(d for d in os.listdir(folder) if d.startswith("round="))
+    rounds = sorted(d for d in os.listdir(f"{folder}/consumed") if d.startswith("round="))
     assert len(rounds) >= max(r["rounds"] for r in out) + 1
     assert all(r["settled"] == (r["amount"] is not None) for r in out)
 
@@ -149,15 +149,15 @@ def test_components_of_a_long_chain(spark):
     assert len([d for d in os.listdir(folder) if d.startswith("round=")]) < 40
 
 
-def test_settling_is_the_same_whatever_the_round_limit(spark, sf001):
-    from compare import rows_of_spark
+def test_every_retry_round_is_written(spark):
+    import os
 
     from taxlot.plans import fetch_log
 
-    run = jobs.pipeline(spark, sf001)
-    results = []
-    for limit in (0, 1, 2, 32):
-        folder = tempfile.mkdtemp(prefix="taxlot-limit-", dir="/tmp")
-        results.append(rows_of_spark(fetch_log.settle_by_rounds(
-            run.clean_roll().select("parcel_no"), run.page_outcomes(), folder, round_limit=limit)))
-    assert all(r == results[0] for r in results)
+    parcels = spark.createDataFrame([("hot",), ("none",), ("once",)], "parcel_no string")
+    log = [("hot", i, i, "5.00" if i == 39 else None) for i in range(45)] + [("once", 0, 99, "1.00")]
+    outcomes = spark.createDataFrame(log, "parcel_no string, fetched_at long, fetch_id long, amount string")
+    folder = tempfile.mkdtemp(prefix="taxlot-rounds-", dir="/tmp")
+    got = {r["parcel_no"]: (r["amount"], r["rounds"], r["settled"]) for r in fetch_log.settle_by_rounds(parcels, outcomes, folder).collect()}
+    assert got == {"hot": ("5.00", 40, True), "none": (None, 0, False), "once": ("1.00", 1, True)}
+    assert {f"round={k}" for k in range(1, 41)} <= set(os.listdir(f"{folder}/consumed"))

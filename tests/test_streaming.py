@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import shutil
 import tempfile
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxlot.plans import fetch_log, ledger
 from taxlot.sources.tables import read_table
+from taxlot.sources.upsert import read_newest
 from taxlot.streaming import jobs as streams
 
 
@@ -28,17 +30,17 @@ def _arrivals(table, n_files):
     return folder
 
 
-def _run_in_two_halves(spark, folder, schema, start):
+def _run_in_two_halves(spark, folder, schema, start, key=None):
     out = tempfile.mkdtemp(prefix="taxlot-stream-", dir="/tmp")
     table, checkpoint = f"{out}/table", f"{out}/checkpoint"
-    first = streams.read_stream(spark, folder, "*.parquet", schema, files_per_batch=1)
+    first = streams.read_stream(spark, folder, schema, files_per_batch=1)
     q = start(first, table, checkpoint, available_now=False)
     q.processAllAvailable()
     q.stop()
     # Restart from the saved progress; everything already committed is skipped.
-    again = streams.read_stream(spark, folder, "*.parquet", schema, files_per_batch=1)
+    again = streams.read_stream(spark, folder, schema, files_per_batch=1)
     streams.run_to_end(start(again, table, checkpoint))
-    return spark.read.parquet(table).drop("_bucket")
+    return read_newest(spark, table, key) if key else spark.read.parquet(table)
 
 
 def _flatten(folder, name):
@@ -60,7 +62,7 @@ def test_ledger_stream_equals_batch_decode(spark, data_root):
 def test_current_amount_stream_equals_batch(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.001", "fetched_pages")
     flat = _flatten(_arrivals(pages, 5), "pages")
-    got = _run_in_two_halves(spark, flat, pages.schema, streams.start_current_amounts)
+    got = _run_in_two_halves(spark, flat, pages.schema, streams.start_current_amounts, "parcel_no")
     expected = fetch_log.current_amounts(fetch_log.page_outcomes(pages))
     assert rows_of_spark(got.select(*expected.columns)) == rows_of_spark(expected)
 
@@ -76,25 +78,27 @@ def test_dedup_stream_emits_each_response_once(spark, data_root):
 def test_hourly_stream_counts_late_rows_in_their_own_window(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.001", "fetched_pages")
     flat = _flatten(_arrivals(pages, 4), "hourly")
-    got = _run_in_two_halves(spark, flat, pages.schema, streams.start_hourly_outcomes)
+    got = _run_in_two_halves(spark, flat, pages.schema, streams.start_hourly_outcomes, ["run", "window_start"])
     expected = streams.hourly_outcomes(fetch_log.page_outcomes(pages))
     assert rows_of_spark(got.select(*expected.columns)) == rows_of_spark(expected)
 
 
-def test_finished_windows_are_appended_once_with_final_counts(spark, data_root):
-    pages = read_table(spark, f"{data_root}/sf0.001", "fetched_pages")
-    flat = _flatten(_arrivals(pages, 4), "finished")
+def test_a_row_far_too_late_reaches_the_finished_windows(spark):
+    """The responses are made up for the test."""
+    schema = (
+        "fetch_id long, run string, zip_batch string, parcel_no string, fetched_at timestamp, "
+        "http_status int, body string, error string"
+    )
+    at = lambda day: datetime.datetime(2024, 1, 1, 10) + datetime.timedelta(days=day)
+    row = lambda i, day: (i, "collect", "1", f"p{i}", at(day), 200, "$1.00", None)
+    folder = tempfile.mkdtemp(prefix="taxlot-late-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="taxlot-finished-", dir="/tmp")
-    finished = f"{out}/finished"
-
-    def start(stream, table, checkpoint, available_now=True):
-        return streams.start_hourly_outcomes(stream, table, checkpoint, finished=finished,
-                                             allowance="30 days", available_now=available_now)
-
-    exact = _run_in_two_halves(spark, flat, pages.schema, start)
-    appended = spark.read.parquet(finished).drop("_bucket")
-    keys = [(r["run"], r["window_start"]) for r in appended.collect()]
-    assert keys and len(keys) == len(set(keys))
-    newest = exact.agg(F.max("window_end")).first()[0]
-    expected = exact.where(F.col("window_end") <= F.lit(newest) - F.expr("INTERVAL 30 days"))
-    assert rows_of_spark(appended.select(*expected.columns)) == rows_of_spark(expected)
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = streams.read_stream(spark, folder, spark.read.parquet(folder).schema)
+        streams.run_to_end(streams.start_hourly_outcomes(stream, f"{out}/table", f"{out}/checkpoint"))
+        return [r["responses"] for r in streams.finished_windows(spark, f"{out}/table").collect()]
+
+    assert arrive(row(1, 0), row(2, 60)) == [1]
+    assert arrive(row(3, 0)) == [2]
