@@ -70,7 +70,7 @@ class QualityModel:
     bias: float
 
     def features(self, x: np.ndarray) -> np.ndarray:
-        return np.concatenate([(x[:, [k]] > e[None, :]).astype(float) for k, e in enumerate(self.edges)], axis=1)
+        return np.concatenate([(x[:, [k]] > e[None, :]).astype(np.float32) for k, e in enumerate(self.edges)], axis=1)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(x) @ self.weights + self.bias, -30, 30)))
@@ -90,14 +90,15 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
     moments = [np.zeros(len(w) + 1), np.zeros(len(w) + 1)]
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for t in range(1, steps + 1):
-        zp, zu = p @ w + b, u @ w + b
+        narrow = w.astype(np.float32)
+        zp, zu = p @ narrow + b, u @ narrow + b
         bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
         bad_p, bad_u = -prior * sigmoid(zp) / len(p), sigmoid(zu) / len(u)
         if bad_risk >= 0:
             gp, gu = bad_p - prior * sigmoid(-zp) / len(p), bad_u
         else:
             gp, gu = -bad_p, -bad_u
-        g = np.concatenate([p.T @ gp + u.T @ gu + decay * w, [gp.sum() + gu.sum()]])
+        g = np.concatenate([gp.astype(np.float32) @ p + gu.astype(np.float32) @ u + decay * w, [gp.sum() + gu.sum()]])
         moments[0] = 0.9 * moments[0] + 0.1 * g
         moments[1] = 0.999 * moments[1] + 0.001 * g * g
         step = rate * (moments[0] / (1 - 0.9**t)) / (np.sqrt(moments[1] / (1 - 0.999**t)) + 1e-8)
@@ -138,9 +139,11 @@ def score_quality(
     measures = written(texts.mapInArrow(_measures, f"_k1 long, _k2 long, _id {id_type}, {columns}"), "text-measures")
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     good = measures.join(known.where("_label = 1").select("_id").distinct(), "_id", "left_semi")
-    drawn = lambda df: np.array(
-        [tuple(r) for r in df.orderBy(F.xxhash64("_k1", F.lit("sample")), "_k2").limit(sample).select(*MEASURES).collect()]
-    ).reshape(-1, len(MEASURES))
+
+    def drawn(df: DataFrame) -> np.ndarray:
+        table = df.orderBy(F.xxhash64("_k1", F.lit("sample")), "_k2").limit(sample).select(*MEASURES).toArrow()
+        return np.stack([c.to_numpy() for c in table.columns], axis=1)
+
     trusted = drawn(good)
     if not len(trusted):
         return measures.select(F.col("_id").alias(id_col), "_k1", "_k2", F.lit(1.0).alias("score"))
