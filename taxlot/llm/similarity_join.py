@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +67,55 @@ def _sketch(size: int, percent: int, whole: bool):
     return run
 
 
+def _look_up(counts: Broadcast):
+    """Each set's hashes that ``counts`` (sorted hashes, their counts) knows, rarest first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, df = counts.value
+        for batch in batches:
+            lists = batch.column("_hashes")
+            values = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            hit = np.flatnonzero(known[place] == values)
+            values, owner, often = values[hit], owner[hit], df[place[hit]]
+            order = np.lexsort((values, often, owner))
+            found = np.bincount(owner, minlength=len(lists))
+            pairs = pa.StructArray.from_arrays([pa.array(often[order]), pa.array(values[order])], ["df", "h"])
+            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found)]).astype(np.int32)), pairs)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_node"), batch.column("_n"), pa.array(found.astype(np.int64)), rare], ["_node", "_n", "_found", "_rare"]
+            )
+
+    return run
+
+
+def _counts(sets: DataFrame) -> DataFrame:
+    """The hashes ``_h`` found in more than one set, and in how many (``_df``)."""
+    hashes = sets.select(F.explode("_hashes").alias("_h"))
+    return hashes.groupBy("_h").agg(F.count("*").alias("_df")).where(F.col("_df") > 1)
+
+
+def _shared(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """How many of each set's hashes are in ``counts`` (``_found``), and which, rarest first (``_rare``).
+
+    Up to ``NARROW_ROWS`` hashes are sent to all tasks as two plain arrays, so
+    the sets stay where they are; beyond that both sides are shuffled.
+    """
+    if 0 < counts.limit(NARROW_ROWS + 1).count() <= NARROW_ROWS:
+        table = counts.select("_h", "_df").toArrow()
+        known, df = table["_h"].to_numpy(), table["_df"].to_numpy()
+        del table
+        order = np.argsort(known)
+        spread = sets.sparkSession.sparkContext.broadcast((known[order], df[order]))
+        return sets.select("_node", "_n", "_hashes").mapInArrow(
+            _look_up(spread), "_node long, _n long, _found long, _rare array<struct<df: long, h: long>>"
+        )
+    rare = F.array_sort(F.collect_list(F.struct(F.col("_df").alias("df"), F.col("_h").alias("h"))))
+    entries = sets.select("_node", "_n", F.explode("_hashes").alias("_h"))
+    return entries.join(counts, "_h").groupBy("_node", "_n").agg(F.count("*").alias("_found"), rare.alias("_rare"))
+
+
 def needed(n: Column, percent: int) -> Column:
     """Hashes that a set of size n shares with any partner, at least."""
     return F.ceil(n * percent / 100).cast("long")
@@ -157,27 +207,18 @@ def group_similar(
 
     # Sets with enough of their smallest hashes in other sets.
     sketches = written(texts.mapInArrow(_sketch(shingle_words, percent, whole=False), schema), "set-sketches")
-    entries = sketches.select("_node", "_n", F.explode("_hashes").alias("_h"))
-    shared = written(entries.groupBy("_h").agg(F.count("*").alias("_df")).where(F.col("_df") > 1).select("_h"), "shared-hashes")
+    shared = written(_counts(sketches), "shared-hashes")
     alive = written(
-        attach(entries, shared, ["_h"], "left_semi", NARROW_ROWS)
-        .groupBy("_node", "_n")
-        .count()
-        .where(F.col("count") >= 1 + F.floor(needed(F.col("_n"), percent) / 8))
-        .select("_node"),
+        _shared(sketches, shared).where(F.col("_found") >= 1 + F.floor(needed(F.col("_n"), percent) / 8)).select("_node"),
         "sets-in-question",
     )
 
     # Sets that share enough over all their hashes, rarest first.
     sets = written(attach(texts, alive, ["_node"], "left_semi").mapInArrow(_sketch(shingle_words, percent, whole=True), schema), "full-sets")
-    full = sets.select("_node", "_n", F.explode("_hashes").alias("_h"))
-    df = written(full.groupBy("_h").agg(F.count("*").alias("_df")).where(F.col("_df") > 1), "hash-counts")
     need = needed(F.col("_n"), percent)
     ranked = written(
-        attach(full, df, ["_h"], "inner", NARROW_ROWS)
-        .groupBy("_node", "_n")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_df").alias("df"), F.col("_h").alias("h")))).alias("_rare"))
-        .where(F.size("_rare") >= need)
+        _shared(sets, written(_counts(sets), "hash-counts"))
+        .where(F.col("_found") >= need)
         # Hashes of no other set come first in the order and find nobody.
         .withColumn("_single", F.size("_rare") - need + 1)
         .withColumn("_rare", F.slice("_rare", 1, (F.col("_single") + 1).cast("int"))),

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from taxlot.llm import similarity_join
 from taxlot.llm.decontamination import drop_contaminated, find_contained
 from taxlot.llm.line_dedup import drop_common_lines
 from taxlot.llm.mixing import mix_sources
@@ -76,7 +77,9 @@ def test_lines_of_many_documents_go(docs, texts):
         assert (r.text, r._lines, r._dropped, r.path) == ("\n".join(kept), len(lines), len(lines) - len(kept), "p")
 
 
-def test_similar_documents_share_a_component(docs, texts):
+@pytest.mark.parametrize("narrow_rows", [0, similarity_join.NARROW_ROWS])
+def test_similar_documents_share_a_component(docs, texts, monkeypatch, narrow_rows):
+    monkeypatch.setattr(similarity_join, "NARROW_ROWS", narrow_rows)
     sets = {i: shingles(t) for i, t in texts.items()}
     parent = {i: i for i in sets}
 
