@@ -26,6 +26,7 @@ from taxlot.llm.tables import attach, written
 from taxlot.llm.text import or_empty, row_keys
 
 BLOCK = 4_000_000
+HELD_BYTES = 1_500_000
 NAMED_BYTES = 500_000
 HOT_BUCKET = 20_000
 _BYTE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -160,7 +161,7 @@ def _spans(table: pa.Table, repeated: np.ndarray, piece: np.ndarray, place: np.n
 
 
 def _refine_buckets(length: int, q: int):
-    """Refine rows sorted by bucket; whole buckets are held until a block is full."""
+    """Refine rows sorted by bucket; whole buckets are held up to ``HELD_BYTES``."""
 
     def solve(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts).combine_chunks()
@@ -175,11 +176,9 @@ def _refine_buckets(length: int, q: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(first, 2000) for whole in batches for first in range(0, whole.num_rows, 2000)):
             gram = batch.column("_gram").to_numpy()
-            if held and size > BLOCK:
+            if held and size > HELD_BYTES:
                 # Everything up to the last bucket that this batch does not continue is complete.
                 cut = int(np.searchsorted(gram, held[-1].column("_gram")[-1].as_py(), side="right"))
                 held.append(batch.slice(0, cut))
