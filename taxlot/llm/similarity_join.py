@@ -12,7 +12,8 @@ The join is exact and never forms all pairs of a group of copies:
    which also hold the smaller sets in reach. The size that divides small from
    large is the one with the least estimated cost.
 4. Each subset or list first compares its members with a few pivots. Only
-   members of components that are still separate are then compared in pairs.
+   members of components that are still separate are then compared in pairs,
+   and only where their places in the order leave enough hashes to share.
 
 Every link is verified on the full sets.
 """
@@ -141,17 +142,23 @@ def size_boundary(sets: DataFrame) -> int:
 
 
 def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """The subsets of small sets and the list entries of large sets and those in reach."""
+    """The subsets of small sets and the list entries of large sets and those in reach.
+
+    ``_room`` is the most that the set can share with one whose first common
+    hashes with it are these.
+    """
     rare = F.transform("_rare", lambda x: x["h"])
     single = F.slice(rare, 1, F.col("_single").cast("int"))
     more = F.slice(rare, 1, (F.col("_single") + 1).cast("int"))
+    entry = lambda sig, before: F.struct(sig.alias("s"), (F.col("_found") - before).alias("r"))
     pairs = F.flatten(
-        F.transform(more, lambda a, i: F.transform(F.slice(more, i + 2, F.size(more)), lambda b: F.xxhash64(a, b)))
+        F.transform(more, lambda a, i: F.transform(F.slice(more, i + 2, F.size(more)), lambda b, j: entry(F.xxhash64(a, b), i + j)))
     )
-    nothing = F.array().cast("array<bigint>")
-    lists = F.when((F.col("_n") * 100 >= boundary * percent) | (F.col("_n") == 1), single).otherwise(nothing)
+    nothing = F.array().cast("array<struct<s: bigint, r: bigint>>")
+    lists = F.when((F.col("_n") * 100 >= boundary * percent) | (F.col("_n") == 1), F.transform(single, entry)).otherwise(nothing)
     subsets = F.when((F.col("_n") < boundary) & (F.col("_n") > 1), pairs).otherwise(nothing)
-    return sets.select("_node", "_n", F.explode(F.concat(lists, subsets)).alias("_sig"))
+    found = sets.select("_node", "_n", F.explode(F.concat(lists, subsets)).alias("_e"))
+    return found.select("_node", "_n", F.col("_e.s").alias("_sig"), F.col("_e.r").alias("_room"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,8 +247,9 @@ def group_similar(
     placed = signatures.join(comp, "_node", "left").withColumn("_comp", F.coalesce("_comp", "_node"))
     split = placed.groupBy("_sig").agg(F.min("_comp").alias("_lo"), F.max("_comp").alias("_hi")).where("_lo < _hi").select("_sig")
     left = written(placed.join(split, "_sig"), "open-signatures")
-    other = left.select("_sig", *[F.col(c).alias(f"{c}2") for c in ("_node", "_n", "_comp")])
-    across = left.join(other, "_sig").where((F.col("_comp") < F.col("_comp2")) & _in_reach(F.col("_n"), F.col("_n2"), percent))
+    other = left.select("_sig", *[F.col(c).alias(f"{c}2") for c in ("_node", "_n", "_comp", "_room")])
+    enough = (100 + percent) * F.least("_room", "_room2") >= percent * (F.col("_n") + F.col("_n2"))
+    across = left.join(other, "_sig").where((F.col("_comp") < F.col("_comp2")) & enough)
     across = across.select(F.least("_node", "_node2").alias("_a"), F.greatest("_node", "_node2").alias("_b"))
     joined = written(_links(across, sets, percent), "cross-links")
     comp = _components(links.unionByName(joined))
