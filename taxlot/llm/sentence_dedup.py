@@ -15,7 +15,8 @@ from taxlot.llm.tables import attach, written
 from taxlot.llm.text import SPACE_RUN, SPACES, bind, lower_ascii, or_empty, row_keys
 
 # A sentence ends with its white space after . ! or ?, or at a line's end.
-SENTENCE_END = r"(?<=[.!?][\x20\x09-\x0D]{1,4})(?![\x20\x09-\x0D])|(?<=\n)(?![\x20\x09-\x0D])"
+# Both need white space before and none after, so that is tested first.
+SENTENCE_END = r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])(?:(?<=\n)|(?<=[.!?][\x20\x09-\x0D]{1,4}))"
 
 
 def _spans(sentences: Column, run: int, min_words: int) -> Column:
@@ -76,15 +77,23 @@ def drop_repeated_passages(
     known = places.join(first, ["_h1", "_h2"]).select("_k1", "_k2", "_pos", (here != F.col("_first")).alias("_later"))
     marks = covered(known, "_in").join(covered(known.where("_later"), "_gone"), ["_k1", "_k2"], "left")
     joined = attach(keyed, written(marks, "repeated-sentences"), ["_k1", "_k2"])
-    kept = F.transform(
-        F.array(sentences),
-        lambda s: F.transform(F.array_except(F.sequence(F.lit(0), F.size(s) - 1), F.col("_gone")), lambda i: F.get(s, i)),
-    )[0]
-    within = lambda c: F.coalesce(F.size(F.filter(c, lambda p: p < F.size(sentences))), F.lit(0)).cast("long")
-    return joined.select(
-        *[c for c in docs.columns if c != text_col],
-        F.when(F.col("_gone").isNull(), or_empty(text_col)).otherwise(F.array_join(kept, "")).alias(text_col),
-        F.size(sentences).cast("long").alias("_sentences"),
-        within(F.col("_in")).alias("_repeated"),
-        within(F.col("_gone")).alias("_removed"),
-    ).select(*docs.columns, "_sentences", "_repeated", "_removed")
+
+    def cut(s: Column) -> Column:
+        def result(n: Column) -> Column:
+            within = lambda c: F.coalesce(F.size(F.filter(c, lambda p: p < n)), F.lit(0)).cast("long")
+            kept = F.transform(F.array_except(F.sequence(F.lit(0), n - 1), F.col("_gone")), lambda i: F.get(s, i))
+            return F.struct(
+                F.when(F.col("_gone").isNull(), or_empty(text_col)).otherwise(F.array_join(kept, "")).alias("text"),
+                n.cast("long").alias("sentences"),
+                within(F.col("_in")).alias("repeated"),
+                within(F.col("_gone")).alias("removed"),
+            )
+
+        return bind(F.size(s), result)
+
+    return joined.withColumn("_cut", F.explode(F.array(bind(sentences, cut)))).select(
+        *[F.col("_cut.text").alias(text_col) if c == text_col else F.col(c) for c in docs.columns],
+        F.col("_cut.sentences").alias("_sentences"),
+        F.col("_cut.repeated").alias("_repeated"),
+        F.col("_cut.removed").alias("_removed"),
+    )
