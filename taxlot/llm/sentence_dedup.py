@@ -15,8 +15,8 @@ from taxlot.llm.tables import attach, written
 from taxlot.llm.text import SPACE_RUN, SPACES, bind, lower_ascii, or_empty, row_keys
 
 # A sentence ends with its white space after . ! or ?, or at a line's end.
-# Both need white space before and none after, so that is tested first.
-SENTENCE_END = r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])(?:(?<=\n)|(?<=[.!?][\x20\x09-\x0D]{1,4}))"
+# Both need white space before and a word after, so that is tested first.
+SENTENCE_END = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])(?:(?<=\n)|(?<=[.!?][\x20\x09-\x0D]{1,4}))"
 
 
 def _spans(sentences: Column, run: int, min_words: int) -> Column:

@@ -117,6 +117,15 @@ def test_repeated_passages_keep_their_first_copy(docs, texts):
     assert all(kept[i].text == texts[i] for i in range(4, 40)) and kept[75].text == ""
 
 
+def test_passage_counts_are_exact(spark):
+    own = lambda d, n: [f"Sentence {i} of text {d} stands alone. " for i in range(n)]
+    shared = [f"This shared line {i} is in many texts. " for i in range(4)]
+    rows = [(1, "".join(own(1, 3) + shared)), (2, "".join(own(2, 9) + shared + own(3, 2))), (3, "".join(shared)), (4, "".join(own(4, 5))), (5, None)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r._repeated, r._removed) for r in found} == {1: (4, 0), 2: (4, 4), 3: (4, 4), 4: (0, 0), 5: (0, 0)}
+    assert {r.doc_id: r.text for r in found}[2] == "".join(own(2, 9) + own(3, 2))
+
+
 def test_items_are_found_inside_documents(spark, docs, texts):
     words = texts[5].split()
     edited = [*words[10:24], "changed", *words[25:40]]
