@@ -2,13 +2,14 @@
 
 Fixed base rules reject documents that are too short or repeat themselves.
 Further rules compare a share (symbols, exclamation marks, repeated words,
-repeated lines) with a cutoff. The cutoffs come from labelled good documents
-of the same stratum: a cutoff counts as safe when an exact binomial bound
-shows that it rejects at most the allowed share of good documents. The allowed
-share is divided among the rules, and the error probability of the bound among
-all strata and rules, so all limits hold together. Cutoffs are tried from the
-laxest on and the first unsafe one ends the search, which needs no further
-correction.
+repeated lines) with a cutoff. All cutoffs of a stratum are tightened together,
+one small step after another in a fixed order. Labelled good documents of the
+stratum show how far this is safe: an exact binomial bound on those that any of
+the rules rejects must stay within the allowed share. The first unsafe step ends
+the search, so its steps need no correction. Two orders are tried, one for texts
+where symbols are normal and one for texts where repetition is; the order that
+gets further holds. The error probability is divided among the orders and the
+strata that have enough labels to pass at all, so all limits hold together.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from taxlot.llm.text import SPACES, bind, or_empty, words
 RULES = ("symbol_share", "exclaim_share", "repeat_share", "dup_line_share")
 SYMBOLS = r"[#*$%&|<>]"
 STEPS = 20
+# Rules in one group are tightened in turns, from STEPS - 1 down to 1, before the next group.
+ORDERS = ((RULES[:2], RULES[2:]), (RULES[2:], RULES[:2]))
+NEVER = len(RULES) * (STEPS - 1)
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -121,30 +125,43 @@ def most_rejections(n: Column, share: float, log_error: Column) -> Column:
     return F.aggregate(ks, start, step)["k"]
 
 
-def certified_cutoffs(good: DataFrame, max_false_rejection: float, error: float) -> DataFrame:
-    """The strictest safe cutoff of each stratum and rule, from good documents.
+def first_rejection(order: tuple[tuple[str, ...], ...]) -> Column:
+    """The place in an order where tightening first rejects a document, or ``NEVER``."""
+    places, start = [], 0
+    for group in order:
+        for i, rule in enumerate(group):
+            places.append(F.when(F.col(rule) > 1, start + i + len(group) * (STEPS - F.least(F.col(rule), F.lit(STEPS)))))
+        start += len(group) * (STEPS - 1)
+    return F.coalesce(F.least(*places), F.lit(NEVER))
 
-    Returns ``_stratum`` and one column per rule; NULL where no cutoff is safe,
-    for example with too few labels.
+
+def certified_limits(good: DataFrame, max_false_rejection: float, error: float) -> DataFrame:
+    """How far each stratum's cutoffs can be tightened safely, from good documents.
+
+    Returns ``_stratum``, ``_order`` (a position in ``ORDERS``) and ``_end``,
+    the first unsafe place in that order; 0 where no place is safe, for example
+    with too few labels.
     """
-    long = good.select("_stratum", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES])).alias("x"))
-    bins = long.groupBy("_stratum", "x.rule", "x.step").agg(F.count("*").alias("n"))
-    # Candidates: reject above step c, for c from STEPS - 1 down to 1.
-    sizes = bins.groupBy("_stratum", "rule").agg(
-        F.sum("n").alias("total"),
-        *[F.sum(F.when(F.col("step") > c, F.col("n")).otherwise(0)).alias(f"over{c}") for c in range(1, STEPS)],
+    places = good.select("_stratum", F.posexplode(F.array(*[first_rejection(o) for o in ORDERS])).alias("_order", "_place"))
+    bins = places.groupBy("_stratum", "_order", "_place").agg(F.count("*").alias("n"))
+    sizes = bins.groupBy("_stratum", "_order").agg(
+        F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct(F.col("_place").alias("place"), "n"))).alias("_bins")
     )
-    tests = F.count("*").over(Window.partitionBy())
+    able = F.col("total") * F.lit(math.log1p(-max_false_rejection)) <= F.lit(math.log(error / len(ORDERS)))
+    tests = F.greatest(F.sum(able.cast("int")).over(Window.partitionBy()), F.lit(1))
     bounded = sizes.withColumn("_error", F.log(F.lit(error) / tests)).withColumn(
-        "_k", most_rejections(F.col("total"), max_false_rejection / len(RULES), F.col("_error"))
-    )
-    cutoff = F.coalesce(*[F.when(F.col(f"over{c}") <= F.col("_k"), F.lit(c)) for c in range(1, STEPS)])
-    return (
-        bounded.select("_stratum", "rule", cutoff.alias("cutoff"))
-        .groupBy("_stratum")
-        .agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"_cut_{r}") for r in RULES])
+        "_k", most_rejections(F.col("total"), max_false_rejection, F.col("_error"))
     )
 
+    def step(a: Column, x: Column) -> Column:
+        rejected = a["rejected"] + x["n"]
+        return F.struct(rejected.alias("rejected"), F.when(rejected <= F.col("_k"), F.lit(NEVER)).otherwise(F.least(a["end"], x["place"])).alias("end"))
+
+    start = F.struct(F.lit(0).cast("long").alias("rejected"), F.lit(NEVER).alias("end"))
+    end = F.when(F.col("_k") < 0, F.lit(0)).otherwise(F.aggregate("_bins", start, step)["end"])
+    best = bounded.select("_stratum", "_order", end.alias("_end")).groupBy("_stratum").agg(F.max(F.struct("_end", (-F.col("_order")).alias("_first"))).alias("_best"))
+    return best.select("_stratum", (-F.col("_best._first")).alias("_order"), F.col("_best._end").alias("_end"))
+
 
 def apply_quality_rules(
     docs: DataFrame,
@@ -173,13 +190,12 @@ def apply_quality_rules(
         (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
     )
     good = labels.where(F.col(label_col) == 1).select(id_col).distinct()
-    cutoffs = written(
-        certified_cutoffs(shares.where(~F.col("base_failed")).join(good, id_col, "left_semi"), max_false_rejection, error), "quality-cutoffs"
+    limits = written(
+        certified_limits(shares.where(~F.col("base_failed")).join(good, id_col, "left_semi"), max_false_rejection, error), "quality-limits"
     ).withColumnRenamed("_stratum", "_of")
-    judged = shares.join(cutoffs, F.col("_stratum").eqNullSafe(F.col("_of")), "left")
-    rejected = F.lit(False)
-    for r in RULES:
-        rejected = rejected | F.coalesce(F.col(r) > F.col(f"_cut_{r}"), F.lit(False))
+    judged = shares.join(limits, F.col("_stratum").eqNullSafe(F.col("_of")), "left")
+    place = F.array(*[first_rejection(o) for o in ORDERS])[F.col("_order")]
+    rejected = F.coalesce(place < F.col("_end"), F.lit(False))
     return judged.select(
         id_col,
         F.col("_stratum").alias(stratum_col),

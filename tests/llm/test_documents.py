@@ -163,6 +163,18 @@ def test_rules_reject_symbols_but_few_good_documents(spark):
     assert few.where("kept").count() == 4000
 
 
+def test_rules_hold_in_strata_with_few_hundred_labels(spark):
+    """Two plain strata, one where good texts are full of symbols, and one with too few labels."""
+    rng = random.Random(8)
+    text = lambda mark: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) + mark for _ in range(60))
+    rows = [(1000 * k + i, text("#" if k == 2 else "" if i % 10 else "!"), k, i % 10 > 0) for k in range(4) for i in range(340 if k < 3 else 100)]
+    rows += [(2900 + i, text("#") + " again and again" * 12, 2, False) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, f"s{k}") for i, t, k, _ in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(good)) for i, _, _, good in rows], "doc_id long, quality int")
+    kept = {r.doc_id for r in apply_quality_rules(docs, labels).where("kept").collect()}
+    assert kept == {i for i, _, k, good in rows if good or k == 3 or k == 2 and i < 2900}
+
+
 def test_the_model_learns_from_good_examples_alone(spark):
     rng = random.Random(6)
     words = lambda mark: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 9))) + mark for _ in range(80))
