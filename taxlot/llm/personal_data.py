@@ -32,10 +32,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # are always reported; a 40-digit hexadecimal string may be a token or a mere
 # checksum, so it counts only behind a trusted pattern.
 SECRET = re.compile(r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<=password=)[^\x20\x09-\x0D]+")
-TOKEN = re.compile(r"(?<![A-Za-z0-9])[0-9a-f]{40}(?![A-Za-z0-9])")
-# Further identifiers: long runs of letters and digits with a digit among them.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[0-9a-f]{40}(?![A-Za-z0-9_-])")
+# Further identifiers: whole values behind an opening quote or another announcing
+# mark, whatever they look like, and long runs of letters and digits anywhere.
+ANNOUNCED = re.compile(
+    r"""(?<![A-Za-z0-9])(?:"(?P<double>[^\x20\x09-\x0D"]+)"?|'(?P<single>[^\x20\x09-\x0D']+)'?)"""
+    r"""|[=:#][\x20\x09-\x0D]*(?P<bare>[^\x20\x09-\x0D"'=:#][^\x20\x09-\x0D"']*)"""
+)
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+")
 CONTEXT_CHARS = 40
+SHORT = 12
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,7 +82,20 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _shape(value: str) -> str:
     kinds = ("A" if re.search("[A-Z]", value) else "") + ("a" if re.search("[a-z]", value) else "")
-    return kinds + ("9" if re.search("[0-9]", value) else "") + ("." if re.search("[^A-Za-z0-9]", value) else "")
+    marks = re.sub("[A-Za-z0-9]+", "", value)
+    return kinds + ("9" if re.search("[0-9]", value) else "") + marks + (" short" if len(value) < SHORT else "")
+
+
+def _announced(text: str) -> list[tuple[int, int]]:
+    """Where values stand that a mark announces, without the punctuation after unquoted ones."""
+    found = []
+    for m in ANNOUNCED.finditer(text):
+        start, end = m.span(m.lastgroup)
+        if m.lastgroup == "bare":
+            end = start + len(m["bare"].rstrip(".,;:!?)]}>"))
+        if end > start:
+            found.append((start, end))
+    return found
 
 
 def patterns(text: str, start: int, end: int) -> list[str]:
@@ -112,7 +131,9 @@ def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seeds = {s[1:] for s in spans} | sure | {m.span() for m in TOKEN.finditer(text)}
                 taken = np.array(sorted(seeds), np.int64).reshape(-1, 2)
                 free = lambda a, b: not len(taken) or not ((taken[:, 0] < b) & (taken[:, 1] > a)).any()
-                new = [m.span() for m in IDENTIFIER.finditer(text) if free(*m.span())]
+                values = [s for s in _announced(text) if free(*s)]
+                taken = np.array(sorted([*seeds, *values]), np.int64).reshape(-1, 2)
+                new = values + [m.span() for m in IDENTIFIER.finditer(text) if free(*m.span())]
                 others.append(
                     [
                         {"start": a, "stop": b, "value": text[a:b], "seed": seed, "sure": (a, b) in sure, "patterns": patterns(text, a, b)}

@@ -207,6 +207,17 @@ def test_context_finds_unknown_identifiers(spark):
     assert got[99] == "secret:13:43" and got[100] == "" and got[101] == ""
 
 
+def test_announced_values_of_any_form_are_found_whole(spark):
+    """All tokens and numbers are made up for the test."""
+    rng = random.Random(4)
+    rows = [(i, f'text token = "{rng.getrandbits(160):040x}" end, price: {i}.5 and host: 10.0.0.{i}') for i in range(60)]
+    values = ["sk-live-9f8a7b6c", "123e4567-e89b-12d3-a456-426614174000", "078-05-1120", "40718", f"key_{7:040x}"]
+    rows += [(100 + i, f'my token = "{v}" end') for i, v in enumerate(values)]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[100 + i] for i in range(len(values))] == [f"secret:12:{12 + len(v)}" for v in values]
+    assert all(got[i].count("secret") == 1 for i in range(60))
+
+
 def test_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(1, 1), (None, 1), (1, None)], "doc_id long, quality int")
     items = spark.createDataFrame([(None, "word word word word word word"), (1, None)], "item_id long, text string")
