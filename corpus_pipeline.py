@@ -16,6 +16,7 @@ from taxlot.llm.mixing import mix_sources
 from taxlot.llm.quality_model import drop_low_quality
 from taxlot.llm.similarity_join import group_similar
 from taxlot.llm.tables import attach, read, written
+from taxlot.llm.text import first_words
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +44,22 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with the number of their words that it takes."""
+    """The mix itself: a row for every time that it takes a document, numbered by ``epoch``.
+
+    ``words_taken`` counts the row's words. The last row of a document on its
+    source's budget has only its first words.
+    """
     mixed = mix_sources(docs).where(F.col("_taken") > 0)
-    return mixed.select(*docs.columns, F.col("_size").alias("n_words"), F.col("_taken").alias("words_taken"))
+    epochs = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("_taken") / F.col("_size")))
+    rows = mixed.withColumn("_epoch", F.explode(epochs)).withColumn(
+        "_words", F.least("_size", F.col("_taken") - (F.col("_epoch") - 1) * F.col("_size"))
+    )
+    rows = rows.withColumn("text", F.when(F.col("_words") < F.col("_size"), first_words("text", F.col("_words"))).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(
+        *docs.columns, F.col("_epoch").cast("int").alias("epoch"), F.col("_size").alias("n_words"), F.col("_words").alias("words_taken")
+    )
 
 
 STAGES = [

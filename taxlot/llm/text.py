@@ -36,6 +36,14 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
 
 
+def first_words(text: str, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word, white space between words unchanged."""
+    # White space before the first word is a piece of its own.
+    pieces = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    indented = F.col(text).rlike(r"\A[\x20\x09-\x0D]").cast("int")
+    return F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (n + indented).cast("int")), ""), F.lit(SPACES))
+
+
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxlot.llm import similarity_join
 from taxlot.llm.decontamination import drop_contaminated, find_contained
 from taxlot.llm.line_dedup import drop_common_lines
@@ -218,6 +219,18 @@ def test_announced_values_of_any_form_are_found_whole(spark):
     assert all(got[i].count("secret") == 1 for i in range(60))
 
 
+def test_the_written_mix_has_the_words_it_takes(spark, docs, texts):
+    taken = {(r.doc_id, r.source): r._taken for r in mix_sources(docs).where("_taken > 0").collect()}
+    rows = corpus_pipeline.source_mix(spark, docs, "").collect()
+    written = Counter()
+    for r in rows:
+        words = WORD.findall(r.text)
+        assert words == WORD.findall(texts[r.doc_id])[: r.words_taken] and len(words) == r.words_taken > 0
+        assert r.text == texts[r.doc_id] if r.words_taken == r.n_words else texts[r.doc_id].startswith(r.text)
+        written[r.doc_id, r.source] += r.words_taken
+    assert written == taken and len({(r.doc_id, r.epoch) for r in rows}) == len(rows) > len(taken)
+
+
 def test_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(1, 1), (None, 1), (1, None)], "doc_id long, quality int")
     items = spark.createDataFrame([(None, "word word word word word word"), (1, None)], "item_id long, text string")
