@@ -64,6 +64,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_sentences").alias("n_sentences"),
         F.col("_repeated").alias("n_repeated"),
         F.col("_removed").alias("n_removed"),
+        F.col("_cut_words").alias("n_cut_words"),
         "text",
     )
 

@@ -3,7 +3,8 @@
 Every run of consecutive sentences is hashed. A run found at several places
 keeps its first one, by document id and position; sentences that any other
 copy covers are removed. Only hashes and positions are shuffled, and only
-repeated runs are followed further.
+repeated runs are followed further. Passages of over 50 words that do not hold
+such a run, for example one long sentence, are then removed word by word.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxlot.llm.long_copies import drop_long_copies
 from taxlot.llm.tables import attach, written
 from taxlot.llm.text import SPACE_RUN, SPACES, bind, lower_ascii, or_empty, row_keys
 
@@ -56,7 +58,8 @@ def drop_repeated_passages(
     with fewer sentences is one run. Sentences compare without outer white
     space and with A-Z in lower case; what stays is unchanged, white space
     included. All columns are kept; ``_sentences``, ``_repeated`` (sentences in
-    repeated runs, first ones included) and ``_removed`` are added. NULL
+    repeated runs, first ones included), ``_removed`` and ``_cut_words`` (words of
+longer passages, removed from what the sentences left) are added. NULL
     becomes an empty text. Rows equal in id and text are one document and end
     up equal; NULL ids come first in the order.
     """
@@ -91,9 +94,10 @@ def drop_repeated_passages(
 
         return bind(F.size(s), result)
 
-    return joined.withColumn("_cut", F.explode(F.array(bind(sentences, cut)))).select(
+    left = joined.withColumn("_cut", F.explode(F.array(bind(sentences, cut)))).select(
         *[F.col("_cut.text").alias(text_col) if c == text_col else F.col(c) for c in docs.columns],
         F.col("_cut.sentences").alias("_sentences"),
         F.col("_cut.repeated").alias("_repeated"),
         F.col("_cut.removed").alias("_removed"),
     )
+    return drop_long_copies(written(left, "sentences-left"), id_col, text_col)

@@ -127,6 +127,14 @@ def test_passage_counts_are_exact(spark):
     assert {r.doc_id: r.text for r in found}[2] == "".join(own(2, 9) + own(3, 2))
 
 
+def test_long_passages_go_wherever_sentences_end(spark):
+    new = lambda name, n: "".join(f"{name}{i} " for i in range(n))
+    shared, short = new("Shared", 51), new("short", 50)
+    rows = [(1, new("a", 30) + shared + new("b", 9)), (2, "  " + new("c", 70) + shared.upper() + new("d", 80)), (3, new("e", 9) + short), (4, short + new("f", 9))]
+    found = {r.doc_id: (r.text, r._cut_words) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (t, 0) for i, t in rows} | {2: ("  " + new("c", 70) + new("d", 80), 51)}
+
+
 def test_items_are_found_inside_documents(spark, docs, texts):
     words = texts[5].split()
     edited = [*words[10:24], "changed", *words[25:40]]
