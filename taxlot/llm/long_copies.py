@@ -75,7 +75,10 @@ def later_copies(texts: DataFrame) -> DataFrame:
     sampled = written(_runs(texts, SAMPLE, WINDOW), "sampled-word-runs")
     holders = written(attach(sampled, _repeated(sampled), ["_h1", "_h2"], "left_semi").select("_k1", "_k2").distinct(), "passage-holders")
     runs = written(_runs(attach(texts, holders, ["_k1", "_k2"], "left_semi").select(*texts.columns), PASSAGE, 1), "word-runs")
-    later = attach(runs, _repeated(runs), ["_h1", "_h2"], "inner").where(F.struct("_id", "_k1", "_k2", "_word") != F.col("_first"))
+    later = attach(runs, _repeated(runs), ["_h1", "_h2"], "inner").where(
+        # Copies that overlap the first one would take words from it.
+        (F.col("_k1") != F.col("_first._k1")) | (F.col("_k2") != F.col("_first._k2")) | (F.col("_word") >= F.col("_first._word") + PASSAGE)
+    )
     return later.groupBy("_k1", "_k2").agg(F.collect_set("_word").alias("_copied"))
 
 
