@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlot.llm.decontamination import find_contained
+from taxlot.llm.lexical_search import rank_documents
 from taxlot.llm.line_dedup import drop_common_lines
 from taxlot.llm.mixing import mix_sources
 from taxlot.llm.personal_data import find_personal_data
 from taxlot.llm.quality_model import score_quality
 from taxlot.llm.quality_rules import apply_quality_rules
+from taxlot.llm.secret_formats import find_secrets
 from taxlot.llm.sentence_dedup import drop_repeated_passages
 from taxlot.llm.similarity_join import group_similar
 from taxlot.llm.substring_dedup import drop_repeated_bytes
 from taxlot.llm.tables import read, written
 from taxlot.llm.warc import read_archives, resolved_payloads, write_archives
+from taxlot.llm.whitening import whiten
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_personal_data(read(spark, data_dir, "documents")).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of credentials in every document."""
+    return find_secrets(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_assign",
+        "n_access",
+        "n_hex",
+        F.sha2("base", 256).alias("base_sha256"),
+        "spans",
+        "n_format",
+        (F.col("n_assign") + F.col("n_access") + F.col("n_hex") + F.col("n_format")).alias("n_secrets"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components, scaled to unit variance."""
+    found = whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
