@@ -31,7 +31,8 @@ def page_amount(body: Column | str, error: Column | str | None = None) -> Column
     is skipped.
     """
     b = F.col(body) if isinstance(body, str) else body
-    match = F.regexp_substr(b, F.lit(AMOUNT_PATTERN))
+    # Without a match this is '', which reads as no number.
+    match = F.regexp_extract(b, AMOUNT_PATTERN, 0)
     amount = F.regexp_replace(match, r"[$,]", "").try_cast(DecimalType(18, 2))
     if error is None:
         return amount
@@ -50,7 +51,7 @@ def is_amount_text(col: Column | str) -> Column:
     """True for unsigned digits with an optional fraction ('12', '12.50'); False for NULL,
     signs, commas, exponents, '.5' and '5.'. For amounts that arrive as text."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), F.lit(False))
+    return F.coalesce(c.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.lit(False))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

@@ -10,17 +10,22 @@ fresh folder.
 
 from __future__ import annotations
 
+import logging
 import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxlot.plans import categorize, fetch_log, ledger, reconcile, reports, roll
+from taxlot.operators.lookup import in_steps
+from taxlot.plans import area_tax, categorize, fetch_log, ledger, map_release, reconcile, reports, roll, tax_site
 from taxlot.plans.pipeline import ParcelTaxRun
 from taxlot.sources import tables
 from taxlot.sources.files import scan_csv
+from taxlot.sources.published import publish, published
 from taxlot.sources.upsert import read_newest
 from taxlot.workspace import dataset_folder, finish_run, fresh_folder, unfinished_run
 
+log = logging.getLogger(__name__)
+
 
 def pipeline(spark: SparkSession, data_dir: str) -> ParcelTaxRun:
     """The shared pipeline run over ``data_dir`` for this application."""
@@ -187,6 +192,11 @@ def current_amount_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
         return upsert_by_key(spark, fetch_log.current_amounts(run.page_outcomes()), table, "parcel_no")
 
 
+def tax_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each parcel's billed amount changed from one lookup to the next, with each amount's time span."""
+    return fetch_log.amount_history(pipeline(spark, data_dir).page_outcomes())
+
+
 def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily outcome counts of each lookup run."""
     return fetch_log.run_summary(pipeline(spark, data_dir).page_outcomes())
@@ -200,6 +210,55 @@ def backfill_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# -- tax site -----------------------------------------------------------------
+def lookup_tax_pages_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct parcel's page looked up once on the tax site; a stopped run goes on where it was."""
+    run = pipeline(spark, data_dir)
+    out = unfinished_run(spark, "site_lookup", data_dir)
+    site = tax_site.recorded_site(run.raw(tables.RECORDED_PAGES))
+    answers = in_steps(site, out)(run.clean_roll().select("parcel_no").where("parcel_no IS NOT NULL"))
+    finish_run(spark, out)
+    return answers
+
+
+def refresh_amounts_from_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel's stored amount brought up to date with the tax site, published for the next refresh."""
+    run = pipeline(spark, data_dir)
+    table = run.path("refreshed_amounts")
+    publish(tax_site.refresh(fetch_log.current_amounts(run.page_outcomes()), lookup_tax_pages_live(spark, data_dir)), table)
+    return published(spark, table)
+
+
+# -- parcel map release ---------------------------------------------------------
+def ingest_map_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use code, city and ZIP of every feature of the map's next release; broken files are reported."""
+    run = pipeline(spark, data_dir)
+    files = run.raw(tables.MAP_RELEASE_FILES)
+    broken = run.stage("map_release_broken_files", lambda: map_release.broken_files(files))
+    for r in broken.toLocalIterator():
+        log.warning("%s is left out: %s", r["file_name"], r["fault"])
+    return run.stage("map_release", lambda: map_release.release_attributes(files))
+
+
+def map_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels that the map's next release adds, removes or gives another use code, city or ZIP."""
+    return map_release.release_changes(pipeline(spark, data_dir).parcel_attributes(), ingest_map_release(spark, data_dir))
+
+
+# -- tax areas ------------------------------------------------------------------
+def check_amounts_by_area_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected amounts against assessed value times the tax area's effective rate."""
+    run = pipeline(spark, data_dir)
+    rates = ledger.effective_rate_by_area(run.ledger_table("2M"))
+    return area_tax.check_by_area_rate(run.clean_roll(), run.backfilled(), rates)
+
+
+def shift_levies_to_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each taxed parcel would pay if its tax area raised the same total from land value alone."""
+    run = pipeline(spark, data_dir)
+    return area_tax.shift_to_land(run.categorized(), run.clean_roll())
+
+
 # -- pipeline stages ----------------------------------------------------------
 def ingest_parcel_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcel map's attributes per feature, written as the attribute table."""

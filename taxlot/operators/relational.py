@@ -73,3 +73,43 @@ def null_safe_anti_join(df: DataFrame, other: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` (NULL included) does not occur in ``other[col]``."""
     o = other.select(F.col(col).alias("_other")).distinct()
     return df.join(o, df[col].eqNullSafe(o["_other"]), "left_anti")
+
+
+def collapse_runs(df: DataFrame, key: str, order: Sequence[str], value: str, chunk: Column) -> DataFrame:
+    """Each key's rows in order, with neighbours of equal ``value`` joined into one run.
+
+    Returns ``key``, ``run`` (from 1), ``value``, the ``order`` columns of the run's
+    first row, and ``rows``. ``chunk`` must never fall along the order, such as a day
+    number. Runs are collapsed within chunks before chunks meet, so a key with a
+    large share of all rows is sorted in pieces and only its changes come together.
+    """
+    first = F.struct(*order)
+
+    def joined(rows: DataFrame, by: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*by).orderBy("_first")
+        starts = (F.row_number().over(in_order) == 1) | ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
+        numbered = rows.withColumn("_starts", starts.cast("int")).withColumn("run", F.sum("_starts").over(in_order).cast("int"))
+        return numbered.groupBy(*by, "run").agg(F.min("_first").alias("_first"), F.min(value).alias(value), F.sum("rows").alias("rows"))
+
+    rows = df.select(key, value, first.alias("_first"), chunk.alias("_chunk"), F.lit(1).cast("long").alias("rows"))
+    return joined(joined(rows, [key, "_chunk"]), [key]).select(key, "run", value, "_first.*", "rows")
+
+
+def join_hot_keys(left: DataFrame, right: DataFrame, on: str, how: str = "inner", *, share: float = 0.01, pieces: int = 64) -> DataFrame:
+    """An equi-join in which keys that hold more than ``share`` of the left rows are split.
+
+    Such a key's left rows are dealt over ``pieces`` tasks and its right rows copied to
+    each; all other rows are joined as usual. There are at most ``1 / share`` such keys,
+    so their list is always small. ``how`` is inner, left, left_semi or left_anti.
+    """
+    counts = left.where(F.col(on).isNotNull()).groupBy(on).count()
+    total = left.count()
+    hot = [r[on] for r in counts.where(F.col("count") > max(1, total * share)).select(on).collect()]
+    if not hot:
+        return left.join(right, on, how)
+    is_hot = F.col(on).isin(hot)
+    # Rows are dealt by their position in the task, which a repeated task gives again.
+    piece = F.when(is_hot, F.monotonically_increasing_id() % pieces).otherwise(0)
+    copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
+    dealt = left.withColumn("_piece", piece.cast("long"))
+    return dealt.join(right.withColumn("_piece", F.explode(copies)), [on, "_piece"], how).drop("_piece")

@@ -9,17 +9,20 @@ responses; ``operators.lookup.fetch_pages`` asks a live site.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
-from taxlot.functions.money import safe_ratio
+from taxlot.functions.money import is_amount_text, safe_ratio
 from taxlot.sources.files import materialize
 
 Lookup = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
 COLLECTED_COLUMNS = (
     "parcel_no", "situs_zip", "owners_name", "property_use_code_major", "property_use_code", "acres_clean",
     "tax_2023", "fetch_error",
@@ -55,6 +58,17 @@ def look_up_once(rows: DataFrame, lookup: Lookup, path: str) -> DataFrame:
     return materialize(found, path)
 
 
+def awaiting_lookup(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows that await a lookup at ``path`` and report how many there are.
+
+    They are counted while they are written, so nothing is scanned twice.
+    """
+    waiting = Observation()
+    kept = materialize(rows.observe(waiting, F.count(F.lit(1)).alias("rows")), path)
+    log.info("%d rows await a lookup", waiting.get["rows"])
+    return kept
+
+
 def with_tax_per_acre(df: DataFrame) -> DataFrame:
     """Add (or recompute) ``tax_per_acre`` = tax_2023 / acres_clean as a double."""
     return df.withColumn("tax_per_acre", safe_ratio("tax_2023", "acres_clean"))
@@ -93,7 +107,7 @@ def backfill(consolidated: DataFrame, lookup: Lookup, lookups_path: str) -> Data
     """
     valid = consolidated.where(F.col("tax_2023").isNotNull())
     has_amount = valid.select("parcel_no").distinct()
-    needing = consolidated.join(has_amount, "parcel_no", "left_anti")
+    needing = awaiting_lookup(consolidated.join(has_amount, "parcel_no", "left_anti"), f"{lookups_path}_awaited")
     found = look_up_once(needing, lookup, lookups_path)
     joined = needing.join(found, "parcel_no", "left")
     responded = F.col("responded").isNotNull()
@@ -103,3 +117,34 @@ def backfill(consolidated: DataFrame, lookup: Lookup, lookups_path: str) -> Data
         F.when(responded, F.col("failure")).otherwise(F.col("fetch_error")).alias("fetch_error"),
     )
     return with_tax_per_acre(valid.select(*COLLECTED_COLUMNS).unionByName(repaired))
+
+
+def backfill_saved(saved: DataFrame, lookup: Lookup, lookups_path: str) -> DataFrame:
+    """Backfill a saved table, all columns text, whose ``tax_2023`` holds an amount or an error text.
+
+    Parcels none of whose rows has an amount are looked up, each once. Their rows take
+    the new amount or the lookup's failure. Rows with an amount never change; other
+    rows without one are dropped, except those without a parcel number, which nobody
+    can look up.
+    """
+    usable = is_amount_text("tax_2023")
+    rows = saved.select(
+        *COLLECTED_COLUMNS[:5],
+        F.col("acres_clean").try_cast("double").alias("acres_clean"),
+        F.when(usable, F.col("tax_2023").try_cast(DecimalType(18, 2))).alias("tax_2023"),
+        F.when(~usable, F.col("tax_2023")).alias("fetch_error"),
+        usable.alias("_usable"),
+    )
+    valid = rows.where("_usable")
+    unknown = rows.where(~F.col("_usable") & F.col("parcel_no").isNull())
+    has_amount = valid.select("parcel_no").distinct()
+    needing = rows.where(~F.col("_usable") & F.col("parcel_no").isNotNull()).join(has_amount, "parcel_no", "left_anti")
+    needing = awaiting_lookup(needing.select(*COLLECTED_COLUMNS[:6]), f"{lookups_path}_awaited")
+    found = look_up_once(needing, lookup, lookups_path)
+    repaired = needing.join(found, "parcel_no", "left").select(
+        *COLLECTED_COLUMNS[:6],
+        F.col("amount").alias("tax_2023"),
+        F.when(F.col("amount").isNull(), F.coalesce("failure", F.lit(NO_RESPONSE))).alias("fetch_error"),
+    )
+    kept = valid.unionByName(unknown).select(*COLLECTED_COLUMNS)
+    return with_tax_per_acre(kept.unionByName(repaired))

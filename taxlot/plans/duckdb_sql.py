@@ -705,6 +705,56 @@ FROM verified GROUP BY situs_zip
 """, ["verified"])
 
 
+LOOKUP_TAX_PAGES_LIVE_SQL = with_steps(f"""
+SELECT parcel_no, http_status, amount, CASE WHEN amount IS NULL THEN coalesce(error, CASE WHEN found THEN 'no amount' ELSE 'no response' END) END AS failure
+FROM (SELECT c.parcel_no, CASE WHEN p.address IS NOT NULL AND p.error IS NULL THEN 200 ELSE p.http_status END AS http_status, p.error, p.address IS NOT NULL AS found, CASE WHEN p.error IS NULL THEN {_AMOUNT} END AS amount
+      FROM (SELECT DISTINCT parcel_no FROM clean_roll WHERE parcel_no IS NOT NULL) c
+      LEFT JOIN recorded_pages p ON p.address = 'https://bills.county-tax.invalid/parcel?Parcel=' || c.parcel_no)
+""", ["clean_roll"])
+REFRESH_AMOUNTS_FROM_SITE_SQL = LOOKUP_TAX_PAGES_LIVE_SQL.replace("WITH clean_roll", f"WITH outcomes AS ({OUTCOMES}), clean_roll", 1).replace(
+    "\nSELECT parcel_no, http_status, amount, CASE", ", site AS (SELECT parcel_no, http_status, amount, CASE", 1
+) + """)
+SELECT parcel_no, previous_amount, coalesce(now, previous_amount) AS amount,
+  coalesce(now, previous_amount) IS DISTINCT FROM previous_amount AS changed, failure
+FROM (SELECT coalesce(o.parcel_no, s.parcel_no) AS parcel_no, o.amount AS previous_amount, s.amount AS now, s.failure
+      FROM (SELECT parcel_no, arg_max(amount, (fetched_at, fetch_id)) FILTER (amount IS NOT NULL) AS amount FROM outcomes GROUP BY parcel_no) o
+      FULL JOIN site s ON o.parcel_no = s.parcel_no)
+"""
+TAX_AMOUNT_HISTORY_SQL = with_steps("""
+SELECT parcel_no, version, amount, valid_from, lead(valid_from) OVER (PARTITION BY parcel_no ORDER BY version) AS valid_to, responses
+FROM (
+  SELECT parcel_no, CAST(version AS INTEGER) AS version, min(amount) AS amount, min(fetched_at) AS valid_from, count(*) AS responses
+  FROM (
+    SELECT *, sum(CAST(amount IS DISTINCT FROM before AS INTEGER)) OVER (PARTITION BY parcel_no ORDER BY fetched_at, fetch_id) AS version
+    FROM (SELECT *, lag(amount) OVER (PARTITION BY parcel_no ORDER BY fetched_at, fetch_id) AS before FROM outcomes WHERE amount IS NOT NULL))
+  GROUP BY parcel_no, version)
+""", ["outcomes"])
+_AREA_RATES = """
+SELECT area_code, CAST(sum(v) AS HUGEINT) AS assessed_total, CAST(sum(levy) * 100 AS HUGEINT) AS levy_cents
+FROM (SELECT area_code, CASE WHEN regexp_full_match(primary_net_assessed_value, '[0-9]+') THEN CAST(primary_net_assessed_value AS HUGEINT) END AS v, {levy} AS levy FROM ledger_2m)
+WHERE v > 0 AND levy IS NOT NULL GROUP BY area_code
+""".format(levy=" + ".join(f"{x}_tax" for x in _LEVIES))
+CHECK_AMOUNTS_BY_AREA_RATE_SQL = with_steps(f"""
+SELECT parcel_no, tax_area_code, assessed_value, tax_2023, expected_tax, {_flag('expected_tax', 'tax_2023')} AS area_verified
+FROM (
+  SELECT r.parcel_no, r.tax_area_code, r.assessed_value, b.tax_2023,
+    CAST(CAST(r.assessed_value AS HUGEINT) * a.levy_cents // a.assessed_total AS DECIMAL(36,0)) * 0.01 AS expected_tax
+  FROM (SELECT DISTINCT parcel_no, tax_area_code, {_ascii_int('lpv_assessed_value')} AS assessed_value FROM clean_roll) r
+  JOIN (SELECT parcel_no, max(tax_2023) AS tax_2023 FROM backfilled WHERE tax_2023 IS NOT NULL GROUP BY parcel_no) b ON r.parcel_no = b.parcel_no
+  LEFT JOIN ({_AREA_RATES}) a ON r.tax_area_code = a.area_code)
+""", ["clean_roll", "backfilled", "ledger_2m"])
+SHIFT_LEVIES_TO_LAND_SQL = with_steps(f"""
+SELECT parcel_no, tax_area_code, land_value, tax_2023,
+  CASE WHEN sum(land_value) OVER area <> 0
+       THEN CAST(sum(tax_2023) OVER area AS DOUBLE) * land_value / CAST(sum(land_value) OVER area AS DOUBLE) END AS tax_on_land
+FROM (SELECT parcel_no, max(tax_2023) AS tax_2023 FROM categorized WHERE tax_2023 > 0 GROUP BY parcel_no)
+JOIN (SELECT parcel_no, min(tax_area_code) AS tax_area_code, min(v) AS land_value
+      FROM (SELECT parcel_no, tax_area_code, {_ascii_int('land_full_cash_value')} AS v FROM clean_roll)
+      GROUP BY parcel_no
+      HAVING count(DISTINCT (tax_area_code, v)) = 1 AND bool_and(tax_area_code IS NOT NULL AND v IS NOT NULL)) USING (parcel_no)
+WINDOW area AS (PARTITION BY tax_area_code)
+""", ["categorized", "clean_roll"])
+
 JOB_SQL: dict[str, str] = {
     "ingest_assessor_roll": INGEST_ASSESSOR_ROLL_SQL,
     "quarantine_roll_rows": QUARANTINE_ROLL_ROWS_SQL,
@@ -732,6 +782,11 @@ JOB_SQL: dict[str, str] = {
     "extract_page_amounts": EXTRACT_PAGE_AMOUNTS_SQL,
     "current_amount_per_parcel": CURRENT_AMOUNT_PER_PARCEL_SQL,
     "stream_current_amounts": STREAM_CURRENT_AMOUNTS_SQL,
+    "lookup_tax_pages_live": LOOKUP_TAX_PAGES_LIVE_SQL,
+    "refresh_amounts_from_site": REFRESH_AMOUNTS_FROM_SITE_SQL,
+    "tax_amount_history": TAX_AMOUNT_HISTORY_SQL,
+    "check_amounts_by_area_rate": CHECK_AMOUNTS_BY_AREA_RATE_SQL,
+    "shift_levies_to_land": SHIFT_LEVIES_TO_LAND_SQL,
     "fetch_run_summary": FETCH_RUN_SUMMARY_SQL,
     "stream_dedup_fetch_log": STREAM_DEDUP_FETCH_LOG_SQL,
     "stream_fetch_outcomes_hourly": STREAM_FETCH_OUTCOMES_HOURLY_SQL,

@@ -6,11 +6,11 @@ carries the same ``fetch_id`` and identical content, so it counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxlot.functions.money import page_amount, page_failure
-from taxlot.operators.relational import latest_per_key
+from taxlot.operators.relational import collapse_runs, latest_per_key
 from taxlot.sources.files import materialize
 
 OUTCOME_COLUMNS = (
@@ -85,6 +85,26 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def amount_history(outcomes: DataFrame) -> DataFrame:
+    """How each parcel's billed amount changed: one row per amount and the time it held.
+
+    Responses without an amount neither end nor start a version. An amount that
+    returns after another one is a new version.
+    """
+    known = outcomes.where(F.col("amount").isNotNull())
+    day = F.floor(F.unix_micros("fetched_at") / 86_400_000_000)
+    versions = collapse_runs(known, "parcel_no", ["fetched_at", "fetch_id"], "amount", day)
+    next_start = F.lead("fetched_at").over(Window.partitionBy("parcel_no").orderBy("run"))
+    return versions.select(
+        "parcel_no",
+        F.col("run").alias("version"),
+        "amount",
+        F.col("fetched_at").alias("valid_from"),
+        next_start.alias("valid_to"),
+        F.col("rows").alias("responses"),
+    )
+
+
 def latest_responses(outcomes: DataFrame, run: str) -> DataFrame:
     """Per parcel, the amount and failure of its latest response in ``run`` (ties: larger fetch_id)."""
     of_run = outcomes.where(F.col("run") == run)

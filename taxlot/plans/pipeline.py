@@ -9,6 +9,7 @@ folder is committed, and a restart collects only unfinished ZIPs.
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 
@@ -27,6 +28,8 @@ from taxlot.sources.files import (
 )
 from taxlot.workspace import committed
 
+log = logging.getLogger(__name__)
+
 _STAGE_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -154,7 +157,9 @@ class ParcelTaxRun:
             if already_finished is not None:
                 done = done.unionByName(already_finished.select("situs_zip"))
             pending = null_safe_anti_join(clean, done, "situs_zip")
-            if pending.limit(1).count() > 0:
+            waiting = pending.count()
+            log.info("%d rows await collection", waiting)
+            if waiting:
                 rows = amounts.collect(pending, self.lookup("collect"), self.path("collect_lookups"))
                 sink_partitions(rows, self.path("collected"), "situs_zip")
                 pending.select("situs_zip").distinct().write.mode("append").parquet(self.path("collected_progress"))

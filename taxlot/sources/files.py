@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from taxlot.sources.published import publish, published
+
 # Unquoted empty CSV fields mean NULL; quoted empty fields ("") mean ''. The
 # reader maps unquoted empties to this marker and then to NULL.
 _CSV_NULL_MARK = "\u0000"
@@ -94,33 +96,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def sink_partitions(df: DataFrame, root: str, by: str, folder_col: str = "results") -> None:
-    """Write one folder per value of ``by`` under ``root``, replacing only those folders.
+def sink_partitions(df: DataFrame, root: str, by: str) -> None:
+    """Write one folder per value of ``by`` under ``root``, replacing only those values.
 
-    The value is copied into the folder column, so the files keep ``by``
-    itself exactly (leading zeros, blanks, NULL). Folders of values not in
-    ``df`` stay as they are (dynamic partition overwrite). Rows are
-    rebalanced by folder before writing: adaptive execution keeps a folder's
-    rows in few files but splits a value holding a large share of rows over
-    several writer tasks and merges small ones.
+    NULL and '' have folders of their own. Readers see the old rows until all new ones are written.
     """
-    out = df.withColumn(folder_col, F.col(by))
-    (
-        out.hint("rebalance", folder_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(folder_col)
-        .parquet(root)
-    )
-
+    publish(df, root, by)
 
-def scan_partitioned(spark: SparkSession, root: str, schema: StructType, folder_col: str = "results") -> DataFrame:
-    """Read all ``folder_col=value`` folders under ``root`` as one table and drop the folder column.
 
-    The schema is declared, so folder values are never type-inferred.
-    """
-    full = StructType(list(schema.fields) + [StructField(folder_col, StringType())])
-    return spark.read.schema(full).parquet(root).drop(folder_col)
+def scan_partitioned(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read the current folders under ``root`` as one table with the declared columns."""
+    rows = published(spark, root, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,8 @@ PARCEL_SHAPES = "parcel_shapes"
 TRACT_CROSSWALK = "tract_crosswalk"
 ZIP_CODES = "zip_codes"
 FINISHED_ZIPS = "finished_zips"
+RECORDED_PAGES = "recorded_pages"
+MAP_RELEASE_FILES = "map_release_files"
 
 RAW_TABLES = (
     ROLL_ROWS,
@@ -21,6 +23,8 @@ RAW_TABLES = (
     TRACT_CROSSWALK,
     ZIP_CODES,
     FINISHED_ZIPS,
+    RECORDED_PAGES,
+    MAP_RELEASE_FILES,
 )
 
 

@@ -61,7 +61,7 @@ def dataset_folder(spark: SparkSession, data_dir: str) -> str:
 
 def fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the input folder's path and its raw tables' files, sizes and modification times."""
-    fs, root = _file_system(spark, data_dir.rstrip("/"))
+    fs, root = file_system(spark, data_dir.rstrip("/"))
     state = [data_dir.rstrip("/")]
     for name in RAW_TABLES:
         table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
@@ -88,7 +88,7 @@ def unfinished_run(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def finish_run(spark: SparkSession, folder: str) -> None:
     """Mark a run as finished, so the next one starts afresh."""
-    fs, path = _file_system(spark, f"{folder}/_FINISHED")
+    fs, path = file_system(spark, f"{folder}/_FINISHED")
     fs.create(path, True).close()
 
 
@@ -99,23 +99,24 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system Spark uses."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries in a folder; none if it does not exist."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path itself."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
