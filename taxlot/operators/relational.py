@@ -95,21 +95,24 @@ def collapse_runs(df: DataFrame, key: str, order: Sequence[str], value: str, chu
     return joined(joined(rows, [key, "_chunk"]), [key]).select(key, "run", value, "_first.*", "rows")
 
 
-def join_hot_keys(left: DataFrame, right: DataFrame, on: str, how: str = "inner", *, share: float = 0.01, pieces: int = 64) -> DataFrame:
-    """An equi-join in which keys that hold more than ``share`` of the left rows are split.
+def hot_keys(rows: DataFrame, on: str, share: float = 0.01) -> list:
+    """The keys, NULL included, that hold more than ``share`` of all rows; at most ``1 / share`` of them."""
+    limit = max(1, rows.count() * share)
+    return [r[on] for r in rows.groupBy(on).count().where(F.col("count") > limit).select(on).collect()]
 
-    Such a key's left rows are dealt over ``pieces`` tasks and its right rows copied to
-    each; all other rows are joined as usual. There are at most ``1 / share`` such keys,
-    so their list is always small. ``how`` is inner, left, left_semi or left_anti.
+
+def join_hot_keys(left: DataFrame, right: DataFrame, on: str, how: str, hot: list, pieces: int = 64) -> DataFrame:
+    """An equi-join that splits the ``hot`` keys of the left side and treats all others as usual.
+
+    A hot key's left rows are dealt over ``pieces`` tasks and its right rows copied to
+    each. ``how`` is inner, left, left_semi or left_anti.
     """
-    counts = left.where(F.col(on).isNotNull()).groupBy(on).count()
-    total = left.count()
-    hot = [r[on] for r in counts.where(F.col("count") > max(1, total * share)).select(on).collect()]
     if not hot:
         return left.join(right, on, how)
-    is_hot = F.col(on).isin(hot)
-    # Rows are dealt by their position in the task, which a repeated task gives again.
-    piece = F.when(is_hot, F.monotonically_increasing_id() % pieces).otherwise(0)
-    copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(pieces - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
-    dealt = left.withColumn("_piece", piece.cast("long"))
-    return dealt.join(right.withColumn("_piece", F.explode(copies)), [on, "_piece"], how).drop("_piece")
+    known = [k for k in hot if k is not None]
+    is_hot = F.coalesce(F.col(on).isin(known), F.lit(True)) if known else F.col(on).isNull()
+    # Rows are dealt by their place in the task, which a repeated task gives them again.
+    piece = F.when(is_hot, F.monotonically_increasing_id() % pieces).otherwise(0).cast("int")
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(pieces - 1))).otherwise(F.array(F.lit(0)))
+    joined = left.withColumn("_piece", piece).join(right.withColumn("_piece", F.explode(copies)), [on, "_piece"], how)
+    return joined.drop("_piece")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
 from taxlot.functions.money import is_amount_text, safe_ratio
+from taxlot.operators.relational import hot_keys, join_hot_keys
 from taxlot.sources.files import materialize
 
 Lookup = Callable[[DataFrame], DataFrame]
@@ -84,7 +85,7 @@ def collect(rows: DataFrame, lookup: Lookup, lookups_path: str) -> DataFrame:
         "parcel_no", "situs_zip", "owners_name", "property_use_code_major", "property_use_code", "acres_clean"
     )
     found = look_up_once(base, lookup, lookups_path)
-    joined = base.join(found, "parcel_no", "left")
+    joined = join_hot_keys(base, found, "parcel_no", "left", hot_keys(base, "parcel_no"))
     return joined.select(
         *COLLECTED_COLUMNS[:6],
         F.col("amount").alias("tax_2023"),

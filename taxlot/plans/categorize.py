@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxlot.functions.landuse import is_productive, recode_category, with_categories
 from taxlot.functions.text import composite_key, trimmed
-from taxlot.operators.relational import broadcast_if_small
+from taxlot.operators.relational import broadcast_if_small, hot_keys, join_hot_keys
 from taxlot.plans.reconcile import REVERIFIED_COLUMNS
 from taxlot.plans.roll import MAX_BROADCAST_ZIPS, known_zip_list
 
@@ -31,14 +31,13 @@ def categorize(verified: DataFrame, clean: DataFrame, attrs: DataFrame, zip_code
     zips = broadcast_if_small(known_zip_list(zip_codes), MAX_BROADCAST_ZIPS)
     valid = verified.join(zips, trimmed(verified["situs_zip"]) == zips["zip"], "left_semi")
     roll = clean.select(
-        F.col("parcel_no").alias("_r_parcel"),
+        "parcel_no",
         composite_key("land_1st", "land_ratio_1st", sep=".").alias("legal_class"),
         F.col("situs_city").alias("_r_city"),
     )
-    attrs_ = attrs.select(F.col("parcel_no").alias("_a_parcel"), F.col("PUC").alias("_puc"), F.col("City").alias("_a_city"))
-    paired = valid.join(roll, valid["parcel_no"] == roll["_r_parcel"], "inner").join(
-        attrs_, valid["parcel_no"] == attrs_["_a_parcel"], "left"
-    )
+    attrs_ = attrs.select("parcel_no", F.col("PUC").alias("_puc"), F.col("City").alias("_a_city"))
+    hot = hot_keys(verified, "parcel_no")
+    paired = join_hot_keys(join_hot_keys(valid, roll, "parcel_no", "inner", hot), attrs_, "parcel_no", "left", hot)
     code = F.when(
         F.col("_puc").isNotNull() & (F.col("_puc") != F.col("property_use_code")), F.col("_puc")
     ).otherwise(F.col("property_use_code"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
+from compare import rows_of_spark
 from pyspark.sql import functions as F
 
 from taxlot.operators.graph import connected_components
-from taxlot.operators.relational import latest_per_key, top_k_per_group
+from taxlot.operators.relational import hot_keys, join_hot_keys, latest_per_key, top_k_per_group
 
 N = 3000
 
@@ -64,3 +66,28 @@ def test_audit_style_sample_with_a_hot_zip(spark):
     per_zip = Counter(r["situs_zip"] for r in got)
     sizes = Counter(z for z, _ in rows)
     assert per_zip == Counter({z: min(20, c) for z, c in sizes.items()})
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_are_split_and_join_like_others(spark, how):
+    """A key and NULL hold a third of the rows each; no task gets more than a few times the median."""
+    keys = ["hot"] * 4000 + [None] * 4000 + [f"k{i % 1500}" for i in range(4000)]
+    left = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int").repartition(8)
+    right = spark.createDataFrame([(k, n) for n in range(2) for k in ["hot", None, "other", *[f"k{i}" for i in range(0, 1500, 2)]]], "k string, n int")
+    hot = hot_keys(left, "k")
+    assert set(hot) == {"hot", None}
+    found = join_hot_keys(left, right, "k", how, hot)
+    assert found.columns == left.join(right, "k", how).columns
+    assert rows_of_spark(found) == rows_of_spark(left.join(right, "k", how))
+    if how == "left":
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+        before = {k: spark.conf.get(k) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        try:
+            joined = join_hot_keys(left, right, "k", how, hot).groupBy(F.spark_partition_id()).count().collect()
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+        sizes = sorted(r["count"] for r in joined)
+        assert sizes[-1] <= 3 * sizes[len(sizes) // 2]
