@@ -24,7 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,6 @@ from taxlot.operators.graph import connected_components
 from taxlot.workspace import fresh_folder
 
 PIVOTS = 8
-NARROW_ROWS = 4_000_000
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
@@ -68,29 +66,6 @@ def _sketch(size: int, percent: int, whole: bool):
     return run
 
 
-def _look_up(counts: Broadcast):
-    """Each set's hashes that ``counts`` (sorted hashes, their counts) knows, rarest first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, df = counts.value
-        for batch in batches:
-            lists = batch.column("_hashes")
-            values = lists.flatten().to_numpy()
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            place = np.minimum(np.searchsorted(known, values), len(known) - 1)
-            hit = np.flatnonzero(known[place] == values)
-            values, owner, often = values[hit], owner[hit], df[place[hit]]
-            order = np.lexsort((values, often, owner))
-            found = np.bincount(owner, minlength=len(lists))
-            pairs = pa.StructArray.from_arrays([pa.array(often[order]), pa.array(values[order])], ["df", "h"])
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found)]).astype(np.int32)), pairs)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_node"), batch.column("_n"), pa.array(found.astype(np.int64)), rare], ["_node", "_n", "_found", "_rare"]
-            )
-
-    return run
-
-
 def _counts(sets: DataFrame) -> DataFrame:
     """The hashes ``_h`` found in more than one set, and in how many (``_df``)."""
     hashes = sets.select(F.explode("_hashes").alias("_h"))
@@ -98,20 +73,7 @@ def _counts(sets: DataFrame) -> DataFrame:
 
 
 def _shared(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """How many of each set's hashes are in ``counts`` (``_found``), and which, rarest first (``_rare``).
-
-    Up to ``NARROW_ROWS`` hashes are sent to all tasks as two plain arrays, so
-    the sets stay where they are; beyond that both sides are shuffled.
-    """
-    if 0 < counts.limit(NARROW_ROWS + 1).count() <= NARROW_ROWS:
-        table = counts.select("_h", "_df").toArrow()
-        known, df = table["_h"].to_numpy(), table["_df"].to_numpy()
-        del table
-        order = np.argsort(known)
-        spread = sets.sparkSession.sparkContext.broadcast((known[order], df[order]))
-        return sets.select("_node", "_n", "_hashes").mapInArrow(
-            _look_up(spread), "_node long, _n long, _found long, _rare array<struct<df: long, h: long>>"
-        )
+    """How many of each set's hashes are in ``counts`` (``_found``), and which, rarest first (``_rare``)."""
     rare = F.array_sort(F.collect_list(F.struct(F.col("_df").alias("df"), F.col("_h").alias("h"))))
     entries = sets.select("_node", "_n", F.explode("_hashes").alias("_h"))
     return entries.join(counts, "_h").groupBy("_node", "_n").agg(F.count("*").alias("_found"), rare.alias("_rare"))
@@ -125,14 +87,15 @@ def needed(n: Column, percent: int) -> Column:
 def size_boundary(sets: DataFrame) -> int:
     """The size from which sets count as large, a power of two.
 
-    A small set costs one row per subset, a large one the lengths of the lists
-    it scans. The costs are summed by binary size class, so only a few rows
-    reach the driver.
+    A set costs a row for each of its subsets or lists, and a comparison with every
+    pivot it can meet there; a list's pivots are no more than its members. The costs
+    are summed by binary size class, so only a few rows reach the driver.
     """
     q = F.col("_single")
+    meets = F.transform(F.slice("_rare.df", 1, q.cast("int")), lambda df: 1 + F.least(df, F.lit(PIVOTS).cast("long")))
     costs = (
         sets.groupBy(F.floor(F.log2(F.col("_n").cast("double"))).cast("int").alias("c"))
-        .agg(F.sum(q * (q + 1) / 2).alias("subsets"), F.sum(F.aggregate(F.slice("_rare.df", 1, q.cast("int")), F.lit(0).cast("long"), lambda a, x: a + x)).alias("scans"))
+        .agg(F.sum(q * (q + 1)).alias("subsets"), F.sum(F.aggregate(meets, F.lit(0).cast("long"), lambda a, x: a + x)).alias("scans"))
         .collect()
     )
     if not costs:

@@ -78,9 +78,23 @@ def test_lines_of_many_documents_go(docs, texts):
         assert (r.text, r._lines, r._dropped, r.path) == ("\n".join(kept), len(lines), len(lines) - len(kept), "p")
 
 
-@pytest.mark.parametrize("narrow_rows", [0, similarity_join.NARROW_ROWS])
-def test_similar_documents_share_a_component(docs, texts, monkeypatch, narrow_rows):
-    monkeypatch.setattr(similarity_join, "NARROW_ROWS", narrow_rows)
+def test_near_copies_cost_one_row_for_each_list(spark, monkeypatch):
+    """Sixty long near copies are looked up by single hashes, not by the many pairs of them."""
+    rng, kept = random.Random(4), {}
+    base = [f"w{rng.randrange(10**6)}" for _ in range(800)]
+    rows = [(i, " ".join(base[:k] + [f"new{i}"] + base[k:])) for i, k in enumerate(rng.sample(range(800), 60))]
+
+    def keep(df, name, write=similarity_join.written):
+        kept[name] = write(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(similarity_join, "written", keep)
+    found = group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert kept["set-signatures"].count() == kept["rare-hashes"].agg(F.sum("_single")).first()[0]
+
+
+def test_similar_documents_share_a_component(docs, texts):
     sets = {i: shingles(t) for i, t in texts.items()}
     parent = {i: i for i in sets}
 
