@@ -197,7 +197,12 @@ def group_similar(
     signatures = written(_signatures(ranked, size_boundary(ranked), percent), "set-signatures")
 
     # Members against pivots, then across the components that are left.
-    order = lambda k: F.struct(F.xxhash64(F.lit(k), "_node").alias("o"), F.col("_node").alias("p"), F.col("_n").alias("n"))
+    # Every other pivot comes from the members with the fewest hashes of their own. In a
+    # group of edited copies these are nearest to the text that all others derive from.
+    own = F.floor(20 * (F.col("_n") - F.col("_room")) / F.col("_n"))
+    order = lambda k: F.struct(
+        (own if k % 2 else F.lit(0).cast("long")).alias("c"), F.xxhash64(F.lit(k), "_node").alias("o"), F.col("_node").alias("p"), F.col("_n").alias("n")
+    )
     pivots = signatures.groupBy("_sig").agg(*[F.min(order(k)).alias(f"_p{k}") for k in range(PIVOTS)], F.count("*").alias("_m")).where("_m > 1")
     near = (
         signatures.join(pivots.select("_sig", F.array_distinct(F.array(*[F.struct(f"_p{k}.p", f"_p{k}.n") for k in range(PIVOTS)])).alias("_ps")), "_sig")
