@@ -182,14 +182,15 @@ def extract_page_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_amount_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current amount per parcel across all runs, upserted into the current-amount table."""
-    from taxlot.sources.upsert import upsert_by_key
+    from taxlot.sources.upsert import changed_rows, upsert_by_key
 
     from taxlot.plans.pipeline import stage_lock
 
     run = pipeline(spark, data_dir)
     table = run.path("current_amounts")
     with stage_lock(table):
-        return upsert_by_key(spark, fetch_log.current_amounts(run.page_outcomes()), table, "parcel_no")
+        changes = changed_rows(spark, fetch_log.current_amounts(run.page_outcomes()), table, "parcel_no")
+        return upsert_by_key(spark, changes, table, "parcel_no")
 
 
 def tax_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,6 +176,11 @@ def cut_records(lines: DataFrame, col: str = "value", width: int = RECORD_WIDTH)
     )
 
 
+def with_layout(records: DataFrame) -> DataFrame:
+    """Records with the folder they are kept in: ``layout`` is their type, or 'other' for types nobody decodes."""
+    return records.withColumn("layout", F.when(F.col("rec_type").isin(*RECORD_TYPES), F.col("rec_type")).otherwise("other"))
+
+
 def route(records: DataFrame, tag: str) -> DataFrame:
     """Records whose characters 12-13 equal ``tag`` (case-sensitive)."""
     return records.where(F.substring("record", TAG_START, TAG_LENGTH) == F.lit(tag))

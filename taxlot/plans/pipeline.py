@@ -14,6 +14,7 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxlot.operators.relational import null_safe_anti_join
 from taxlot.plans import amounts, categorize, fetch_log, ledger, reconcile, roll
@@ -116,13 +117,16 @@ class ParcelTaxRun:
         """The clean roll: 79 roll columns in lower case plus the three added ones."""
         return self.stage("clean_roll", lambda: roll.clean_roll(self.raw(tables.ROLL_ROWS)))
 
-    def ledger_records(self) -> DataFrame:
-        """The ledger extract cut into 550-character records, staged as a table."""
-        return self.stage("ledger_records", lambda: ledger.cut_records(self.raw(tables.LEDGER_LINES)))
+    def ledger_records(self, layout: str | None = None) -> DataFrame:
+        """The ledger extract cut into 550-character records; with ``layout``, only the folder of that type is read."""
+        records = self.stage(
+            "ledger_records", lambda: ledger.with_layout(ledger.cut_records(self.raw(tables.LEDGER_LINES))), partition_by="layout"
+        )
+        return (records if layout is None else records.where(F.col("layout") == layout)).drop("layout")
 
     def ledger_table(self, tag: str) -> DataFrame:
         """The typed table of one record type ('2M', '2S' or '2P')."""
-        return self.stage(f"ledger_{tag.lower()}", lambda: ledger.decode(self.ledger_records(), tag))
+        return self.stage(f"ledger_{tag.lower()}", lambda: ledger.decode(self.ledger_records(tag), tag))
 
     def parcel_attributes(self) -> DataFrame:
         return self.stage(

@@ -4,14 +4,14 @@ Every upsert writes its rows as a version of their own
 (``version=<number>`` folders); readers take each key's newest version. An
 upsert therefore costs as much as its changes, and a crash can only leave an
 uncommitted version behind, which readers ignore and a replay replaces.
-``compact`` writes all newest rows as one base version, which later readers
-start from; older folders stay until their owner removes them.
+After ``COMPACT_EVERY`` versions all newest rows are written as one base version,
+which later readers start from, so a read stays cheap however long a stream runs;
+older folders stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from taxlot.workspace import child_names, committed
 
 VERSION = "_version"
+COMPACT_EVERY = 20
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
@@ -35,15 +36,26 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
 def read_newest(spark: SparkSession, table: str, key: str | Sequence[str]) -> DataFrame | None:
     """The newest row of every key, or None before the first committed upsert."""
     keys = [key] if isinstance(key, str) else list(key)
-    parts = [spark.read.parquet(path).withColumn(VERSION, F.lit(n)) for n, path in _versions(spark, table)]
-    if not parts:
+    paths = [path for _, path in _versions(spark, table)]
+    if not paths:
         return None
-    rows = reduce(DataFrame.unionByName, parts)
+    # One scan reads all versions; the folder tells which one a row belongs to.
+    number = F.regexp_extract("_metadata.file_path", r"=([0-9]+)/[^/]*$", 1).cast("long")
+    rows = spark.read.parquet(*paths).withColumn(VERSION, number)
     values = [c for c in rows.columns if c not in (*keys, VERSION)]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*[c for c in rows.columns if c != VERSION])
 
 
+def changed_rows(spark: SparkSession, rows: DataFrame, table: str, key: str | Sequence[str]) -> DataFrame:
+    """The rows that ``table`` does not hold just so already."""
+    stored = read_newest(spark, table, key)
+    if stored is None:
+        return rows
+    known = stored.select(F.struct(*rows.columns).alias("_stored"))
+    return rows.join(known, F.struct(*rows.columns).eqNullSafe(F.col("_stored")), "left_anti")
+
+
 def upsert_by_key(
     spark: SparkSession,
     changes: DataFrame,
@@ -59,6 +71,8 @@ def upsert_by_key(
     if version is None:
         version = max((n for n, _ in _versions(spark, table)), default=-1) + 1
     changes.write.mode("overwrite").parquet(f"{table}/version={version}")
+    if len(_versions(spark, table)) > COMPACT_EVERY:
+        compact(spark, table, key)
     return read_newest(spark, table, key)
 
 

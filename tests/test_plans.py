@@ -39,3 +39,8 @@ def test_roll_filters_reach_the_scan(spark, data_root):
     df = jobs.ingest_assessor_roll(spark, f"{data_root}/sf0.001").where("situs_zip = '85001'")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(situs_zip), EqualTo(situs_zip,85001)]" in plan
+
+
+def test_each_record_type_reads_only_its_folder(spark, data_root):
+    plan = _plan(jobs.pipeline(spark, f"{data_root}/sf0.001").ledger_records("2S"))
+    assert "PartitionFilters: [isnotnull(layout" in plan and "= 2S)" in plan

@@ -102,3 +102,21 @@ def test_a_row_far_too_late_reaches_the_finished_windows(spark):
 
     assert arrive(row(1, 0), row(2, 60)) == [1]
     assert arrive(row(3, 0)) == [2]
+
+
+def test_many_upserts_keep_the_read_small(spark):
+    """Sixty versions end up in a few folders and one scan, and only changed rows are written again."""
+    from taxlot.sources.upsert import COMPACT_EVERY, _versions, changed_rows, read_newest, upsert_by_key
+
+    table = tempfile.mkdtemp(prefix="taxlot-upserts-", dir="/tmp") + "/t"
+    expected = {}
+    for k in range(3 * COMPACT_EVERY):
+        rows = [(f"p{(k * 7 + i) % 50}", None if i == 0 else k) for i in range(5)]
+        expected |= dict(rows)
+        upsert_by_key(spark, spark.createDataFrame(rows, "parcel_no string, amount int").coalesce(1), table, "parcel_no", version=k)
+    newest = read_newest(spark, table, "parcel_no")
+    assert dict(map(tuple, newest.collect())) == expected
+    assert len(_versions(spark, table)) <= COMPACT_EVERY
+    assert newest._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 1
+    same = spark.createDataFrame(list(expected.items()) + [("new", 1)], "parcel_no string, amount int")
+    assert [tuple(r) for r in changed_rows(spark, same, table, "parcel_no").collect()] == [("new", 1)]
