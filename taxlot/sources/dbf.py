@@ -2,7 +2,8 @@
 
 A .dbf file is a header (record count, header length, record length, field
 descriptors) followed by fixed-length records, each starting with a
-deletion flag. The reader splits the records into ranges, one input
+deletion flag. Files are read by byte ranges through the file system that their
+address names (a local path, ``file://``, ``hdfs://``, ``s3://``). The reader splits the records into ranges, one input
 partition each, so executors read one file in parallel; deleted records are
 skipped and every field is returned as text with its padding removed.
 
@@ -14,16 +15,27 @@ Register once per session, then read::
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 
+from pyarrow import NativeFile, fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Shared storage answers few large reads faster than many small ones.
+RECORDS_AT_ONCE = 10_000
+
+
+def open_file(path: str) -> NativeFile:
+    """A file of any file system, open for reading at any place."""
+    system, name = fs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path))
+    return system.open_input_file(name)
+
 
 def read_header(path: str) -> tuple[int, int, int, list[tuple[str, str, int]]]:
     """(record count, header length, record length, [(name, type, width), ...]) of a .dbf file."""
-    with open(path, "rb") as fh:
+    with open_file(path) as fh:
         head = fh.read(32)
         count, header_len, record_len = struct.unpack("<IHH", head[4:12])
         fields = []
@@ -61,10 +73,13 @@ class DbfReader(DataSourceReader):
             offsets[name] = (pos, width)
             pos += width
         wanted = [offsets[f.name] for f in self.schema.fields]
-        with open(self.path, "rb") as fh:
+        with open_file(self.path) as fh:
             fh.seek(header_len + partition.start * record_len)
-            for _ in range(partition.start, partition.stop):
-                rec = fh.read(record_len)
+            for k in range(partition.start, partition.stop):
+                if (k - partition.start) % RECORDS_AT_ONCE == 0:
+                    chunk = fh.read(min(RECORDS_AT_ONCE, partition.stop - k) * record_len)
+                at = (k - partition.start) % RECORDS_AT_ONCE * record_len
+                rec = chunk[at : at + record_len]
                 if len(rec) < record_len:
                     break
                 if rec[:1] == b"*":

@@ -36,7 +36,8 @@ def test_dbf_reads_in_parallel_and_skips_deleted_records(spark):
             for i in range(1, 1001)]
     rows[10] = (11, "007-03-005", "131", "Ñorte", None)
     _write_dbf(path, fields, rows, deleted={3, 500})
-    df = read_dbf(spark, path, ["APN", "PUC", "City", "ZipCode"], records_per_partition=128)
+    df = read_dbf(spark, f"file://{path}", ["APN", "PUC", "City", "ZipCode"], records_per_partition=128)
+    assert df.count() == read_dbf(spark, path).count()
     assert df.rdd.getNumPartitions() == 8
     got = df.collect()
     assert len(got) == 998
