@@ -33,7 +33,7 @@ from taxlot.llm.text import or_empty
 from taxlot.operators.graph import connected_components
 from taxlot.workspace import fresh_folder
 
-PIVOTS = 8
+PIVOTS = 4
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
