@@ -22,10 +22,11 @@ def trimmed(col: Column | str) -> Column:
     return F.trim(c)
 
 
-def ascii_int(col: Column | str) -> Column:
-    """The text as a bigint when, trimmed of blanks, it is only ASCII digits; else NULL."""
+def ascii_int(col: Column | str, max_digits: int | None = None) -> Column:
+    """The text as a bigint when, trimmed of blanks, it is only ASCII digits (at most ``max_digits``); else NULL."""
     t = trimmed(col)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    digits = f"{{1,{max_digits}}}" if max_digits else "+"
+    return F.when(t.rlike(rf"\A[0-9]{digits}\z"), t.try_cast("bigint"))
 
 
 def code_prefix(col: Column | str, n: int) -> Column:

@@ -16,7 +16,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 from taxlot.operators.lookup import in_steps
-from taxlot.plans import area_tax, categorize, fetch_log, ledger, map_release, reconcile, reports, roll, tax_site
+from taxlot.plans import area_tax, categorize, coverage, fetch_log, homes, ledger, map_release, reconcile, reports, roll, tax_site
 from taxlot.plans.pipeline import ParcelTaxRun
 from taxlot.sources import tables
 from taxlot.sources.files import scan_csv
@@ -260,6 +260,29 @@ def shift_levies_to_land(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_tax.shift_to_land(run.categorized(), run.clean_roll())
 
 
+def tax_recipients_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which public bodies the tax billed in each census tract goes to, and in what shares."""
+    run = pipeline(spark, data_dir)
+    return area_tax.recipients_by_tract(run.ledger_table("2M"), run.ledger_table("2S"), clean_tract_crosswalk(spark, data_dir))
+
+
+def home_tax_rate_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cheap homes pay a higher share of their value in tax than dear ones in the same tax area."""
+    run = pipeline(spark, data_dir)
+    return homes.tax_rate_by_value(run.categorized(), run.clean_roll())
+
+
+def comparable_land_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's land value beside the five homes nearest in lot size, as evidence for an appeal."""
+    return homes.comparable_homes(pipeline(spark, data_dir).clean_roll(), clean_tract_crosswalk(spark, data_dir))
+
+
+def account_for_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every parcel of the raw roll, and which stage lost it."""
+    run = pipeline(spark, data_dir)
+    return coverage.account_for_parcels(run.raw(tables.ROLL_ROWS), run.raw(tables.ZIP_CODES), run.final())
+
+
 # -- pipeline stages ----------------------------------------------------------
 def ingest_parcel_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcel map's attributes per feature, written as the attribute table."""

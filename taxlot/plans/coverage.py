@@ -1,11 +1,13 @@
-"""Which sources know each parcel key: roll, ledger, parcel map, tract crosswalk."""
+"""Where parcels are known, and where the pipeline loses them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxlot.functions.text import ledger_parcel_key
+from taxlot.functions.text import code_prefix, ledger_parcel_key
+from taxlot.operators.relational import broadcast_if_small
+from taxlot.plans.roll import MAX_BROADCAST_ZIPS, is_parcel_record, parcel_number
 
 SOURCES = ("in_roll", "in_ledger", "in_map", "in_crosswalk")
 
@@ -31,3 +33,34 @@ def source_coverage(clean: DataFrame, m2: DataFrame, shapes: DataFrame, crosswal
     return tagged.groupBy("parcel_no").agg(
         *[F.max(F.col("_src") == i).alias(name) for i, name in enumerate(SOURCES)]
     )
+
+
+def account_for_parcels(rows: DataFrame, zips: DataFrame, final: DataFrame) -> DataFrame:
+    """What became of every parcel of the raw roll: ``final``, or the stage that lost it.
+
+    One pass over the raw rows tells how far each parcel could get; the rows
+    are counted before they meet the final table, so a parcel that is listed
+    very often costs one row there.
+    """
+    known = zips.select(F.trim("zip").alias("_zip")).where(F.col("_zip").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    clean = is_parcel_record() & F.col("PROPERTY_USE_CODE").isNotNull()
+    listed = rows.select(
+        parcel_number().alias("parcel_no"),
+        is_parcel_record().alias("_parcel"),
+        clean.alias("_clean"),
+        F.when(clean, F.trim(code_prefix("SITUS_ZIP", 5))).alias("_zip"),
+    ).where(F.col("parcel_no").isNotNull())
+    reached = listed.join(broadcast_if_small(known, MAX_BROADCAST_ZIPS), "_zip", "left").groupBy("parcel_no").agg(
+        F.count(F.lit(1)).alias("raw_rows"), *[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("_parcel", "_clean", "_known")]
+    )
+    ended = final.where(F.col("parcel_no").isNotNull()).groupBy("parcel_no").agg(F.count(F.lit(1)).alias("_final"))
+    outcome = (
+        F.when(F.col("_final") > 0, "final")
+        .when(F.col("_known"), "land use")
+        .when(F.col("_clean"), "unknown zip")
+        .when(F.col("_parcel"), "no use code")
+        .otherwise("record type")
+    )
+    return reached.join(ended, "parcel_no", "left").select(
+        "parcel_no", outcome.alias("outcome"), "raw_rows", F.coalesce("_final", F.lit(0)).cast("long").alias("final_rows")
+    )

@@ -755,7 +755,68 @@ JOIN (SELECT parcel_no, min(tax_area_code) AS tax_area_code, min(v) AS land_valu
 WINDOW area AS (PARTITION BY tax_area_code)
 """, ["categorized", "clean_roll"])
 
+_BILLED_BY_TRACT = " UNION ALL ".join(
+    [f"SELECT {_KEY9} AS k, '{x}' AS recipient, {x}_tax AS amount FROM ledger_2m" for x in _LEVIES]
+    + [f"SELECT {_KEY9}, 'spec_dist', spec_dist_tax FROM ledger_2s"]
+)
+TAX_RECIPIENTS_BY_TRACT_SQL = with_steps(f"""
+SELECT TRACTCE, recipient, billed, CAST(billed AS DOUBLE) / nullif(CAST(sum(billed) OVER (PARTITION BY TRACTCE) AS DOUBLE), 0) AS share
+FROM (SELECT TRACTCE, recipient, CAST(sum(amount) AS DECIMAL(38,2)) AS billed
+      FROM ({_BILLED_BY_TRACT}) LEFT JOIN ({CLEAN_TRACT_CROSSWALK_SQL}) ON k = parcel_no
+      WHERE amount IS NOT NULL GROUP BY ALL)
+""", ["ledger_2m", "ledger_2s"])
+
+
+def _short_int(x: str, digits: int) -> str:
+    return f"CASE WHEN regexp_full_match(trim({x}), '[0-9]{{1,{digits}}}') THEN CAST(trim({x}) AS BIGINT) END"
+
+
+HOME_TAX_RATE_BY_VALUE_SQL = with_steps(f"""
+SELECT tax_area_code, CAST(tenth AS INTEGER) AS tenth, count(*) AS homes, CAST(sum(value) AS DECIMAL(38,0)) AS total_value,
+  CAST(sum(tax_2023) AS DECIMAL(38,2)) AS total_tax, CAST(sum(tax_2023) AS DOUBLE) / CAST(sum(value) AS DOUBLE) AS tax_rate
+FROM (
+  SELECT *, 1 + 10 * (rank() OVER (PARTITION BY tax_area_code ORDER BY value) - 1) // count(*) OVER (PARTITION BY tax_area_code) AS tenth
+  FROM (SELECT parcel_no, max(tax_2023) AS tax_2023 FROM categorized WHERE tax_2023 > 0 AND major_category = 'SFR' GROUP BY parcel_no)
+  JOIN (SELECT parcel_no, min(tax_area_code) AS tax_area_code, min(v) AS value
+        FROM (SELECT parcel_no, tax_area_code, {_short_int('land_full_cash_value', 17)} + {_short_int('imp_full_cash_value', 17)} AS v FROM clean_roll)
+        GROUP BY parcel_no
+        HAVING count(DISTINCT (tax_area_code, v)) = 1 AND bool_and(tax_area_code IS NOT NULL AND v > 0 IS TRUE)) USING (parcel_no))
+GROUP BY tax_area_code, tenth
+""", ["categorized", "clean_roll"])
+COMPARABLE_LAND_VALUES_SQL = with_steps(f"""
+, homes AS (
+  SELECT parcel_no, TRACTCE, min(lot) AS lot_size, min(land) AS land_value
+  FROM (SELECT parcel_no, {major_case('property_use_code')} AS m, {_short_int('acres', 18)} AS lot, {_short_int('land_full_cash_value', 18)} AS land FROM clean_roll)
+  JOIN ({CLEAN_TRACT_CROSSWALK_SQL}) USING (parcel_no)
+  GROUP BY ALL
+  HAVING count(DISTINCT (m, lot, land)) = 1 AND bool_and((m = 'SFR' AND lot > 0 AND land IS NOT NULL) IS TRUE)),
+near AS (
+  SELECT h.parcel_no, o.parcel_no AS other, o.land_value AS other_value,
+    row_number() OVER (PARTITION BY h.parcel_no ORDER BY abs(o.lot_size - h.lot_size), o.parcel_no) AS place
+  FROM homes h JOIN homes o ON h.TRACTCE = o.TRACTCE AND h.parcel_no <> o.parcel_no)
+SELECT parcel_no, TRACTCE, lot_size, land_value, coalesce(others, []) AS comparables, mean AS comparable_value
+FROM homes LEFT JOIN (
+  SELECT parcel_no, list(other ORDER BY place) AS others, CAST(sum(other_value) AS DOUBLE) / count(*) AS mean
+  FROM near WHERE place <= 5 GROUP BY parcel_no) USING (parcel_no)
+""", ["clean_roll"])
+ACCOUNT_FOR_PARCELS_SQL = with_steps(f"""
+SELECT parcel_no, CASE WHEN final_rows > 0 THEN 'final' WHEN in_zip THEN 'land use' WHEN in_clean THEN 'unknown zip'
+  WHEN in_type THEN 'no use code' ELSE 'record type' END AS outcome, raw_rows, coalesce(final_rows, 0) AS final_rows
+FROM (
+  SELECT lpad(BOOK, 3, '0') || lpad(MAP, 2, '0') || ({_ITEM}) AS parcel_no, count(*) AS raw_rows, bool_or({_IS_PARCEL}) AS in_type
+  FROM roll_rows GROUP BY 1)
+LEFT JOIN (
+  SELECT parcel_no, TRUE AS in_clean, bool_or(trim(situs_zip) IN (SELECT trim(zip) FROM zip_codes)) AS in_zip
+  FROM clean_roll GROUP BY parcel_no) USING (parcel_no)
+LEFT JOIN (SELECT parcel_no, count(*) AS final_rows FROM final GROUP BY parcel_no) USING (parcel_no)
+WHERE parcel_no IS NOT NULL
+""", ["clean_roll", "final"])
+
 JOB_SQL: dict[str, str] = {
+    "tax_recipients_by_tract": TAX_RECIPIENTS_BY_TRACT_SQL,
+    "home_tax_rate_by_value": HOME_TAX_RATE_BY_VALUE_SQL,
+    "comparable_land_values": COMPARABLE_LAND_VALUES_SQL,
+    "account_for_parcels": ACCOUNT_FOR_PARCELS_SQL,
     "ingest_assessor_roll": INGEST_ASSESSOR_ROLL_SQL,
     "quarantine_roll_rows": QUARANTINE_ROLL_ROWS_SQL,
     "duplicate_roll_rows": DUPLICATE_ROLL_ROWS_SQL,

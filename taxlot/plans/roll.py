@@ -93,6 +93,11 @@ def is_parcel_record(record_type: str = "RECORD_TYPE") -> Column:
     )
 
 
+def parcel_number() -> Column:
+    """A raw roll row's parcel number from its book, map and item; NULL when one is missing."""
+    return composite_key(zero_pad("BOOK", 3), zero_pad("MAP", 2), pad_if_numeric("ITEM", 3))
+
+
 def clean_roll(rows: DataFrame) -> DataFrame:
     """Keep parcel records with a use code, normalise keys and codes, and convert acres.
 
@@ -118,7 +123,7 @@ def clean_roll(rows: DataFrame) -> DataFrame:
     return kept.select(
         *cols,
         code_prefix(code, 2).alias("property_use_code_major"),
-        composite_key(book, map_, item).alias("parcel_no"),
+        parcel_number().alias("parcel_no"),
         acres.alias("acres_clean"),
     )
 

@@ -21,6 +21,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if v != v:
             return "nan"
