@@ -13,17 +13,19 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from taxlot.llm.tables import attach, written
-from taxlot.llm.text import bind, row_keys
+from taxlot.llm.text import row_keys
 
 PASSAGE, WINDOW = 51, 16
 SAMPLE = PASSAGE - WINDOW + 1
-WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+WORD_IN_TEXT = re.compile(r"[^\x20\x09-\x0D]+")
 FACTORS = np.random.default_rng(0).integers(1, 2**63, (2, PASSAGE), np.uint64) | np.uint64(1)
 
 
@@ -82,22 +84,31 @@ def later_copies(texts: DataFrame) -> DataFrame:
     return later.groupBy("_k1", "_k2").agg(F.collect_set("_word").alias("_copied"))
 
 
+def _without(text: str, copied: list[int]) -> tuple[str, int]:
+    """The text without the runs that start at the given words, and the number of words cut."""
+    starts = [m.start() for m in WORD_IN_TEXT.finditer(text)]
+    kept, place, done, n = [], 0, 0, 0
+    for first in sorted(copied):
+        begin = max(first, done)
+        kept.append(text[place : starts[begin]])
+        done = first + PASSAGE
+        n += done - begin
+        place = starts[done] if done < len(starts) else len(text)
+    return "".join(kept) + text[place:], n
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("words", LongType()))
+def _cut(texts: pd.Series, copied: pd.Series) -> pd.DataFrame:
+    rows = [(None, 0) if c is None else _without(t, c) for t, c in zip(texts, copied)]
+    return pd.DataFrame(rows, columns=["text", "words"])
+
+
 def drop_long_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Remove the words of later copies of passages; adds ``_cut_words``, their number."""
     keyed = docs.select("*", *row_keys(id_col, text_col))
     copies = later_copies(keyed.select("_k1", "_k2", F.col(id_col).alias("_id"), F.col(text_col).alias("_text")))
     joined = attach(keyed, written(copies, "copied-words"), ["_k1", "_k2"])
-    covered = F.array_distinct(F.flatten(F.transform("_copied", lambda c: F.sequence(c, c + PASSAGE - 1))))
-    # White space before the first word is a piece of its own.
-    indented = F.col(text_col).rlike(r"\A[\x20\x09-\x0D]").cast("long")
-
-    def cut(pieces: Column) -> Column:
-        places = F.sequence(F.lit(0).cast("long"), F.size(pieces).cast("long") - 1)
-        kept = F.array_except(places, F.transform(covered, lambda c: c + indented))
-        return F.array_join(F.transform(kept, lambda i: F.get(pieces, i.cast("int"))), "")
-
-    text = F.when(F.col("_copied").isNull(), F.col(text_col)).otherwise(bind(F.split(F.col(text_col), WORD_START, -1), cut))
-    return joined.select(
-        *[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-        F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("_cut_words"),
-    ).withColumn("_cut_words", F.greatest("_cut_words", F.lit(0)))
+    # Texts without copies stay in the JVM.
+    cut = joined.withColumn("_left", _cut(F.when(F.col("_copied").isNotNull(), F.col(text_col)), F.col("_copied")))
+    text = F.when(F.col("_copied").isNull(), F.col(text_col)).otherwise(F.col("_left.text"))
+    return cut.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns], F.col("_left.words").alias("_cut_words"))

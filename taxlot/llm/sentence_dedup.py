@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from taxlot.llm.long_copies import drop_long_copies
 from taxlot.llm.tables import attach, written
 from taxlot.llm.text import SPACE_RUN, SPACES, bind, lower_ascii, or_empty, row_keys
+from taxlot.operators.relational import hot_keys, join_hot_keys
 
 # A sentence ends with its white space after . ! or ?, or at a line's end.
 # Both need white space before and a word after, so that is tested first.
@@ -59,7 +60,7 @@ def drop_repeated_passages(
     space and with A-Z in lower case; what stays is unchanged, white space
     included. All columns are kept; ``_sentences``, ``_repeated`` (sentences in
     repeated runs, first ones included), ``_removed`` and ``_cut_words`` (words of
-longer passages, removed from what the sentences left) are added. NULL
+    longer passages, removed from what the sentences left) are added. NULL
     becomes an empty text. Rows equal in id and text are one document and end
     up equal; NULL ids come first in the order.
     """
@@ -68,6 +69,7 @@ longer passages, removed from what the sentences left) are added. NULL
     spans = keyed.select("_k1", "_k2", F.col(id_col).alias("_id"), F.explode(_spans(sentences, run, min_words)).alias("_s")).select(
         "_k1", "_k2", "_id", F.col("_s.pos").alias("_pos"), F.col("_s.h1").alias("_h1"), F.col("_s.h2").alias("_h2")
     )
+    spans = written(spans, "sentence-runs")
     repeated = written(
         spans.groupBy("_h1", "_h2").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_h1", "_h2"), "repeated-runs"
     )
@@ -77,7 +79,10 @@ longer passages, removed from what the sentences left) are added. NULL
     covered = lambda rows, name: rows.select(
         "_k1", "_k2", F.explode(F.sequence("_pos", F.col("_pos") + run - 1)).alias("_p")
     ).groupBy("_k1", "_k2").agg(F.collect_set("_p").alias(name))
-    known = places.join(first, ["_h1", "_h2"]).select("_k1", "_k2", "_pos", (here != F.col("_first")).alias("_later"))
+    # A passage that very many documents share is split over the tasks.
+    firsts = first.select("_h1", F.col("_h2").alias("_other"), "_first")
+    met = join_hot_keys(places, firsts, "_h1", "inner", hot_keys(places, "_h1")).where(F.col("_h2") == F.col("_other"))
+    known = met.select("_k1", "_k2", "_pos", (here != F.col("_first")).alias("_later"))
     marks = covered(known, "_in").join(covered(known.where("_later"), "_gone"), ["_k1", "_k2"], "left")
     joined = attach(keyed, written(marks, "repeated-sentences"), ["_k1", "_k2"])
 
