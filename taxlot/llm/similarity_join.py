@@ -34,6 +34,7 @@ from taxlot.operators.graph import connected_components
 from taxlot.workspace import fresh_folder
 
 PIVOTS = 4
+SLICE_BYTES = 250_000
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
@@ -50,7 +51,7 @@ def _sketch(size: int, percent: int, whole: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in slices(batch.column("_text")):
+            for first, data, offsets in slices(batch.column("_text"), SLICE_BYTES):
                 values, at = shingle_sets(data, offsets, size)
                 n = np.diff(at)
                 keep = n if whole else np.minimum(n, n - _needed(n, percent) + 1 + n // 8)
