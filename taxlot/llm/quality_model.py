@@ -1,7 +1,7 @@
 """Classify text quality from trusted good examples and unlabelled text.
 
-Good examples are labelled, everything else is unlabelled web text, and the
-share of good text (the class prior) is estimated from the labelled rows. A
+Good examples are labelled, everything else is unlabelled web text. The share
+of good text in it (the class prior) is estimated from these two alone. A
 logistic model minimises the non-negative risk of positive-unlabelled
 learning: the unlabelled risk of being called bad, less the part that good
 text causes, must not fall below zero, which keeps the model from learning the
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.llm.shingles import slices, word_hashes
-from taxlot.llm.tables import attach, written
+from taxlot.llm.tables import without, written
 from taxlot.llm.text import row_keys
 
 MEASURES = ("log_words", "word_length", "upper", "symbols", "exclaims", "pipes", "digits", "distinct", "repeats", "top_word", "lines")
@@ -76,11 +76,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(x) @ self.weights + self.bias, -30, 30)))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
     """Minimise the non-negative risk by gradient steps (Adam).
 
     While the estimated risk of bad text is negative, the steps undo the
-    overfit instead of going on.
+    overfit instead of going on. Without a ``prior`` the model merely tells the
+    two samples apart.
     """
     x = np.concatenate([good, unlabelled])
     quantiles = np.concatenate([np.linspace(0.05, 0.95, BINS), [0.98, 0.995]])
@@ -92,10 +93,11 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
     for t in range(1, steps + 1):
         narrow = w.astype(np.float32)
         zp, zu = p @ narrow + b, u @ narrow + b
-        bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        bad_p, bad_u = -prior * sigmoid(zp) / len(p), sigmoid(zu) / len(u)
+        share = prior or 0.0
+        bad_risk = np.logaddexp(0, zu).mean() - share * np.logaddexp(0, zp).mean()
+        bad_p, bad_u = -share * sigmoid(zp) / len(p), sigmoid(zu) / len(u)
         if bad_risk >= 0:
-            gp, gu = bad_p - prior * sigmoid(-zp) / len(p), bad_u
+            gp, gu = bad_p - (prior or 1.0) * sigmoid(-zp) / len(p), bad_u
         else:
             gp, gu = -bad_p, -bad_u
         g = np.concatenate([gp.astype(np.float32) @ p + gu.astype(np.float32) @ u + decay * w, [gp.sum() + gu.sum()]])
@@ -106,6 +108,24 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
     return QualityModel(model.edges, w, float(b[0]))
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray, error: float = 0.1) -> float:
+    """The share of good text among the unlabelled, estimated from both samples.
+
+    Above any score, the unlabelled share is at least the prior times the good
+    share. A model learns the scores on one half of the samples; on the other,
+    the cutoff with the least upper bound on the ratio gives the estimate.
+    """
+    model = fit(good[::2], unlabelled[::2], None)
+    p, u = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
+    if not len(p) or not len(u):
+        return 0.5
+    cutoffs = np.unique(p)
+    above = lambda scores: 1 - np.searchsorted(scores, cutoffs) / len(scores)
+    margin = sum(np.sqrt(np.log(4 / error) / (2 * len(s))) for s in (p, u))
+    best = np.argmin((above(u) + margin) / above(p))
+    return float(min(above(u)[best] / above(p)[best], 0.99))
+
+
 def _score(model: QualityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,13 +167,12 @@ def score_quality(
     trusted = drawn(good)
     if not len(trusted):
         return measures.select(F.col("_id").alias(id_col), "_k1", "_k2", F.lit(1.0).alias("score"))
-    prior = known.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0]
-    model = fit(trusted, drawn(measures), min(prior, 0.99))
+    unlabelled = drawn(measures)
+    model = fit(trusted, unlabelled, class_prior(trusted, unlabelled))
     scores = measures.mapInArrow(_score(model), f"_k1 long, _k2 long, _id {id_type}, score double")
     return scores.withColumnRenamed("_id", id_col)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents that score at least 0.5, with all their columns."""
-    low = score_quality(docs, labels, id_col, text_col, **options).where("score < 0.5").select("_k1", "_k2").distinct()
-    return attach(docs.select("*", *row_keys(id_col, text_col)), written(low, "low-quality"), ["_k1", "_k2"], "left_anti").select(*docs.columns)
+    return without(docs, score_quality(docs, labels, id_col, text_col, **options).where("score < 0.5"), "low-quality", id_col, text_col)
