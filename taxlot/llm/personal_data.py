@@ -11,9 +11,10 @@ where no format knows them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ ANNOUNCED = re.compile(
     r"""|[=:#][\x20\x09-\x0D]*(?P<bare>[^\x20\x09-\x0D"'=:#][^\x20\x09-\x0D"']*)"""
 )
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+")
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CONTEXT_CHARS = 40
 SHORT = 12
 
@@ -98,17 +100,35 @@ def _announced(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def patterns(text: str, start: int, end: int) -> list[str]:
+def free_of(spans: set[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a range overlaps none of the spans, by binary search."""
+    ordered = sorted(spans)
+    starts = [start for start, _ in ordered]
+    # The furthest end of all spans up to each one, as spans may overlap.
+    ends = list(accumulate((end for _, end in ordered), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
+    return free
+
+
+def patterns(text: str, start: int, end: int, words: list[tuple[int, int]]) -> list[str]:
     """The patterns of an identifier: its last one to three preceding words, and its shape.
 
-    Preceding words count where they announce a value, that is, where the last
-    one ends in a mark such as = or :. Plain words come before anything.
+    ``words`` are the places of all words of the text. Preceding words count
+    where they announce a value, that is, where the last one ends in a mark such
+    as = or :. Plain words come before anything. A long word counts by its last
+    ``CONTEXT_CHARS`` characters, wherever it stands.
     """
-    before = text[max(0, start - CONTEXT_CHARS) : start]
-    words = before.split()
-    touching = "" if before[-1:].isspace() or not before else "|"
-    announces = bool(words) and words[-1][-1] in "=:#\"'"
-    return [f"before:{' '.join(words[-k:])}{touching}" for k in (1, 2, 3) if announces and len(words) >= k] + [f"shape:{_shape(text[start:end])}"]
+    shape = f"shape:{_shape(text[start:end])}"
+    last = bisect_left(words, (start,))
+    before = [text[max(a, min(b, start) - CONTEXT_CHARS) : min(b, start)] for a, b in words[max(0, last - 3) : last]]
+    if not before or before[-1][-1] not in "=:#\"'":
+        return [shape]
+    touching = "" if words[last - 1][1] < start else "|"
+    return [f"before:{' '.join(before[-k:])}{touching}" for k in range(1, len(before) + 1)] + [shape]
 
 
 def _join(spans: list[tuple[str, int, int]]) -> str:
@@ -129,14 +149,14 @@ def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.append([sum(s[0] == k for s in spans) for k in KINDS])
                 sure = {m.span() for m in SECRET.finditer(text)}
                 seeds = {s[1:] for s in spans} | sure | {m.span() for m in TOKEN.finditer(text)}
-                taken = np.array(sorted(seeds), np.int64).reshape(-1, 2)
-                free = lambda a, b: not len(taken) or not ((taken[:, 0] < b) & (taken[:, 1] > a)).any()
+                free = free_of(seeds)
                 values = [s for s in _announced(text) if free(*s)]
-                taken = np.array(sorted([*seeds, *values]), np.int64).reshape(-1, 2)
+                free = free_of(seeds.union(values))
                 new = values + [m.span() for m in IDENTIFIER.finditer(text) if free(*m.span())]
+                words = [m.span() for m in WORD.finditer(text)] if seeds or new else []
                 others.append(
                     [
-                        {"start": a, "stop": b, "value": text[a:b], "seed": seed, "sure": (a, b) in sure, "patterns": patterns(text, a, b)}
+                        {"start": a, "stop": b, "value": text[a:b], "seed": seed, "sure": (a, b) in sure, "patterns": patterns(text, a, b, words)}
                         for seed, group in ((True, sorted(seeds)), (False, new))
                         for a, b in group
                     ]
@@ -188,10 +208,11 @@ def find_personal_data(
     """Personal data of every text, as spans in code points with exclusive ends.
 
     Returns ``id_col``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``,
-    ``base`` and ``spans``. Spans are written ``kind:start:end`` and joined by
+    ``base``, ``spans`` and ``n_found``, the number of ``spans``. Spans are written ``kind:start:end`` and joined by
     commas. ``base`` has the fixed formats; ``spans`` adds ``secret`` for
     secret formats and for identifiers found by their context. NULL and empty texts have none.
-    Repeated rows get equal results.
+    Repeated rows get equal results. The time for a very long text grows with its length.
+    An empty table gives an empty one.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(*row_keys(id_col, text_col), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
@@ -215,9 +236,11 @@ def find_personal_data(
         lambda s: F.concat(F.lit("secret:"), s["start"], F.lit(":"), s["stop"]),
     )
     new = F.coalesce(F.array_join(listed, ","), F.lit(""))
+    n_found = sum(F.col(f"n_{k}") for k in KINDS) + F.coalesce(F.size(listed), F.lit(0))
     return attach(found.drop("_entities"), extra, ["_k1", "_k2"]).select(
         F.col("_id").alias(id_col),
         *[f"n_{k}" for k in KINDS],
         "base",
         F.concat("base", F.when((F.col("base") != "") & (new != ""), ",").otherwise(""), new).alias("spans"),
+        n_found.cast("long").alias("n_found"),
     )
