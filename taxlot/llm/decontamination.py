@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.llm.shingles import shingle_sets, slices
-from taxlot.llm.tables import attach, written
+from taxlot.llm.tables import attach, without, written
 from taxlot.llm.text import row_keys
 
 BINS_PER_SHINGLE = 16
@@ -141,6 +141,4 @@ def find_contained(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents that hold none of the items, with all their columns."""
-    found = written(find_contained(docs, items, id_col, text_col, **options).select("_k1", "_k2").distinct(), "contaminated")
-    k1, k2 = row_keys(id_col, text_col)
-    return attach(docs.select("*", k1, k2), found, ["_k1", "_k2"], "left_anti").select(*docs.columns)
+    return without(docs, find_contained(docs, items, id_col, text_col, **options), "contaminated", id_col, text_col)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxlot.llm.tables import attach, written
+from taxlot.llm.tables import attach, put_back, set_apart, written
 from taxlot.llm.text import SPACES, lower_ascii, or_empty, row_keys
 
 
@@ -32,8 +32,11 @@ def drop_common_lines(
     ``text_col`` holds the remaining lines joined by newlines, and ``_lines``
     and ``_dropped`` count the lines before and the lines dropped. A NULL or
     empty text is one empty line and becomes an empty text. Rows equal in id
-    and text count as one document. An empty table gives an empty table.
+    and text count as one document. An empty table gives an empty table. Input
+    columns named ``_lines`` or ``_dropped`` give way to the counts.
     """
+    given = docs
+    docs, id_col, text_col = set_apart(docs, id_col, text_col)
     keyed = docs.select("*", *row_keys(id_col, text_col))
     split = F.split(or_empty(text_col), "\n", -1)
     lines = keyed.select("_k1", "_k2", F.posexplode(split).alias("_pos", "_line")).select(
@@ -62,9 +65,10 @@ def drop_common_lines(
             lambda i: F.get(all_lines, i),
         ),
     )[0]
-    return joined.select(
+    kept = joined.select(
         *[c for c in docs.columns if c != text_col],
         F.when(F.col("_gone").isNull(), or_empty(text_col)).otherwise(F.array_join(rest, "\n")).alias(text_col),
         F.size(split).cast("long").alias("_lines"),
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("_dropped"),
-    ).select(*docs.columns, "_lines", "_dropped")
+    )
+    return put_back(kept, given)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxlot.llm.tables import put_back, set_apart
 from taxlot.llm.text import words
 
 KEY_RANGES = 4096
@@ -71,8 +72,11 @@ def mix_sources(
     only its first words. No document gives more than ``max_epochs`` times
     its size, rounded up. NULL sources are one source, NULL and blank texts have size 0
     and give nothing. Repeated rows are separate documents; equal ids and
-    sizes tie, and either order gives the same rows. Reruns agree.
+    sizes tie, and either order gives the same rows. Reruns agree. Input columns
+    with the names of added ones give way to them. An empty table gives an empty one.
     """
+    given = docs
+    docs, id_col, text_col, source_col = set_apart(docs, id_col, text_col, source_col)
     # The marks keep the NULL source apart from every text, and last.
     source = F.when(F.col(source_col).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col(source_col)))
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(id_col).isNull())
@@ -102,10 +106,11 @@ def mix_sources(
     epochs = F.when(F.col("_source_size") > 0, F.floor(budget / F.col("_source_size"))).otherwise(F.lit(0))
     rest = budget - epochs * F.col("_source_size")
     cut = F.greatest(F.lit(0), F.least(F.col("_size"), rest - F.col("_before") - F.col("_inside")))
-    return placed.select(
+    taken = placed.select(
         *docs.columns,
         "_size",
         "_source_size",
         F.col("_target").cast("double").alias("_target"),
         (epochs * F.col("_size") + cut).cast("long").alias("_taken"),
     )
+    return put_back(taken, given)

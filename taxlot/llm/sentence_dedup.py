@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.llm.long_copies import drop_long_copies
-from taxlot.llm.tables import attach, written
+from taxlot.llm.tables import attach, put_back, set_apart, written
 from taxlot.llm.text import SPACE_RUN, SPACES, bind, lower_ascii, or_empty, row_keys
 from taxlot.operators.relational import hot_keys, join_hot_keys
 
@@ -62,8 +62,11 @@ def drop_repeated_passages(
     repeated runs, first ones included), ``_removed`` and ``_cut_words`` (words of
     longer passages, removed from what the sentences left) are added. NULL
     becomes an empty text. Rows equal in id and text are one document and end
-    up equal; NULL ids come first in the order.
+    up equal; NULL ids come first in the order. Input columns with the names of
+    added ones give way to them. An empty table gives an empty one.
     """
+    given = docs
+    docs, id_col, text_col = set_apart(docs, id_col, text_col)
     keyed = docs.select("*", *row_keys(id_col, text_col))
     sentences = F.split(or_empty(text_col), SENTENCE_END, -1)
     spans = keyed.select("_k1", "_k2", F.col(id_col).alias("_id"), F.explode(_spans(sentences, run, min_words)).alias("_s")).select(
@@ -105,4 +108,4 @@ def drop_repeated_passages(
         F.col("_cut.repeated").alias("_repeated"),
         F.col("_cut.removed").alias("_removed"),
     )
-    return drop_long_copies(written(left, "sentences-left"), id_col, text_col)
+    return put_back(drop_long_copies(written(left, "sentences-left"), id_col, text_col), given)

@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxlot.llm.shingles import shingle_sets, slices
-from taxlot.llm.tables import attach, written
-from taxlot.llm.text import or_empty
+from taxlot.llm.tables import attach, put_back, set_apart, written
+from taxlot.llm.text import SPACES, or_empty
 from taxlot.operators.graph import connected_components
 from taxlot.workspace import fresh_folder
 
@@ -151,6 +151,11 @@ def _in_reach(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def text_keys(text_col: str) -> list[Column]:
+    """Two 64-bit hashes that stand for a text; NULL is empty."""
+    return [F.xxhash64(or_empty(text_col)).alias("_t1"), F.xxhash64(F.lit("text"), or_empty(text_col)).alias("_t2")]
+
+
 def group_similar(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -167,12 +172,13 @@ def group_similar(
     id are one document, and rows with a NULL id are linked with nothing and
     get a NULL component.
     """
-    size = (F.xxhash64(or_empty(text_col)).alias("_t1"), F.xxhash64(F.lit("text"), or_empty(text_col)).alias("_t2"))
-    ids = written(docs.select(F.col(id_col).cast("long").alias("_id"), *size), "text-keys")
+    keys = text_keys(text_col)
+    ids = written(docs.select(F.col(id_col).cast("long").alias("_id"), *keys), "text-keys")
     first = ids.where(F.col("_id").isNotNull()).groupBy("_t1", "_t2").agg(F.min("_id").alias("_node"), F.count("*").alias("_copies"))
     extra = ids.join(first.where(F.col("_copies") > 1), ["_t1", "_t2"]).where(F.col("_id") != F.col("_node"))
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_node"), *size, F.col(text_col).alias("_text"))
-    texts = attach(texts, extra.select("_t1", "_t2", F.col("_id").alias("_node")).distinct(), ["_t1", "_t2", "_node"], "left_anti")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_node"), *keys, F.col(text_col).alias("_text"))
+    extra = written(extra.select("_t1", "_t2", F.col("_id").alias("_node")).distinct(), "equal-texts")
+    texts = attach(texts, extra, ["_t1", "_t2", "_node"], "left_anti")
     texts = texts.select("_node", "_text")
     schema = "_node long, _n long, _hashes array<long>"
 
@@ -232,3 +238,22 @@ def group_similar(
         F.coalesce("_n", F.lit(0)).alias("n_shingles"),
         F.when(F.col("_n") > 0, F.coalesce("_comp", "_node")).otherwise(F.col("_id")).alias("component_id"),
     ).withColumn("component_id", F.when(F.col(id_col).isNotNull(), F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each group of similar ones, that with the smallest id, with all its columns.
+
+    Of repeated rows, and of equal texts without an id, one stays too. Rows
+    with the same id and different texts are one document, which goes if any
+    of its texts is a later copy. Texts without words are no copies and stay.
+    """
+    rows, id_name, text_name = set_apart(docs, id_col, text_col)
+    later = group_similar(rows, id_name, text_name, **options).where(F.col(id_name) != F.col("component_id"))
+    left = attach(rows, written(later.select(id_name).distinct(), "near-duplicates"), [id_name], "left_anti")
+    keyed = left.select(*rows.columns, *text_keys(text_name))
+    worded = keyed.where(F.btrim(text_name, F.lit(SPACES)) != "")
+    repeated = written(worded.groupBy("_t1", "_t2").count().where("count > 1").select("_t1", "_t2"), "repeated-texts")
+    if not repeated.isEmpty():
+        one = attach(keyed, repeated, ["_t1", "_t2"], "left_semi").dropDuplicates(["_t1", "_t2"])
+        keyed = attach(keyed, repeated, ["_t1", "_t2"], "left_anti").unionByName(one)
+    return put_back(keyed.select(*rows.columns), docs)

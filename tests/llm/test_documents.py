@@ -19,11 +19,11 @@ from taxlot.llm import similarity_join
 from taxlot.llm.decontamination import drop_contaminated, find_contained
 from taxlot.llm.line_dedup import drop_common_lines
 from taxlot.llm.mixing import mix_sources
-from taxlot.llm.personal_data import base_spans, find_personal_data
-from taxlot.llm.quality_model import drop_low_quality, score_quality
+from taxlot.llm.personal_data import base_spans, find_personal_data, free_of, patterns
+from taxlot.llm.quality_model import class_prior, drop_low_quality, score_quality
 from taxlot.llm.quality_rules import apply_quality_rules
 from taxlot.llm.sentence_dedup import drop_repeated_passages
-from taxlot.llm.similarity_join import group_similar
+from taxlot.llm.similarity_join import drop_near_duplicates, group_similar
 from taxlot.llm.substring_dedup import drop_repeated_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -253,6 +253,60 @@ def test_the_written_mix_has_the_words_it_takes(spark, docs, texts):
     assert written == taken and len({(r.doc_id, r.epoch) for r in rows}) == len(rows) > len(taken)
 
 
+def test_the_class_prior_needs_no_bad_labels():
+    rng = np.random.default_rng(7)
+    for share in (0.3, 0.6, 0.9):
+        good, bad = rng.normal(0, 1, (4000, 3)), rng.normal(3, 1, (4000, 3))
+        mixed = np.where(rng.random((4000, 1)) < share, rng.normal(0, 1, (4000, 3)), bad)
+        assert class_prior(good, mixed) == pytest.approx(share, abs=0.05)
+
+
+def test_taken_places_are_found_among_overlapping_spans():
+    rng = random.Random(9)
+    for _ in range(300):
+        spans = {(a, a + rng.randint(1, 9)) for a in rng.sample(range(60), rng.randint(0, 6))}
+        free = free_of(spans)
+        for a in range(60):
+            b = a + rng.randint(1, 5)
+            assert free(a, b) == all(end <= a or start >= b for start, end in spans)
+
+
+def test_context_is_whole_words():
+    """The value is made up for the test."""
+    for before in ("", "x", "some more words "):
+        text = f'{before} internationalisation configuration token = "abc'
+        places = [m.span() for m in WORD.finditer(text)]
+        assert patterns(text, len(text) - 3, len(text), places)[:3] == ['before:"|', 'before:= "|', 'before:token = "|']
+
+
+def test_near_duplicates_leave_one_row(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, words("a")), (1, words("a")), (2, words("a") + " end"), (None, words("b")), (None, words("b")), (3, words("c")), (4, ""), (5, None)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, words("a")), (None, words("b")), (3, words("c")), (4, ""), (5, None)]))
+
+
+def test_columns_may_have_the_names_of_results(spark, docs, texts):
+    names = ["_k1", "_k2", "_t1", "_lines", "_gone", "_dropped", "_size", "_key", "_taken", "_removed", "_copied", "epoch", "n_words", "words_taken", "in0"]
+    table = docs.select("doc_id", *[F.lit("mine").alias(n) for n in names], "text", "source")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, texts[5])], "item_id long, text string")
+
+    def check(result, added=()):
+        assert set(result.columns) == {*table.columns, *added}
+        rest = [n for n in names if n not in added]
+        assert result.select(*rest).distinct().collect() == [("mine",) * len(rest)]
+
+    check(drop_common_lines(table), ("_lines", "_dropped"))
+    check(mix_sources(table), ("_size", "_source_size", "_target", "_taken"))
+    check(drop_repeated_passages(table), ("_sentences", "_repeated", "_removed", "_cut_words"))
+    check(drop_low_quality(table, labels))
+    check(drop_contaminated(table, items))
+    check(drop_near_duplicates(table))
+    check(corpus_pipeline.common_lines(spark, table, ""))
+    check(corpus_pipeline.source_mix(spark, table, ""), ("epoch", "n_words", "words_taken"))
+
+
 def test_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(1, 1), (None, 1), (1, None)], "doc_id long, quality int")
     items = spark.createDataFrame([(None, "word word word word word word"), (1, None)], "item_id long, text string")
