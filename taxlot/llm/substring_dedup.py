@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from taxlot.llm.shingles import mix, slices
 from taxlot.llm.tables import attach, written
 from taxlot.llm.text import or_empty, row_keys
+from taxlot.operators.relational import hot_keys, join_hot_keys
 
 BLOCK = 4_000_000
 HELD_BYTES = 1_500_000
@@ -267,16 +268,16 @@ def drop_repeated_bytes(
     pieces = attach(texts, suspects, ["_k1", "_k2"], "inner").select("_k1", "_k2", "_text", "_grams")
     piece_type = f"{keys}, _gram long, _start long, _bytes binary"
     pieces = pieces.mapInArrow(_pieces(length, q), piece_type)
-    hot = repeated.where(F.col("_n") > hot_bucket).select("_gram")
+    hot = written(repeated.where(F.col("_n") > hot_bucket).select("_gram"), "hot-grams")
     span_type = f"{keys}, _from long, _to long"
     cold = attach(pieces, hot, ["_gram"], "left_anti").repartition("_gram").sortWithinPartitions("_gram")
     spans = cold.mapInArrow(_refine_buckets(length, q), span_type)
     if not hot.isEmpty():
         single = written(attach(pieces, hot, ["_gram"], "left_semi").mapInArrow(_windows(length, q), f"{keys}, _from long, _name long"), "hot-strings")
-        twice = single.groupBy("_name").agg(F.count("*").alias("_n")).where("_n > 1")
-        spans = spans.unionByName(
-            single.join(twice, "_name", "left_semi").select("_k1", "_k2", "_from", (F.col("_from") + length).alias("_to"))
-        )
+        twice = single.groupBy("_name").agg(F.count("*").alias("_n")).where("_n > 1").select("_name")
+        # A string with very many copies is split over the tasks.
+        copies = join_hot_keys(single, twice, "_name", "left_semi", hot_keys(single, "_name"))
+        spans = spans.unionByName(copies.select("_k1", "_k2", "_from", (F.col("_from") + length).alias("_to")))
     gone = written(spans.groupBy("_k1", "_k2").agg(F.collect_set(F.struct("_from", "_to")).alias("_gone")), "repeated-spans")
     marked = attach(texts, gone, ["_k1", "_k2"]).select("_id", "_text", "_gone")
     id_type = docs.schema[id_col].dataType.simpleString()
