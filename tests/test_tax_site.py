@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taxlot.operators.lookup import RequestFailed, fetch_pages, in_steps, page_lookup
 from taxlot.plans.amounts import backfill_saved
-from taxlot.plans.tax_site import PAGE_ADDRESS, recorded_site, refresh
+from taxlot.plans.tax_site import PAGE_ADDRESS, recorded_site, refresh, replay, with_recorded_answers
 
 
 def _folder():
@@ -77,6 +77,22 @@ def test_a_restart_repeats_no_finished_lookup(spark):
     assert len(asked) == keys.count() and set(asked.values()) == {1}
 
 
+def test_each_step_reads_only_its_own_requests(spark):
+    out, read = _folder(), []
+    # Made-up pages for the test.
+    pages = spark.createDataFrame([(f"{PAGE_ADDRESS}{i}", 200, f"<b>${i}.50</b>", None) for i in range(60)], "address string, http_status int, body string, error string")
+    keys = spark.createDataFrame([(str(i),) for i in range(60)] * 2, "parcel_no string")
+
+    def lookup(asked):
+        read.append(set(asked.inputFiles()))
+        return replay(asked)
+
+    answers = in_steps(lookup, out, keys_per_step=20)(with_recorded_answers(keys, pages)).collect()
+    assert {r.parcel_no: r.amount for r in answers} == {str(i): Decimal(f"{i}.50") for i in range(60)} and len(answers) == 60
+    assert len(read) == 3 and sum(map(len, read)) == len(set().union(*read))
+    assert in_steps(replay, _folder())(with_recorded_answers(keys.limit(0), pages)).count() == 0
+
+
 @pytest.fixture
 def site(spark):
     rows = [("A", 200, "<b>$1,000.10</b>", None), ("B", 503, "x $9.99", "503 Server Error"), ("C", None, None, "timed out"), ("D", 200, "no bill", None), ("E", 200, "$5.00", None)]
