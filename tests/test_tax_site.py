@@ -110,6 +110,16 @@ def test_refresh_never_loses_an_amount_and_settles(spark, site):
     assert refresh(first.select("parcel_no", "amount"), looked_up).where("changed").count() == 0
 
 
+def test_a_refresh_shuffles_recorded_pages_once(spark):
+    out = _folder()
+    spark.createDataFrame([(PAGE_ADDRESS + "A", 200, "$1.00", None), ("https://elsewhere.invalid/A", 200, "$2.00", None)], "address string, http_status int, body string, error string").write.parquet(f"{out}/pages")
+    keys = spark.createDataFrame([("A",), ("A",), ("B",)], "parcel_no string")
+    known = with_recorded_answers(keys, spark.read.parquet(f"{out}/pages").hint("merge")).dropDuplicates(["parcel_no"])
+    assert {tuple(r) for r in known.collect()} == {("A", 200, "$1.00", None), ("B", None, None, "no response")}
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.partition("Initial Plan")[2].splitlines() if "Exchange hashpartitioning" in line]) == 2
+
+
 def test_saved_text_tables_are_backfilled(spark, site, caplog):
     columns = "parcel_no string, situs_zip string, owners_name string, property_use_code_major string, property_use_code string, acres_clean string, tax_2023 string, tax_per_acre string"
     saved = [("A", "0.5", "12.50"), ("A", "0.5", "timed out"), ("E", "2.0", "no amount"), ("E", None, "1,000.00"), ("B", "1.0", "-3.00"), (None, "1.0", "lost"), (None, "1.0", "7"), ("F", "0.0", None), ("D", "1.0", "5.")]
