@@ -24,6 +24,6 @@ def owner_clusters(clean: DataFrame, folder: str) -> DataFrame:
     nodes = clean.where(F.col("parcel_no").isNotNull()).select(F.col("parcel_no").alias("node")).distinct()
     labels = connected_components(nodes, ownership_links(clean), folder)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return labels.join(sizes.hint("merge"), "component").select(
         F.col("node").alias("parcel_no"), F.col("component").alias("cluster_id"), "cluster_size"
     )

@@ -57,6 +57,22 @@ def test_components_with_a_hot_owner(spark):
     assert got == {n: find(n) for n in nodes}
 
 
+def test_components_broadcast_no_labels(spark, monkeypatch):
+    from taxlot.operators import graph
+
+    plans, write = [], graph.materialize
+
+    def watched(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z")], "node string, key string")
+    found = connected_components(edges.select("node").distinct(), edges, tempfile.mkdtemp(prefix="taxlot-cc-", dir="/tmp"))
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")}
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_audit_style_sample_with_a_hot_zip(spark):
     rows = [("85001" if i % 3 == 0 else f"85{i % 40:03d}", f"p{i:05d}") for i in range(N)]
     df = spark.createDataFrame(rows, "situs_zip string, parcel_no string").withColumn(
