@@ -113,6 +113,25 @@ def test_csv_export_round_trips_text(spark):
     assert float(back[0]["d"]) == 1.0 / 3.0
 
 
+def test_one_csv_file_reads_back_in_parallel(spark):
+    out, size = _folder("taxlot-csv-"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Made-up values for the test; only the second table has line breaks inside values.
+    rows = [(f"{i:05d}", None if i % 7 == 0 else f' "{i}", Ñ ', "" if i % 5 else "x") for i in range(3000)]
+    broken = [*rows, ("a", "two\nlines", "b"), ("c", "d\re", "f")]
+    for name, values in (("whole", rows), ("broken", broken)):
+        sink_csv(spark.createDataFrame(values, "parcel_no string, owner string, e string"), f"{out}/{name}")
+    sink_csv(spark.createDataFrame([("a",), ("  ",)], "label string"), f"{out}/blanks")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        back = scan_csv(spark, f"{out}/whole")
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted((tuple(r) for r in back.collect()), key=lambda r: r[0]) == rows
+        assert sorted((tuple(r) for r in scan_csv(spark, f"{out}/broken").collect()), key=lambda r: r[0]) == sorted(broken, key=lambda r: r[0])
+        assert [r.label for r in scan_csv(spark, f"{out}/blanks").collect()] == ["a", "  "]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_collected_folders_read_back_with_declared_types(spark):
     root = _folder("taxlot-parts-") + "/collected"
     from taxlot.sources.files import sink_partitions
