@@ -83,3 +83,9 @@ def test_routing_drops_other_tags(spark):
     df = spark.createDataFrame([("".join(recs),)], "value string")
     routed = ledger.routed_records(ledger.cut_records(df)).collect()
     assert sorted(r["tax_ext_rec_type"] for r in routed) == ["2M", "2P", "2S"]
+
+
+def test_every_amount_is_sliced_once(spark):
+    records = spark.createDataFrame([("0" * 550,)], "record string")
+    decoded = ledger.parse_fixed_width(records, ledger.LAYOUT_2M, ["state_tax", "state_rate"])
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("substring(") == 2
