@@ -50,6 +50,9 @@ def test_implied_decimal(spark):
     assert got2 == [Decimal("123.45"), None, None, Decimal("0.01"), None, None]
     got4 = _one(spark, money.implied_decimal("x", 4), ["0000012345"])
     assert got4 == [Decimal("1.2345")]
+    long = ["9" * 18, "0" * 10 + "9" * 18, "1" + "0" * 18, "9" * 30, "+12", "1.5"]
+    assert _one(spark, money.implied_decimal("x", 2), long) == [Decimal("9" * 16 + ".99")] * 2 + [None] * 4
+    assert _one(spark, money.implied_decimal("x", 2, 32), ["9" * 30]) == [Decimal("9" * 28 + ".99")]
 
 
 def test_page_amount(spark):

@@ -89,3 +89,18 @@ def test_every_amount_is_sliced_once(spark):
     records = spark.createDataFrame([("0" * 550,)], "record string")
     decoded = ledger.parse_fixed_width(records, ledger.LAYOUT_2M, ["state_tax", "state_rate"])
     assert decoded._jdf.queryExecution().optimizedPlan().toString().count("substring(") == 2
+
+
+def test_fields_are_sliced_from_short_blocks_of_the_record(spark):
+    for layout, fields in ledger.LAYOUTS.values():
+        pos = ledger.layout_positions(layout)
+        blocks = ledger.field_blocks([pos[f][:2] for f in fields])
+        assert all(end - start <= ledger.BLOCK_WIDTH or (start, end - start) in [pos[f][:2] for f in fields] for start, end in blocks)
+        assert all(any(a <= pos[f][0] and pos[f][0] + pos[f][1] <= end for a, end in blocks) for f in fields)
+    # Made up for the test: letters of several bytes before, between and after the amounts, and a record that ends early.
+    records = ["\u00e9\u4e16" * 6 + "2M" + "\u00fc" * 95 + "0000012345" * 43, "1" * 11 + "2M" + "7" * 200]
+    text = [name for name, _, kind in ledger.LAYOUT_2M if kind == "text"]
+    pos = ledger.layout_positions(ledger.LAYOUT_2M)
+    rows = ledger.parse_fixed_width(spark.createDataFrame([(r,) for r in records], "record string"), ledger.LAYOUT_2M, text).collect()
+    for row in rows:
+        assert [row[f] for f in text] == [row["record"][pos[f][0] - 1:pos[f][0] - 1 + pos[f][1]] for f in text]
