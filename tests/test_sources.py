@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import struct
 import tempfile
 from decimal import Decimal
@@ -133,3 +134,20 @@ def test_pipeline_from_raw_files_equals_the_table_run(spark, data_root):
                               ledger_extract=f"{folder}/extract.dat", parcel_dbf=f"{folder}/parcels.dbf").run_all()
     from_tables = ParcelTaxRun(spark, data, tempfile.mkdtemp(prefix="taxlot-tables-", dir="/tmp")).run_all()
     assert rows_of_spark(from_files) == rows_of_spark(from_tables)
+
+
+def test_one_csv_file_is_encoded_by_several_tasks(spark):
+    from pyspark import TaskContext
+    from pyspark.sql import functions as F
+
+    from taxlot.sources.files import scan_csv, sink_csv
+
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    path = tempfile.mkdtemp(prefix="taxlot-csv-", dir="/tmp") + "/out"
+    rows = spark.range(0, 40, 1, 4).select("id", F.lit('a "b",\n c ').alias("odd, name"), F.lit(None).cast("string").alias("none"), F.lit("").alias("empty"))
+    sink_csv(rows.withColumn("task", task("id")), path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    back = scan_csv(spark, path).collect()
+    assert len(files) == 1 and len({r["task"] for r in back}) == 4
+    assert sorted(int(r["id"]) for r in back) == list(range(40))
+    assert {(r["odd, name"], r["none"], r["empty"]) for r in back} == {('a "b",\n c ', None, "")}
